@@ -1,0 +1,54 @@
+"""The name, grain, inputs and storage layout of each trusted mart."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from tillbook.marts.customers import customer_summary
+from tillbook.marts.facts import fact_orders
+from tillbook.marts.revenue import daily_revenue, monthly_revenue
+from tillbook.staging.shop import Shop
+
+
+@dataclass(frozen=True)
+class Mart:
+    """A mart has one row per value of ``grain``. ``build`` takes the shop and the as-of date."""
+
+    name: str
+    grain: str
+    build: Callable[[Shop, date], DataFrame]
+    partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
+
+
+DAILY = Mart(
+    "trusted_daily_revenue",
+    "order_date",
+    lambda shop, _: daily_revenue(shop.valid_orders),
+    partition_by="order_date",
+)
+MONTHLY = Mart(
+    "trusted_monthly_revenue",
+    "order_month",
+    lambda shop, _: monthly_revenue(shop.valid_orders, shop.categorized_items),
+)
+CUSTOMER_SUMMARY = Mart(
+    "trusted_customer_orders_summary",
+    "customer_id",
+    lambda shop, as_of: customer_summary(
+        shop.customers, shop.ledger, shop.categorized_items, shop.payments, as_of
+    ),
+)
+FACTS = Mart(
+    "trusted_fact_orders",
+    "order_id",
+    lambda shop, _: fact_orders(
+        shop.valid_orders, shop.customers, shop.items, shop.products, shop.payments
+    ),
+    partition_by="order_date",
+    cluster_by=("order_month", "country"),
+)
+
+MARTS = (DAILY, MONTHLY, CUSTOMER_SUMMARY, FACTS)

@@ -1,0 +1,92 @@
+"""Build the staging layer as views and the trusted layer as tables."""
+
+from collections.abc import Mapping
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.money import totals
+from tillbook.marts.catalog import CUSTOMER_SUMMARY, MARTS, Mart
+from tillbook.operators.frames import union_all
+from tillbook.quality.checks import enforce
+from tillbook.session import in_parallel, shuffle_partitions
+from tillbook.sources.inputs import TableSource
+from tillbook.sources.schemas import CUSTOMERS, RAW_TABLES
+from tillbook.sources.tables import Draft
+from tillbook.sources.warehouse import Warehouse
+from tillbook.staging.orders import REVENUE_COLUMNS
+from tillbook.staging.shop import Shop
+from tillbook.staging.views import staging_views
+
+
+def define_staging_views(source: TableSource, warehouse: Warehouse) -> list[str]:
+    """Check the raw tables' columns, then create or replace the staging views over them.
+
+    The views hold no data and follow later reloads of the raw tables.
+    """
+    in_parallel(source.spark, source.check, [spec for spec in RAW_TABLES if spec is not CUSTOMERS])
+    return warehouse.define_views("staging", lambda: staging_views(Shop(source)))
+
+
+def build_staging_layer(source: TableSource, warehouse: Warehouse) -> DataFrame:
+    """Define the staging views, read each back, and publish how many rows they have."""
+    row_counts = union_all(
+        source.spark.table(name).agg(
+            F.lit(name).alias("view_name"), F.count("*").alias("row_count")
+        )
+        for name in define_staging_views(source, warehouse)
+    )
+    return warehouse.publish("staging_row_counts", row_counts)
+
+
+def build_trusted_layer(
+    source: TableSource, warehouse: Warehouse, as_of: date, expected_net: Decimal | None = None
+) -> DataFrame:
+    """Write the four marts, verify what was written, then publish; returns the control totals.
+
+    If a mart breaks its grain, or its net revenue misses ``expected_net``, ``CheckFailed`` is
+    raised and readers keep the earlier version of all four.
+    """
+    shop = Shop(source).with_stored_ledger()
+
+    def write(mart: Mart) -> Draft:
+        rows = _clustered(mart, mart.build(shop, as_of))
+        return warehouse.table(mart.name).draft(rows, mart.partition_by)
+
+    drafts = dict(zip(MARTS, in_parallel(shop.spark, write, MARTS), strict=True))
+    is_wrong = F.col("row_count") != F.col("distinct_keys")
+    if expected_net is not None:
+        covers_all_sales = F.col("mart_name") != CUSTOMER_SUMMARY.name
+        is_wrong |= covers_all_sales & (F.col("net_revenue") != expected_net)
+    report = enforce(
+        control_totals({mart: draft.rows for mart, draft in drafts.items()}),
+        is_wrong,
+        "marts break their grain or miss the expected net revenue",
+    )
+    for draft in drafts.values():
+        draft.publish(as_of=as_of)
+    return report.drop("distinct_keys")
+
+
+def control_totals(marts: Mapping[Mart, DataFrame]) -> DataFrame:
+    """For each mart: its rows, its distinct non-null keys, and its summed revenue."""
+    return union_all(
+        rows.agg(
+            F.lit(mart.name).alias("mart_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(mart.grain).alias("distinct_keys"),
+            *totals(*REVENUE_COLUMNS),
+        )
+        for mart, rows in marts.items()
+    )
+
+
+def _clustered(mart: Mart, rows: DataFrame) -> DataFrame:
+    """Order rows for storage. Ranges give a quiet day one file and split a very busy one."""
+    if not mart.partition_by:
+        return rows
+    order = list(dict.fromkeys([mart.partition_by, *mart.cluster_by, mart.grain]))
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order)
