@@ -4,8 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from tillbook.registry import with_shared_definitions
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
@@ -16,6 +19,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of a DuckDB statement that may use the shared terms, such as ``sale``."""
+    with connect(data_dir) as connection:
+        return connection.execute(with_shared_definitions(statement)).df()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return _sorted(tuple(row) for row in frame.collect())

@@ -1,0 +1,37 @@
+"""Every query with an exact result gives the rows that its plain SQL statement gives."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from tillbook.registry import all_queries, reference_sql
+
+EXACT_QUERIES = {name: query for name, query in all_queries().items() if reference_sql(query)}
+
+
+@pytest.fixture(scope="module", params=["dirty_shop", "empty_shop", "sample_shop"])
+def comparisons(request, spark):
+    """The selected comparisons on one shop. They mostly wait for Spark, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name: str) -> None:
+        query = EXACT_QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), data_dir, reference_sql(query))
+
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_sql(name, comparisons):
+    comparisons[name].result()
+
+
+def test_only_estimates_and_models_lack_sql():
+    for name, query in all_queries().items():
+        is_inexact = name.startswith("approx_") or query.__module__ == "tillbook.models.queries"
+        assert is_inexact != (name in EXACT_QUERIES), name

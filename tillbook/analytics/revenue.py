@@ -122,7 +122,7 @@ def revenue_cube(sales: DataFrame, product_mix: DataFrame, customers: DataFrame)
     customer first, so a very active account is a few rows in the join and in the eightfold cube.
     """
     per_customer = (
-        sales.join(product_mix, "order_id", "left")
+        sales.join(product_mix.select("order_id", "primary_category"), "order_id", "left")
         .groupBy("customer_id", "order_month", "primary_category")
         .agg(F.count("*").alias("total_orders"), *totals("gross_revenue", "net_revenue"))
     )

@@ -1,5 +1,6 @@
 """Calendar labels and arithmetic."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -35,3 +36,9 @@ def months_apart(later: Column | str, earlier: Column | str) -> Column:
 def days_until(as_of: date, day: Column | str) -> Column:
     """Days from ``day`` to ``as_of``; negative if ``day`` is later."""
     return F.datediff(F.lit(as_of), day)
+
+
+def on_any_of(name: str, days: Iterable[date]) -> Column:
+    """Whether a date column is one of ``days``. Unlike ``isin``, one JVM call for any number."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{name} IN ({listed})" if listed else "false")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
+from tillbook.functions.dates import on_any_of
 from tillbook.functions.money import totals
 from tillbook.incremental.changes import AFTER, available_loads, ledger_changes
 from tillbook.incremental.loads import applied_loads, dates_in, loads_after, pending_loads
@@ -83,7 +84,7 @@ class DailyRevenue:
     ) -> None:
         """Recompute the days that gained or lost a sale. The filter reaches the ledger's files."""
         days = dates_in([changes.where(rules.is_sale())], "order_date")
-        is_affected = F.col("order_date").isin(days)
+        is_affected = on_any_of("order_date", days)
         restated = self._days(ledger.where(is_affected))
         table.replace(table.read().where(~is_affected).unionByName(restated), loads=loads)
 

@@ -6,36 +6,40 @@ from pyspark.sql import functions as F
 from tillbook import rules
 from tillbook.functions.aggregates import counts, distinct_list, top_by
 from tillbook.functions.dates import week_label, weekday_name
-from tillbook.functions.money import line_revenue, total
+from tillbook.functions.money import line_revenue, total, totals
 from tillbook.operators.joins import lookup
 from tillbook.staging.orders import REVENUE_COLUMNS, first_purchases
 
 
 def product_mix_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order's number of distinct products and its category with the most revenue.
+    """Each order's units, distinct products, gross, and category with the most revenue.
 
-    Unknown products count as products, but have no category to compete with.
+    Unknown products count, but have no category to compete with. Once an order is down to a row
+    per product the catalog bounds it, so the two later groupings share one shuffle.
     """
+    per_product = items.groupBy("order_id", "product_id").agg(
+        F.sum("quantity").alias("total_items"), total(line_revenue()).alias("gross_revenue")
+    )
+    sums = [*counts("total_items", "distinct_products"), *totals("gross_revenue")]
+    leader = top_by("category", "gross_revenue", where=F.col("category").isNotNull())
     return (
-        lookup(items, products.select("product_id", "category"), "product_id", how="left")
+        lookup(per_product, products.select("product_id", "category"), "product_id", how="left")
+        .drop("product_id")
+        .repartition("order_id")
+        .withColumn("distinct_products", F.lit(1))
         .groupBy("order_id", "category")
-        .agg(
-            total(line_revenue()).alias("revenue"),
-            F.count_distinct("product_id").alias("distinct_products"),
-        )
+        .agg(*sums)
         .groupBy("order_id")
-        .agg(
-            *counts("distinct_products"),
-            top_by("category", "revenue", F.col("category").isNotNull()).alias("primary_category"),
-        )
+        .agg(*sums, leader.alias("primary_category"))
     )
 
 
 def payment_methods_per_order(payments: DataFrame) -> DataFrame:
-    """The methods by which each order was captured, sorted and comma-joined."""
+    """The methods by which each order was captured, sorted and comma-joined, and their total."""
     captures = payments.where(rules.is_capture())
     return captures.groupBy("order_id").agg(
-        distinct_list("payment_method").alias("payment_methods")
+        distinct_list("payment_method").alias("payment_methods"),
+        total("amount").alias("total_captured"),
     )
 
 
@@ -46,12 +50,16 @@ def fact_orders(
     products: DataFrame,
     payments: DataFrame,
 ) -> DataFrame:
-    """One row per sale with all its dimensions. Sales of unregistered customers are kept."""
+    """One row per sale with all its dimensions. Sales of unregistered customers are kept.
+
+    Item totals come with the product mix, not from the ledger, so the items are read only once.
+    """
     buyers = first_purchases(valid_orders).join(customers, "customer_id", "left")
     sales = (
-        valid_orders.where("has_items")
-        .join(product_mix_per_order(items, products), "order_id", "left")
-        .join(payment_methods_per_order(payments), "order_id", "left")
+        valid_orders.drop("total_items", "gross_revenue", "total_captured")
+        .join(product_mix_per_order(items, products).hint("merge"), "order_id")
+        .join(payment_methods_per_order(payments).hint("merge"), "order_id", "left")
+        .withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
     )
     return lookup(sales, buyers, "customer_id", how="left").select(
         "order_id",

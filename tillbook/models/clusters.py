@@ -16,14 +16,14 @@ def cluster_customers(measures: DataFrame, clusters: int = 5, starts: int = 3) -
     Logarithms keep a few very large accounts from getting clusters of their own. K-means can
     settle in a poor optimum, so the best of several seeded starts is kept.
     """
-    measures = materialize(measures)
-    if measures.isEmpty():
-        return measures.withColumn("cluster", F.lit(0))
-
     logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
-    points = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(
-        measures.withColumns(logs)
-    )
+    points = materialize(measures.withColumns(logs))
+    position = F.struct(*logs)
+    if not points.agg(F.min(position) != F.max(position)).first()[0]:
+        # MLlib's k-means fails on fewer than two distinct points.
+        return points.select(*measures.columns, F.lit(0).alias("cluster"))
+
+    points = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(points)
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
     models = in_parallel(

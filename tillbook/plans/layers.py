@@ -42,7 +42,11 @@ def build_staging_layer(source: TableSource, warehouse: Warehouse) -> DataFrame:
 
 
 def build_trusted_layer(
-    source: TableSource, warehouse: Warehouse, as_of: date, expected_net: Decimal | None = None
+    source: TableSource,
+    warehouse: Warehouse,
+    as_of: date,
+    expected_net: Decimal | None = None,
+    **notes: str,
 ) -> DataFrame:
     """Write the four marts, verify what was written, then publish; returns the control totals.
 
@@ -66,7 +70,7 @@ def build_trusted_layer(
         "marts break their grain or miss the expected net revenue",
     )
     for draft in drafts.values():
-        draft.publish(as_of=as_of)
+        draft.publish(as_of=as_of, **notes)
     return report.drop("distinct_keys")
 
 

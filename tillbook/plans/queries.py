@@ -10,21 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.marts.catalog import MARTS
 from tillbook.plans import layers, reports, validation
 from tillbook.rules import REPORTING_DATE
-from tillbook.sources.inputs import ParquetFolder
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.shop import Shop
 
 
 def build_staging_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Create or replace the fifteen staging views; return the row count of each."""
-    return layers.build_staging_layer(ParquetFolder(spark, data_dir), Warehouse(spark, target))
+    return layers.build_staging_layer(open_tables(spark, data_dir), Warehouse(spark, target))
 
 
 def build_trusted_layer(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Publish the four marts laid out for BI; return control totals read back from them."""
-    source = ParquetFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return layers.build_trusted_layer(source, Warehouse(spark, target), as_of)
 
 

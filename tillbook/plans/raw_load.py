@@ -71,7 +71,9 @@ def draft_table(
 
 def publish_table(draft: Draft, spec: TableSpec, export: Export) -> None:
     """Replace a raw table, noting which export it stems from."""
-    draft.publish(description=spec.description, export_date=export.export_date)
+    draft.publish(
+        description=spec.description, export_date=export.export_date, revision=export.revision
+    )
 
 
 def loaded_export_date(warehouse: Warehouse, spec: TableSpec) -> date | None:

@@ -1,6 +1,7 @@
 """Rebuild every layer from the CSV files, in a run that can be restarted after a stop."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date
 
@@ -8,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import totals
-from tillbook.marts.catalog import MONTHLY
+from tillbook.marts.catalog import MARTS, MONTHLY, Mart
 from tillbook.operators.frames import constant_rows
 from tillbook.plans.layers import build_trusted_layer, define_staging_views
 from tillbook.plans.raw_load import draft_table, publish_table, succeeded
 from tillbook.session import in_parallel
 from tillbook.sources.exports import Export, find_exports
-from tillbook.sources.schemas import RAW_TABLES
-from tillbook.sources.warehouse import RunLog, Warehouse
+from tillbook.sources.schemas import RAW_TABLES, TableSpec
+from tillbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -30,20 +31,19 @@ def full_refresh(landing: str, warehouse: Warehouse, as_of: date) -> Export | No
     """Build raw, staging and trusted from the latest export that is complete and clean.
 
     Returns that export, or ``None`` if there is none. Nothing of a rejected export is published,
-    and the marts are published only if their net revenue agrees with staging. A restart skips
-    the layers that are logged as finished, and only defines the session's views anew.
+    and the marts are published only if their net revenue agrees with staging. Each table notes
+    the export it stems from, so a restart goes on with the first layer that is not finished.
     """
     for export in reversed(find_exports(warehouse.spark, landing)):
-        log = warehouse.log(f"full_refresh/{export.revision}")
-        if not _load_raw_layer(export, warehouse, log):
+        origin = {"revision": export.revision}
+        if not (_all_note(warehouse, RAW_TABLES, origin) or _load_raw_layer(export, warehouse)):
             logger.warning("export of %s is incomplete or has bad lines", export.export_date)
             continue
         define_staging_views(warehouse, warehouse)
-        if not log.get(f"trusted-{as_of}"):
+        if not _all_note(warehouse, MARTS, {**origin, "as_of": str(as_of)}):
             staged = warehouse.spark.table("stg_q1_net_revenue_by_month")
             net_revenue = staged.agg(*totals("net_revenue")).first()[0]
-            build_trusted_layer(warehouse, warehouse, as_of, expected_net=net_revenue)
-            log.record(f"trusted-{as_of}", {"net_revenue": net_revenue})
+            build_trusted_layer(warehouse, warehouse, as_of, net_revenue, **origin)
         return export
     return None
 
@@ -57,18 +57,24 @@ def refresh_summary(warehouse: Warehouse, export: Export | None) -> DataFrame:
     return months.withColumn("export_date", F.lit(export.export_date)).select(nothing.columns)
 
 
-def _load_raw_layer(export: Export, warehouse: Warehouse, log: RunLog) -> bool:
-    """Replace all six raw tables or none, and tell which."""
-    if logged := log.get("raw"):
-        return logged["accepted"]
-    if not all(export.paths(spec) for spec in RAW_TABLES):
+def _all_note(
+    warehouse: Warehouse, layer: Iterable[TableSpec | Mart], notes: dict[str, str]
+) -> bool:
+    return all(notes.items() <= warehouse.table(table.name).notes().items() for table in layer)
+
+
+def _load_raw_layer(export: Export, warehouse: Warehouse) -> bool:
+    """Replace all six raw tables or none, and tell which. A rejected export is read only once."""
+    rejections = warehouse.log("rejected_exports")
+    if rejections.get(export.revision) or not all(export.paths(spec) for spec in RAW_TABLES):
         return False
     results = in_parallel(
         warehouse.spark, lambda spec: draft_table(export, spec, warehouse), RAW_TABLES
     )
     outcomes, drafts = zip(*results, strict=True)
-    if accepted := succeeded(outcomes):
-        for spec, draft in zip(RAW_TABLES, drafts, strict=True):
-            publish_table(draft, spec, export)
-    log.record("raw", {"accepted": accepted, "tables": [asdict(outcome) for outcome in outcomes]})
-    return accepted
+    if not succeeded(outcomes):
+        rejections.record(export.revision, {"tables": [asdict(outcome) for outcome in outcomes]})
+        return False
+    for spec, draft in zip(RAW_TABLES, drafts, strict=True):
+        publish_table(draft, spec, export)
+    return True

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, totals
-from tillbook.marts.catalog import CUSTOMER_SUMMARY, DAILY, FACTS, MONTHLY, Mart
+from tillbook.marts.catalog import CUSTOMER_SUMMARY, DAILY, FACTS, MARTS, MONTHLY, Mart
 from tillbook.operators.frames import union_all
+from tillbook.quality.checks import enforce
+from tillbook.sources.warehouse import Warehouse
 from tillbook.staging import questions
 from tillbook.staging.shop import Shop
 
@@ -47,6 +49,13 @@ def reconcile(shop: Shop, marts: Mapping[Mart, DataFrame]) -> DataFrame:
     return checks.withColumns({"difference": difference, "passed": difference == 0})
 
 
+def validate_published(shop: Shop, warehouse: Warehouse) -> DataFrame:
+    """Reconcile the warehouse's marts. Raises ``CheckFailed`` if one is stale or wrong."""
+    report = reconcile(shop, {mart: warehouse.table(mart.name).read() for mart in MARTS})
+    must_pass = F.col("check_name").isin("daily_net", "monthly_net", "fact_net", "fact_rows")
+    return enforce(report, must_pass & ~F.col("passed"), "the marts disagree with staging")
+
+
 def _figures(rows: DataFrame, side: str, **checks: Column) -> DataFrame:
     """Aggregate ``rows`` once, into a row per check."""
     figures = rows.agg(*(or_zero(figure).alias(name) for name, figure in checks.items()))

@@ -12,9 +12,8 @@ from tillbook.operators.frames import union_all
 from tillbook.quality import catalog, checks, detectors, payments
 from tillbook.quality.profile import profile_columns
 from tillbook.rules import REPORTING_DATE
-from tillbook.sources.inputs import ParquetFolder
 from tillbook.sources.schemas import PRODUCT_SNAPSHOTS, RAW_TABLES
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.products import label_uncategorized
 from tillbook.staging.shop import Shop
 
@@ -51,18 +50,18 @@ def refunds_on_canceled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values, range and most frequent value of every raw column."""
-    return profile_columns(ParquetFolder(spark, data_dir))
+    return profile_columns(open_tables(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per raw column. Raises ``CheckFailed``, with the report, if a required one has any."""
-    source = ParquetFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return checks.require_filled((source.read(spec), spec) for spec in RAW_TABLES)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids of each raw table, as harmless copies or conflicting rows."""
-    source = ParquetFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return union_all(checks.repeated_ids(source.read(spec), spec) for spec in RAW_TABLES)
 
 
@@ -70,17 +69,17 @@ def check_value_ranges(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Quantities, money and dates that lie outside their allowed range."""
-    return checks.range_violations(ParquetFolder(spark, data_dir), as_of)
+    return checks.range_violations(open_tables(spark, data_dir), as_of)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer, product and order ids that point to nothing."""
-    return checks.dangling_references(ParquetFolder(spark, data_dir))
+    return checks.dangling_references(open_tables(spark, data_dir))
 
 
 def check_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and misspelled statuses, which the exact valid-order rule would silently misjudge."""
-    return checks.status_spellings(ParquetFolder(spark, data_dir))
+    return checks.status_spellings(open_tables(spark, data_dir))
 
 
 def classify_multi_capture_orders(spark: SparkSession, data_dir: str) -> DataFrame:

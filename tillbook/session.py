@@ -20,10 +20,12 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that loop over loads or levels compile the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_THROUGHPUT_JVM = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session for a job started by ``spark-submit``, which decides master and sizing."""
@@ -37,6 +39,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             **(settings or {}),

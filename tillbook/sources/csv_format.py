@@ -2,8 +2,8 @@
 
 Fields are positional and separated by commas. A field holds no double quote, or is wholly quoted
 with inner quotes doubled. Nothing is trimmed, a backslash is an ordinary character, and an empty
-field is null. Spark's CSV reader would repair broken quoting, round surplus decimals and accept
-``2026-1-5``, so the same rules are stated here as column expressions.
+field is null. Spark's CSV reader would repair broken quoting and round surplus decimals without a
+word, so the format is stated here as SQL expressions over the text of a line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,19 @@ from tillbook.sources.schemas import DATE, INTEGER, TEXT, TableSpec
 ORIGIN_COLUMNS = ("export_date", "file_name", "line_no")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED_LINE = rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"
+_PLAIN_TEXT = '[^",]*+'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_WELL_QUOTED = rf'\A(?:"{_QUOTED_TEXT}",|{_PLAIN_TEXT},)*+\z'
+_FIELD_TEXT = f'"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+
+# The fields of a line without their outer quotes; null if its quoting is broken.
+_FIELDS = f"""
+    CASE
+        WHEN NOT contains(line, '"') THEN split(line, ',')
+        WHEN line || ',' RLIKE r'{_WELL_QUOTED}'
+            THEN regexp_extract_all(line || ',', r'{_FIELD_TEXT}')
+    END
+"""
 
 # The only spelling that is accepted for each type.
 _FORMS = {
@@ -37,24 +48,24 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     Headers and empty lines carry no row and are left out.
     """
-    fields = {name: F.get("fields", position) for position, name in enumerate(spec.columns)}
+    fields = {name: f"get(fields, {position})" for position, name in enumerate(spec.columns)}
+    typed = [f"{_typed(fields[name], kind)} AS {name}" for name, kind in spec.columns.items()]
     faults = [
-        (F.col("fields").isNull(), "quoting", None),
-        (F.size("fields") != len(fields), "field_count", None),
-        *((text == "", "required", name) for name, text in fields.items() if name in spec.required),
+        _fault("fields IS NULL", "quoting"),
+        _fault(f"size(fields) != {len(fields)}", "field_count"),
+        *(_fault(f"{fields[name]} = ''", "required", name) for name in spec.required),
         *(
-            ((text != "") & F.col(name).isNull(), "type", name)
-            for name, text in fields.items()
-            if spec.columns[name] != TEXT
+            _fault(f"{fields[name]} != '' AND {name} IS NULL", "type", name)
+            for name, kind in spec.columns.items()
+            if kind != TEXT
         ),
     ]
-    first_fault = F.coalesce(*(F.when(found, _fault(why, name)) for found, why, name in faults))
     return (
-        lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        lines.where("line_no > 1 AND line != ''")
         # As a generator's output, the split is not copied into each test of a later filter.
-        .withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
-        .withColumns({name: _typed(text, spec.columns[name]) for name, text in fields.items()})
-        .select(*lines.columns, *spec.columns, first_fault.alias("fault"))
+        .selectExpr("*", f"explode(array({_FIELDS})) AS fields")
+        .selectExpr("*", *typed)
+        .selectExpr("* EXCEPT (fields)", f"CASE {' '.join(faults)} END AS fault")
     )
 
 
@@ -64,25 +75,13 @@ def quarantine_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     return parsed.where(is_bad()).select(*ORIGIN_COLUMNS, table_name, "line", "fault.*")
 
 
-def _split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if its quoting is broken."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, unquote)
-    )
-
-
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(field: str, kind: DataType) -> str:
     """The value of a field; null if it is empty or not of the type."""
     if kind == TEXT:
-        return F.when(text != "", text)
-    return F.when(text.rlike(_FORMS[kind]), text.try_cast(kind))
+        return f"""if({field} = '', NULL, replace({field}, '""', '"'))"""
+    return f"if({field} RLIKE r'{_FORMS[kind]}', try_cast({field} AS {kind.simpleString()}), NULL)"
 
 
-def _fault(reason: str, column: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast(TEXT).alias("column_name"))
+def _fault(test: str, reason: str, column: str | None = None) -> str:
+    column_name = f"'{column}'" if column else "CAST(NULL AS STRING)"
+    return f"WHEN {test} THEN struct('{reason}' AS reason, {column_name} AS column_name)"

@@ -27,22 +27,22 @@ class Folder:
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")
 
-    def _statuses(self, relative: str) -> list:
-        return list(self._fs.listStatus(self._at(relative))) if self.exists(relative) else []
-
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at this place."""
         return self._fs.exists(self._at(relative))
 
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        return sorted(status.getPath().getName() for status in self._statuses(relative))
+        statuses = self._fs.listStatus(self._at(relative)) if self.exists(relative) else []
+        return sorted(status.getPath().getName() for status in statuses)
 
-    def files(self, relative: str = "") -> list[FileInfo]:
-        """The files of a subfolder, sorted by name."""
+    def files(self) -> list[FileInfo]:
+        """The files directly in the folder, sorted by name."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no folder {self.path}")
         return sorted(
             FileInfo(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._statuses(relative)
+            for status in self._fs.listStatus(self._at(""))
             if status.isFile()
         )
 

@@ -7,6 +7,7 @@ has come, so data and progress change in one step. Each table has one writer at
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -35,17 +36,31 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
 class Table:
     """A stored table whose readers see only finished writes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._latest_seen = Version()
 
     def current(self) -> Version:
-        """The latest published version."""
-        names = [name for name in self.folder.names("versions") if name.endswith(".json")]
-        return Version(**self.folder.read_json(f"versions/{names[-1]}")) if names else Version()
+        """The latest published version. Numbers have no gaps, so a few probes find it."""
+
+        def is_unused(number: int) -> bool:
+            return not self.folder.exists(_version_file(number))
+
+        seen, ahead = self._latest_seen.number, 1
+        while not is_unused(seen + ahead):
+            ahead *= 2
+        latest = bisect_left(range(seen + ahead), True, lo=seen + ahead // 2 + 1, key=is_unused) - 1
+        if latest > seen:
+            self._latest_seen = Version(**self.folder.read_json(_version_file(latest)))
+        return self._latest_seen
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -67,10 +82,9 @@ class Table:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
         rows, key = self.scan(version), version.upsert_key
         if key and len(version.folders) > 1:
-            upserts = rows.where(F.col("upsert_no") > 0)
+            upserts = rows.where("upsert_no > 0")
             latest = upserts.groupBy(key).agg(F.max("upsert_no").alias("latest_no"))
-            rows = lookup(rows, latest, key, how="left")
-            rows = rows.where(F.col("upsert_no") == F.coalesce("latest_no", F.lit(0)))
+            rows = lookup(rows, latest, key, how="left").where("upsert_no = coalesce(latest_no, 0)")
         return rows.drop("upsert_no", "latest_no")
 
     def scan(self, version: Version) -> DataFrame:
@@ -80,7 +94,7 @@ class Table:
             return constant_rows(self.spark, [], schema)
         data = f"{self.folder.path}/data"
         reader = self.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in version.folders)).select(*schema.names)
+        return reader.parquet(*(f"{data}/{name}" for name in version.folders)).select(schema.names)
 
     def create(self, schema: StructType, **notes: Any) -> None:
         """Create the table empty, unless it exists."""
@@ -90,13 +104,9 @@ class Table:
     def draft(self, rows: DataFrame, partition_by: str | None = None) -> "Draft":
         """Write ``rows`` where readers do not look yet."""
         number = self.current().number + 1
-        write = f"write_id=v{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/data/{write}", partitionBy=partition_by)
-        folders = [write]
-        if partition_by:
-            names = self.folder.names(f"data/{write}")
-            folders = [f"{write}/{name}" for name in names if name.startswith(f"{partition_by}=")]
-        return Draft(self, Version(number, rows.schema.jsonValue(), folders))
+        folder = f"write_id=v{number}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder.path}/data/{folder}", partitionBy=partition_by)
+        return Draft(self, Version(number, rows.schema.jsonValue(), [folder]))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -110,12 +120,13 @@ class Table:
         Partition values are dates, months or numbers. One that gets no rows ends up empty.
         """
         replaced = {f"{column}={value}" for value in values}
-        kept = [name for name in self.current().folders if name.split("/")[-1] not in replaced]
-        written = self.draft(rows, column).version
-        strays = {name.split("/")[-1] for name in written.folders} - replaced
-        if strays:
+        stored = self._partitions(self.current())
+        draft = self.draft(rows, column).version
+        written = self._partitions(draft)
+        if strays := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        Draft(self, replace(written, folders=kept + written.folders)).publish(**notes)
+        kept = [folder for name, folder in stored.items() if name not in replaced]
+        Draft(self, replace(draft, folders=[*kept, *written.values()])).publish(**notes)
 
     def upsert(self, rows: DataFrame, key: str, **notes: Any) -> None:
         """Replace all stored rows of the incoming ids and add the new ids, in one step.
@@ -124,23 +135,30 @@ class Table:
         every load. An upsert writes only its own rows, and reads keep each id's latest ones.
         """
         stored = self.current()
-        if stored.upsert_key == key and 0 < len(stored.folders) <= MAX_PENDING_UPSERTS:
+        if stored.upsert_key == key and len(stored.folders) <= MAX_PENDING_UPSERTS:
             kept, upsert_no = stored.folders, stored.number
         else:
             kept, upsert_no = [], 0
             if stored.folders:
                 ids = rows.select(key).distinct()
                 rows = lookup(self.read(), ids, key, how="left_anti").unionByName(rows)
-        written = self.draft(rows.withColumn("upsert_no", F.lit(upsert_no)), "upsert_no").version
-        Draft(self, replace(written, folders=kept + written.folders, upsert_key=key)).publish(
-            **notes
-        )
+        draft = self.draft(rows.withColumn("upsert_no", F.lit(upsert_no)), "upsert_no").version
+        Draft(self, replace(draft, folders=kept + draft.folders, upsert_key=key)).publish(**notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned drafts, for a retention job to expire."""
         used = {name.split("/")[0] for name in self.current().folders}
         return [f"{self.folder.path}/data/{n}" for n in self.folder.names("data") if n not in used]
 
+    def _partitions(self, version: Version) -> dict[str, str]:
+        """The folder of each ``column=value``. A version lists whole writes or partitions."""
+        partitions = {}
+        for folder in version.folders:
+            write, _, partition = folder.partition("/")
+            names = [partition] if partition else self.folder.names(f"data/{write}")
+            partitions |= {name: f"{write}/{name}" for name in names if "=" in name}
+        return partitions
+
 
 @dataclass
 class Draft:
@@ -157,4 +175,4 @@ class Draft:
     def publish(self, **notes: Any) -> None:
         """Switch readers to these rows. Fails if another run has published in the meantime."""
         content = asdict(replace(self.version, notes=notes))
-        self.table.folder.create_json(f"versions/{self.version.number:010d}.json", content)
+        self.table.folder.create_json(_version_file(self.version.number), content)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import scratch_folder
 from tillbook.sources.files import Folder
-from tillbook.sources.schemas import TableSpec
+from tillbook.sources.inputs import ParquetFolder, TableSource
+from tillbook.sources.schemas import ORDERS, TableSpec
 from tillbook.sources.tables import Table
 
 
@@ -85,6 +86,12 @@ class Warehouse:
         return self.spark.sql(statement)
 
 
+def open_tables(spark: SparkSession, path: str) -> TableSource:
+    """The input tables at ``path``: a warehouse they were loaded into, or a Parquet folder."""
+    is_warehouse = Folder(spark, path).exists(f"tables/{ORDERS.name}/versions")
+    return Warehouse(spark, path) if is_warehouse else ParquetFolder(spark, path)
+
+
 def _register(views: Mapping[str, DataFrame]) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -48,23 +48,26 @@ def order_ledger(
     key: Sequence[str] = ORDER_KEY,
 ) -> DataFrame:
     """Every order, valid or not, with its totals. Refunds belong to the date of their order."""
-    key = list(key)
-    return (
-        smallest_per_key(orders.drop("canceled_at"), *key)
-        .join(captured_per_order(payments, key).withColumn("has_capture", F.lit(True)), key, "left")
-        .join(items_per_order(items, key).withColumn("has_items", F.lit(True)), key, "left")
-        .join(refunded_per_order(refunds, key), key, "left")
-        .withColumns(
-            {
-                "order_month": month_label("order_date"),
-                "has_capture": F.col("has_capture").isNotNull(),
-                "has_items": F.col("has_items").isNotNull(),
-                "total_refunds": or_zero("total_refunded"),
-                "net_revenue": F.col("gross_revenue") - or_zero("total_refunded"),
-            }
-        )
-        .drop("total_refunded")
-    )
+    # Inner joins add this filter anyway. Stating it lets all uses of a ledger share one shuffle.
+    headers = orders.drop("canceled_at").where(F.col("order_id").isNotNull())
+    ledger = smallest_per_key(headers, *key)
+    for totals in (
+        captured_per_order(payments, key).withColumn("has_capture", F.lit(True)),
+        items_per_order(items, key).withColumn("has_items", F.lit(True)),
+        refunded_per_order(refunds, key),
+    ):
+        # These sides grow with the data and are partitioned alike, so a broadcast gains nothing.
+        ledger = ledger.join(totals.hint("merge"), list(key), "left")
+    refunded = or_zero("total_refunded")
+    return ledger.withColumns(
+        {
+            "order_month": month_label("order_date"),
+            "has_capture": F.col("has_capture").isNotNull(),
+            "has_items": F.col("has_items").isNotNull(),
+            "total_refunds": refunded,
+            "net_revenue": F.col("gross_revenue") - refunded,
+        }
+    ).drop("total_refunded")
 
 
 def first_purchases(valid_orders: DataFrame) -> DataFrame:

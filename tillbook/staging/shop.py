@@ -9,8 +9,9 @@ from tillbook.functions.money import line_revenue
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
-from tillbook.sources.inputs import ParquetFolder, TableSource
+from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REFUNDS
+from tillbook.sources.warehouse import open_tables
 from tillbook.staging.orders import order_ledger
 from tillbook.staging.products import label_uncategorized
 
@@ -28,8 +29,8 @@ class Shop:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
-        """The shop whose raw tables lie in a folder as ``<table>.parquet``."""
-        return cls(ParquetFolder(spark, data_dir))
+        """The shop whose raw tables lie in a warehouse or in a folder of Parquet tables."""
+        return cls(open_tables(spark, data_dir))
 
     def with_stored_ledger(self) -> "Shop":
         """The same shop with its ledger computed once, for a job that has several outputs."""
