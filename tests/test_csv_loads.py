@@ -8,13 +8,14 @@ from tests.compare import rows_of
 from tests.conftest import Stopped
 from tests.shops import write_export
 from tests.worked_example import FILES
-from tillbook.marts.catalog import MARTS
-from tillbook.plans.layers import define_staging_views
+from tillbook.marts.definitions import MARTS
 from tillbook.plans.quarantine import accepted_table, load_with_quarantine
 from tillbook.plans.raw_load import Outcome, load_export, load_landing, raw_rows, succeeded
 from tillbook.plans.refresh import full_refresh, refresh_summary
+from tillbook.plans.staging_layer import define_staging_views
 from tillbook.sources.exports import Export, find_exports
 from tillbook.sources.schemas import CUSTOMERS, ORDERS, RAW_TABLES
+from tillbook.sources.warehouse import Warehouse
 
 AS_OF = date(2026, 5, 1)
 BAD_ORDERS = {
@@ -93,7 +94,7 @@ def test_a_repaired_export_is_retried_but_never_replaces_a_newer_one(warehouse,
 def test_staging_views_follow_a_reload(spark, warehouse, tmp_path):
     write_export(tmp_path, "2026-04-01", ONE_CUSTOMER | {"products 1.csv": "header\nP1,,,\n"})
     load_landing(str(tmp_path), warehouse)
-    assert len(define_staging_views(warehouse, warehouse)) == 15
+    assert len(define_staging_views(Warehouse(spark, warehouse.path))) == 15
     assert rows_of(spark.table("stg_dim_products")) == [("P1", None, "Sem Categoria", None)]
 
     write_export(tmp_path, "2026-05-01", ONE_CUSTOMER | {"products 1.csv": "header\nP2,,Toys,\n"})

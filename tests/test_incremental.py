@@ -11,7 +11,7 @@ from tests.shops import add_rows, dirty_tables, paid_orders, write_tables
 from tillbook.incremental import queries
 from tillbook.incremental.loads import LateLoad
 from tillbook.quality.checks import CheckFailed
-from tillbook.registry import reference_sql
+from tillbook.registry import plain_sql
 
 
 def split_by_arrival(tables: dict) -> tuple[dict, list[dict]]:
@@ -42,7 +42,7 @@ def test_a_stopped_job_resumes(
     with pytest.raises(Stopped):
         query(spark, dirty_shop, warehouse.path)
     query(spark, dirty_shop, warehouse.path)
-    assert_matches_sql(query(spark, dirty_shop, warehouse.path), dirty_shop, reference_sql(query))
+    assert_matches_sql(query(spark, dirty_shop, warehouse.path), dirty_shop, plain_sql(query))
     assert warehouse.table(table).current().number == 4
 
 
@@ -59,7 +59,7 @@ def test_a_mart_catches_up_with_a_ledger_that_another_has_advanced(spark, tmp_pa
     for load in later:
         add_rows(shop, **load)
     for query in marts:
-        assert_matches_sql(query(spark, shop, warehouse.path), shop, reference_sql(query))
+        assert_matches_sql(query(spark, shop, warehouse.path), shop, plain_sql(query))
 
 
 def test_a_load_rewrites_only_the_months_and_customers_it_affects(spark, tmp_path, warehouse):
@@ -95,7 +95,7 @@ def test_order_loads_may_be_merged_in_any_order(spark, tmp_path, warehouse):
     for load in reversed(loads):
         add_rows(shop, **load)
         merged = queries.merge_order_updates(spark, shop, warehouse.path)
-    assert_matches_sql(merged, shop, reference_sql(queries.merge_order_updates))
+    assert_matches_sql(merged, shop, plain_sql(queries.merge_order_updates))
 
 
 def test_faulty_and_late_loads_are_refused(spark, tmp_path, warehouse):
@@ -121,5 +121,5 @@ def test_product_history_grows_one_snapshot_at_a_time(spark, tmp_path, warehouse
     for snapshot in [*snapshots, snapshots[-1]]:
         add_rows(shop, **snapshot)
         history = queries.product_history(spark, shop, warehouse.path)
-        assert_matches_sql(history, shop, reference_sql(queries.product_history))
+        assert_matches_sql(history, shop, plain_sql(queries.product_history))
     assert warehouse.table("product_history").current().number == 1 + len(snapshots)

@@ -12,15 +12,17 @@ import pytest
 from tests.compare import rows_of
 from tests.shops import add_rows, paid_orders, write_tables
 from tillbook.marts import queries as marts
-from tillbook.marts.catalog import DAILY, FACTS, MONTHLY
-from tillbook.plans import layers, validation
+from tillbook.marts.definitions import DAILY, FACTS, MONTHLY
 from tillbook.plans import queries as plans
+from tillbook.plans import staging_layer, trusted_layer, validation
 from tillbook.quality import payments
 from tillbook.quality import queries as quality
 from tillbook.quality.checks import CheckFailed
 from tillbook.rules import REPORTING_DATE
 from tillbook.sources.inputs import ParquetFolder
+from tillbook.sources.metastore import register_tables
 from tillbook.sources.schemas import SchemaMismatch
+from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.shop import Shop
 
 
@@ -51,20 +53,20 @@ def test_a_mart_that_breaks_its_grain_blocks_the_whole_layer(one_sale, warehouse
     def twice(shop, as_of):
         return MONTHLY.build(shop, as_of).union(MONTHLY.build(shop, as_of))
 
-    monkeypatch.setattr(layers, "MARTS", (DAILY, replace(MONTHLY, build=twice)))
+    monkeypatch.setattr(trusted_layer, "MARTS", (DAILY, replace(MONTHLY, build=twice)))
     with pytest.raises(CheckFailed, match=MONTHLY.name):
-        layers.build_trusted_layer(one_sale, warehouse, REPORTING_DATE)
+        trusted_layer.build_trusted_layer(one_sale, warehouse, REPORTING_DATE)
     assert warehouse.table_names() == []
 
 
 def test_marts_that_miss_the_expected_revenue_are_not_published(one_sale, warehouse):
     with pytest.raises(CheckFailed):
-        layers.build_trusted_layer(one_sale, warehouse, REPORTING_DATE, Decimal("10.01"))
+        trusted_layer.build_trusted_layer(one_sale, warehouse, REPORTING_DATE, Decimal("10.01"))
     assert warehouse.table_names() == []
 
 
 def test_validation_notices_stale_marts(one_sale, warehouse):
-    layers.build_trusted_layer(one_sale, warehouse, REPORTING_DATE)
+    trusted_layer.build_trusted_layer(one_sale, warehouse, REPORTING_DATE)
     add_rows(one_sale.path, raw_refunds=[("r1", "o1", None, "4", None)])
     with pytest.raises(CheckFailed) as failure:
         validation.validate_published(Shop(one_sale), warehouse)
@@ -78,14 +80,34 @@ def test_publishing_a_mart_replaces_it_and_honors_the_as_of_date(spark, one_sale
     for day in (6, 31):
         marts.customer_summary(spark, one_sale.path, warehouse.path, date(2026, 1, day))
     stored = "SELECT days_since_last_order, days_as_customer FROM trusted_customer_orders_summary"
-    assert rows_of(warehouse.sql(stored)) == [(26, 30)]
+    assert rows_of(spark.sql(stored)) == [(26, 30)]
+
+
+def test_staging_views_see_new_files_now_and_in_later_sessions(spark, one_sale, warehouse):
+    staging_layer.build_staging_layer(one_sale, warehouse)
+    add_rows(one_sale.path, raw_refunds=[("r1", "o1", None, "4", None)])
+
+    spark.catalog.refreshTable("stg_q1_net_revenue_by_month")
+    later = spark.newSession()
+    staging_layer.attach(Warehouse(later, warehouse.path))
+    for session in (spark, later):
+        assert rows_of(session.table("stg_q1_net_revenue_by_month")) == [("2026-01", 10, 4, 6)]
+
+
+def test_the_catalog_shows_each_registered_version_with_its_description(spark, warehouse):
+    for days in (2, 0, 3):
+        rows = spark.range(days).selectExpr("date_add('2026-01-01', int(id)) AS day", "id")
+        warehouse.table("days").replace(rows, "day", description="The shop's days.")
+        register_tables(warehouse, ["days"], "dashboards")
+        assert rows_of(spark.table("dashboards.days")) == rows_of(rows)
+    assert spark.catalog.getTable("dashboards.days").description == "The shop's days."
 
 
 def test_staging_refuses_raw_tables_of_another_shape(spark, warehouse, tmp_path, one_sale):
     (only_file,) = (tmp_path / "shop" / "raw_refunds.parquet").iterdir()
     pq.write_table(pa.table({"refund_id": [1]}), only_file)
     with pytest.raises(SchemaMismatch, match="refund_id should be string but is bigint"):
-        layers.build_staging_layer(one_sale, warehouse)
+        staging_layer.build_staging_layer(one_sale, warehouse)
 
 
 def test_a_null_in_a_required_column_is_reported_to_the_caller(spark, one_sale):
@@ -106,7 +128,8 @@ def test_reports_and_findings_are_stored(spark, dirty_shop, warehouse):
 
 
 def test_kept_and_removed_captures_add_up_to_the_raw_payments(spark, dirty_shop, warehouse):
-    kept = quality.remove_duplicate_captures(spark, dirty_shop, warehouse.path).drop("removed_count")
+    corrected = quality.remove_duplicate_captures(spark, dirty_shop, warehouse.path)
+    kept = corrected.drop("removed_count")
     review = warehouse.table("removed_duplicate_captures").read()
     removed = review.selectExpr("*", "explode(sequence(1, removed_copies))").select(kept.columns)
 

@@ -124,7 +124,8 @@ def test_churn_scores_beat_recency_and_report_how_well(spark, sample_shop, wareh
 def test_value_forecast_beats_repeating_the_last_period(spark, sample_shops):
     forecast = queries.customer_value_forecast(spark, str(sample_shops / "sf0.1"))
     error, baseline = forecast.selectExpr(
-        "sum(abs(predicted_gross - actual_gross))", "double(sum(abs(previous_gross - actual_gross)))"
+        "sum(abs(predicted_gross - actual_gross))",
+        "double(sum(abs(previous_gross - actual_gross)))",
     ).first()
     assert error <= 0.95 * baseline
 
@@ -172,7 +173,8 @@ def test_a_suggestion_does_not_depend_on_the_own_label(spark, dirty_shop):
     is_probe = F.col("product_id") == catalog.first().product_id
     suggestions = []
     for label in (None, "A", "A label of its own"):
-        relabeled = catalog.withColumn("category", F.when(is_probe, label).otherwise(F.col("category")))
+        category = F.when(is_probe, label).otherwise(F.col("category"))
+        relabeled = catalog.withColumn("category", category)
         row = categorizer.suggest_categories(relabeled).where(is_probe).first()
         suggestions.append((row.suggested_category, round(row.confidence, 9)))
     assert len(set(suggestions)) == 1
@@ -213,9 +215,9 @@ def test_recommendations_beat_the_best_sellers(spark, sample_shop):
     owned, later = purchases(sample_shop, "<="), purchases(sample_shop, ">")
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(
-        len(later[customer].intersection([p for p in best_sellers if p not in owned[customer]][:10]))
-        for customer in owned.keys() & later.keys()
-    )
+    baseline = 0
+    for customer in owned.keys() & later.keys():
+        unowned = [product for product in best_sellers if product not in owned[customer]]
+        baseline += len(later[customer].intersection(unowned[:10]))
     rows = queries.recommend_products(spark, sample_shop).collect()
     assert sum(row.product_id in later.get(row.customer_id, ()) for row in rows) >= 1.25 * baseline

@@ -82,19 +82,20 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("short_lines", [0, 4, 100])
-def test_frequent_sets_do_not_depend_on_which_baskets_count_as_long(spark, short_lines):
+@pytest.mark.parametrize("short_items", [0, 4, 100])
+def test_frequent_sets_do_not_depend_on_which_baskets_count_as_long(spark, short_items):
     rng = random.Random(4)
-    baskets = [rng.choices("aaaabbccdefghijklmnop", k=rng.choice([1, 2, 3, 4, 9])) for _ in range(70)]
+    stock = "aaaabbccdefghijklmnop"
+    baskets = [rng.choices(stock, k=rng.choice([1, 2, 3, 4, 9])) for _ in range(70)]
     baskets += [list("wxyzw")] * 3 + [list("uv")] * 2 + [list("uvqrs")]
-    lines = [(str(number), item) for number, items in enumerate(baskets) for item in items]
+    lines = [(str(number), item) for number, items in enumerate(baskets) for item in set(items)]
     expected = Counter(
         subset
         for items in baskets
         for size in range(2, 10)
         for subset in combinations(sorted(set(items)), size)
     )
-    mined = Baskets(constant_rows(spark, lines, "basket string, item string"), short_lines)
+    mined = Baskets(constant_rows(spark, lines, "basket string, item string"), short_items)
     found = [(tuple(sorted(members)), n) for members, n in mined.frequent_sets(3).collect()]
     assert mined.count == len(baskets)
     assert sorted(found) == sorted((subset, n) for subset, n in expected.items() if n >= 3)

@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillbook.registry import all_queries, reference_sql
+from tillbook.registry import all_queries, plain_sql
 
-EXACT_QUERIES = {name: query for name, query in all_queries().items() if reference_sql(query)}
+EXACT_QUERIES = {name: query for name, query in all_queries().items() if plain_sql(query)}
 
 
 @pytest.fixture(scope="module", params=["dirty_shop", "empty_shop", "sample_shop"])
@@ -17,7 +17,7 @@ def comparisons(request, spark):
 
     def compare(name: str) -> None:
         query = EXACT_QUERIES[name]
-        assert_matches_sql(query(spark, data_dir), data_dir, reference_sql(query))
+        assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(query))
 
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = [case["name"] for case in cases if case.get("comparisons") == request.param]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.marts.catalog import FACTS
+from tillbook.marts.definitions import FACTS
 from tillbook.operators.joins import lookup
 from tillbook.rules import REPORTING_DATE
 from tillbook.staging import queries as staging

@@ -38,7 +38,7 @@ def test_distinct_customers_are_within_five_percent(spark, shop):
         shop,
         """
         SELECT period, count(*) AS orders, count(DISTINCT customer_id) AS customers
-        FROM (SELECT *, unnest([order_date::TEXT, order_month, order_month[:4], 'all']) AS period FROM sale)
+        FROM sale, unnest([order_date::TEXT, order_month, order_month[:4], 'all']) AS p (period)
         GROUP BY ALL
         """,
     ).set_index("period")
@@ -71,7 +71,8 @@ def test_dominant_products_are_all_found_and_closely_counted(spark, shop):
     exact = query_frame(
         shop,
         """
-        SELECT order_month, product_id, count(*) AS n, sum(count(*)) OVER (PARTITION BY order_month) AS total
+        SELECT order_month, product_id, count(*) AS n,
+            sum(count(*)) OVER (PARTITION BY order_month) AS total
         FROM sold_item GROUP BY order_month, product_id
         """,
     )

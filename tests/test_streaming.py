@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import add_rows, dirty_tables, paid_orders, write_export, write_tables
-from tillbook.registry import reference_sql
+from tillbook.registry import plain_sql
 from tillbook.sources.inputs import ParquetFolder
 from tillbook.streaming import alerts, payments, queries, revenue
 from tillbook.streaming.runner import Pace
@@ -33,7 +33,7 @@ def test_a_stream_survives_stops_and_replays(
     shuffled = {name: rng.sample(rows, len(rows)) for name, rows in dirty_tables(seed=6).items()}
     first, second, third = ({name: rows[n::3] for name, rows in shuffled.items()} for n in range(3))
     shop = write_tables(tmp_path / "shop", **first)
-    assert_matches_sql(query(spark, shop, warehouse.path), shop, reference_sql(query))
+    assert_matches_sql(query(spark, shop, warehouse.path), shop, plain_sql(query))
 
     add_rows(shop, **second)
     for just_after in (False, True):
@@ -42,7 +42,7 @@ def test_a_stream_survives_stops_and_replays(
             query(spark, shop, warehouse.path)
 
     add_rows(shop, **third)
-    assert_matches_sql(query(spark, shop, warehouse.path), shop, reference_sql(query))
+    assert_matches_sql(query(spark, shop, warehouse.path), shop, plain_sql(query))
 
 
 def test_a_later_order_row_moves_or_withdraws_a_sale(spark, tmp_path, warehouse):

@@ -13,11 +13,14 @@ from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 
 
-def sale_baskets(sold_items: DataFrame) -> Baskets:
-    """The baskets of all sales, with known and unknown products alike."""
-    return Baskets(
-        sold_items.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    )
+def sale_baskets(items: DataFrame, valid_orders: DataFrame) -> Baskets:
+    """The baskets of all sales, with known and unknown products alike.
+
+    Repeats collapse before the join, so the number of products bounds the largest order.
+    """
+    lines = items.select("order_id", "product_id").distinct()
+    sold = lines.join(valid_orders.hint("merge"), "order_id", "left_semi")
+    return Baskets(sold.toDF("basket", "item"))
 
 
 def _orders_needed(baskets: Baskets, min_orders: int, min_share: Fraction) -> int:

@@ -158,17 +158,20 @@ def repurchase_intervals(
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought together, with confidence and lift, for cross-selling."""
-    return baskets.product_pairs(baskets.sale_baskets(Shop.in_folder(spark, data_dir).sold_items))
+    shop = Shop.in_folder(spark, data_dir)
+    return baskets.product_pairs(baskets.sale_baskets(shop.items, shop.valid_orders))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products of any size that often share an order, as candidates for bundles."""
-    return baskets.product_sets(baskets.sale_baskets(Shop.in_folder(spark, data_dir).sold_items))
+    shop = Shop.in_folder(spark, data_dir)
+    return baskets.product_sets(baskets.sale_baskets(shop.items, shop.valid_orders))
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of products linked by strong co-purchase: a mix that needs no categories."""
-    return baskets.affinity_groups(baskets.sale_baskets(Shop.in_folder(spark, data_dir).sold_items))
+    shop = Shop.in_folder(spark, data_dir)
+    return baskets.affinity_groups(baskets.sale_baskets(shop.items, shop.valid_orders))
 
 
 def approx_distinct_customers(

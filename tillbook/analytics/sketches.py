@@ -19,7 +19,10 @@ _TRACKED_PRODUCTS = 6000
 
 
 def daily_customer_sketches(sales: DataFrame) -> DataFrame:
-    """Each day's number of sales and a sketch of its customers that merges with other days'."""
+    """Each day's number of sales and a sketch of its customers that merges with other days'.
+
+    Ids go in as hashes, because the sketch would pass over an empty one.
+    """
     return sales.groupBy("order_date").agg(
         F.count("*").alias("total_orders"),
         F.hll_sketch_agg(F.xxhash64("customer_id"), _HLL_LOG_REGISTERS).alias("customers"),

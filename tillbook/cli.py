@@ -9,13 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.loads import LateLoad
-from tillbook.plans import layers, quarantine, raw_load, refresh, validation
+from tillbook.marts.definitions import MARTS
+from tillbook.plans import quarantine, raw_load, refresh, staging_layer, trusted_layer, validation
 from tillbook.quality.checks import CheckFailed
 from tillbook.registry import all_queries
 from tillbook.session import build_session, local_session
 from tillbook.sources.exports import Export, find_exports
 from tillbook.sources.inputs import ParquetFolder
-from tillbook.sources.schemas import RAW_TABLES, SchemaMismatch
+from tillbook.sources.metastore import register_tables
+from tillbook.sources.schemas import SchemaMismatch
 from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.shop import Shop
 from tillbook.streaming import alerts, payments, revenue
@@ -68,14 +70,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _staging(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check the raw tables' columns, define the staging views and read each back."""
     source = open_tables(spark, args.data or args.target)
-    _emit(layers.build_staging_layer(source, Warehouse(spark, args.target)), args)
+    _emit(staging_layer.build_staging_layer(source, Warehouse(spark, args.target)), args)
     return True
 
 
 def _trusted(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build, verify and publish the four marts."""
-    source = open_tables(spark, args.data or args.target)
-    _emit(layers.build_trusted_layer(source, Warehouse(spark, args.target), args.as_of), args)
+    source, warehouse = open_tables(spark, args.data or args.target), Warehouse(spark, args.target)
+    _emit(trusted_layer.build_trusted_layer(source, warehouse, args.as_of), args)
     return True
 
 
@@ -88,10 +90,15 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run SQL over the published tables and the staging views."""
-    warehouse = Warehouse(spark, args.target)
-    if args.data or all(warehouse.table(spec.name).exists() for spec in RAW_TABLES):
-        layers.define_staging_views(open_tables(spark, args.data or args.target), warehouse)
-    _emit(warehouse.sql(args.statement), args)
+    staging_layer.attach(Warehouse(spark, args.target))
+    _emit(spark.sql(args.statement), args)
+    return True
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Point the cluster's catalog at the present version of the marts, or of the named tables."""
+    names = args.names or [mart.name for mart in MARTS]
+    register_tables(Warehouse(spark, args.target), names, args.database)
     return True
 
 
@@ -144,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **shared[argument])
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        if run is not _stream:
+        if run not in (_register, _stream):
             command.add_argument("--rows", type=int, default=50, help="rows to print")
             command.add_argument("--output", help="new folder to write the result to, as Parquet")
         return command
@@ -156,7 +163,11 @@ def _parser() -> argparse.ArgumentParser:
     add("staging", _staging, "--target", "--data")
     add("trusted", _trusted, "--target", "--data", "--as-of")
     add("validate", _validate, "--target", "--data")
-    add("sql", _sql, "--target", "--data").add_argument("statement")
+    add("sql", _sql, "--target").add_argument("statement")
+
+    register = add("register", _register, "--target")
+    register.add_argument("database", help="catalog database; created if need be")
+    register.add_argument("names", nargs="*", help="tables (default: the four marts)")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -65,9 +65,9 @@ def _row_versions(source: TableSource, spec: TableSpec) -> DataFrame:
     later = source.read(LOADS[spec]).withColumnRenamed("load_date", "loaded_on")
     sendings = later.groupBy(spec.id_column).agg(F.collect_set("loaded_on").alias("sent_on"))
     loaded_on = F.col("loaded_on")
-    next_sending = F.array_min(F.filter("sent_on", lambda day: loaded_on.isNull() | (day > loaded_on)))
+    sent_again_on = F.filter("sent_on", lambda day: loaded_on.isNull() | (day > loaded_on))
     rows = lookup(union_all([source.read(spec), later]), sendings, spec.id_column, how="left")
-    return rows.withColumn("replaced_on", next_sending)
+    return rows.withColumn("replaced_on", F.array_min(sent_again_on))
 
 
 def monthly_restatement(source: TableSource) -> DataFrame:

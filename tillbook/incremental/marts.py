@@ -147,8 +147,9 @@ class OrderFacts:
         firsts = materialize(first_purchases(their_orders.where(rules.is_valid())))
 
         stored = table.read()
-        is_first = F.col("order_date") == F.col("first_order_date")
-        misflagged = lookup(stored, firsts, "customer_id").where(is_first != F.col("is_new_customer"))
+        misflagged = lookup(stored, firsts, "customer_id").where(
+            "is_new_customer != (order_date = first_order_date)"
+        )
         months = dates_in([changes.where(rules.is_sale()), misflagged], "order_month")
 
         changed_ids = changes.select("order_id")

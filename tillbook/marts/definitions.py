@@ -17,6 +17,7 @@ class Mart:
     """A mart has one row per value of ``grain``. ``build`` takes the shop and the as-of date."""
 
     name: str
+    description: str
     grain: str
     build: Callable[[Shop, date], DataFrame]
     partition_by: str | None = None
@@ -25,17 +26,20 @@ class Mart:
 
 DAILY = Mart(
     "trusted_daily_revenue",
+    "One row per day with a sale.",
     "order_date",
     lambda shop, _: daily_revenue(shop.valid_orders),
     partition_by="order_date",
 )
 MONTHLY = Mart(
     "trusted_monthly_revenue",
+    "One row per month with a sale.",
     "order_month",
     lambda shop, _: monthly_revenue(shop.valid_orders, shop.categorized_items),
 )
 CUSTOMER_SUMMARY = Mart(
     "trusted_customer_orders_summary",
+    "One row per registered customer.",
     "customer_id",
     lambda shop, as_of: customer_summary(
         shop.customers, shop.ledger, shop.categorized_items, shop.payments, as_of
@@ -43,6 +47,7 @@ CUSTOMER_SUMMARY = Mart(
 )
 FACTS = Mart(
     "trusted_fact_orders",
+    "One row per sale, with all its dimensions.",
     "order_id",
     lambda shop, _: fact_orders(
         shop.valid_orders, shop.customers, shop.items, shop.products, shop.payments

@@ -1,7 +1,7 @@
 """The marts and their building blocks as queries over a folder of raw tables.
 
 A mart query publishes its result in the warehouse at ``target``, or in a scratch one, and returns
-the stored table. :mod:`tillbook.plans.layers` builds all four at once, laid out for BI.
+the stored table. :mod:`tillbook.plans.trusted_layer` builds all four at once, laid out for BI.
 """
 
 from datetime import date
@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.marts import customers, facts, revenue
-from tillbook.marts.catalog import CUSTOMER_SUMMARY, DAILY, FACTS, MONTHLY, Mart
+from tillbook.marts.definitions import CUSTOMER_SUMMARY, DAILY, FACTS, MONTHLY, Mart
 from tillbook.rules import REPORTING_DATE
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.shop import Shop
 
 
 def _publish(mart: Mart, shop: Shop, target: str | None, as_of: date = REPORTING_DATE) -> DataFrame:
-    return Warehouse(shop.spark, target).publish(mart.name, mart.build(shop, as_of))
+    warehouse, rows = Warehouse(shop.spark, target), mart.build(shop, as_of)
+    return warehouse.publish(mart.name, rows, description=mart.description, as_of=as_of)
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -48,7 +48,8 @@ def suggest_categories(catalog: DataFrame) -> DataFrame:
         .agg(F.sum(F.log1p((F.col("uses") - own) / _SMOOTHING)).alias("evidence"))
     )
     label_size = F.col("all_uses") - own * F.col("own_features") + _SMOOTHING * vocabulary
-    score = F.ln(F.col("members") - own) + F.col("evidence") - F.col("own_features") * F.ln(label_size)
+    prior = F.ln(F.col("members") - own)
+    score = prior + F.col("evidence") - F.col("own_features") * F.ln(label_size)
     suggestions = (
         lookup(evidence, per_label, "label")
         .withColumn("score", score)

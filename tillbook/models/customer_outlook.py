@@ -94,10 +94,11 @@ def churn_metrics(scores: DataFrame) -> DataFrame:
         .agg(F.sum(churned).alias("gone"), F.sum(1 - churned).alias("stayed"))
     )
     outranked = F.col("stayed_below") + F.col("stayed") / 2
+    area = fraction(F.sum(F.col("gone") * outranked), F.sum("gone") * F.sum("stayed"))
     areas = materialize(
         with_running_totals(histogram, "scorer", "score", "stayed")
         .groupBy("scorer")
-        .agg(fraction(F.sum(F.col("gone") * outranked), F.sum("gone") * F.sum("stayed")).alias("auc"))
+        .agg(area.alias("auc"))
     )
     errors = scores.agg(
         F.count("*").alias("customers"),

@@ -35,7 +35,8 @@ def churn_scores(
     histories = customer_outlook.customer_histories(Shop.in_folder(spark, data_dir).sales, cutoff)
     scores = customer_outlook.churn_scores(histories)
     metrics = customer_outlook.churn_metrics(scores)
-    logger.info("churn model: %s", Warehouse(spark, target).publish("churn_metrics", metrics).first())
+    published = Warehouse(spark, target).publish("churn_metrics", metrics, cutoff=cutoff)
+    logger.info("churn model on held-out data: %s", published.first().asDict())
     return scores.select("customer_id", "recency_days", "churned", "churn_probability")
 
 

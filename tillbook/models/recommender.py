@@ -28,8 +28,9 @@ def recommend(purchases: DataFrame, slots: int = 10) -> DataFrame:
     )
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") * F.col("shelf_share"))
     weight = own_taste.otherwise(0) + _PRIOR_PRODUCTS * F.col("shop_share")
+    score = weight / (F.col("all_owned") + _PRIOR_PRODUCTS)
     candidates = lookup(wanted, _shelves(owned), "shelf", "place").select(
-        "customer_id", "product_id", (weight / (F.col("all_owned") + _PRIOR_PRODUCTS)).alias("score")
+        "customer_id", "product_id", score.alias("score")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

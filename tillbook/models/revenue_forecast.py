@@ -14,7 +14,8 @@ from tillbook.staging.questions import category_revenue
 HORIZON_DAYS = 28
 
 _HISTORY_DAYS = 364
-_HALF_LIFE_DAYS = 14
+# A day's weight in the level halves every two weeks.
+_DAILY_DECAY = 0.5 ** (1 / 14)
 
 
 def forecast_categories(
@@ -30,13 +31,14 @@ def forecast_categories(
     training = daily.where(age >= 0)
     gross = F.when(age < _HISTORY_DAYS, F.col("gross_revenue").cast("double"))
 
-    # One number per day of the last year: the whole shop's gross, by age.
-    shop_days = dict(training.groupBy(F.least(age, F.lit(_HISTORY_DAYS - 1))).agg(F.sum(gross)).collect())
+    # The whole shop's gross as one number per day of the last year, newest first.
+    by_age = training.groupBy(F.least(age, F.lit(_HISTORY_DAYS - 1))).agg(F.sum(gross))
+    shop_days = dict(by_age.collect())
     series = [shop_days.get(days) or 0.0 for days in range(max(shop_days, default=0) + 1)]
     factors = _weekday_factors(series)
-    exposure = sum(0.5 ** (days / _HALF_LIFE_DAYS) * factors[days % 7] for days in range(len(series)))
 
-    level = F.sum(F.pow(0.5, age / _HALF_LIFE_DAYS) * gross) / exposure
+    exposure = sum(_DAILY_DECAY**days * factors[days % 7] for days in range(len(series)))
+    level = F.sum(F.pow(_DAILY_DECAY, age) * gross) / exposure
     future = [
         F.struct(
             F.lit(cutoff + timedelta(days)).alias("order_date"),

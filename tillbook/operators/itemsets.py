@@ -7,7 +7,7 @@ whether it holds sets that can still become frequent. Nothing is capped or sampl
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import counts
@@ -15,26 +15,25 @@ from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize, shuffle_partitions
 
-SHORT_BASKET_LINES = 16
+SHORT_BASKET_ITEMS = 16
 
 # The pieces into which the work on one long basket is split.
 _TILES = 16
 
 
 class Baskets:
-    """The distinct items of each basket, from ``lines`` with the columns ``basket`` and ``item``.
+    """Baskets, from ``lines`` that hold each pair of ``basket`` and ``item`` once.
 
     A set of items is an array named ``members`` that lists its rarest item first. Sets are looked
     up by that item and extended only by commoner ones, so a best seller causes no fan-out.
     """
 
-    def __init__(self, lines: DataFrame, short_lines: int = SHORT_BASKET_LINES):
-        long_ids = lines.groupBy("basket").count().where(F.col("count") > short_lines)
-        long_item = F.when(F.col("count").isNotNull(), F.col("item")).alias("long_item")
+    def __init__(self, lines: DataFrame, short_items: int = SHORT_BASKET_ITEMS):
+        is_long = F.count("*").over(Window.partitionBy("basket")) > short_items
         self._rows = materialize(
-            lookup(lines, long_ids, "basket", how="left")
-            .groupBy("basket", long_item)
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            lines.withColumn("long_item", F.when(is_long, F.col("item")))
+            .groupBy("basket", "long_item")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )
         self._short = self._rows.where(F.col("long_item").isNull()).select("items")
         self._long = self._rows.select("basket", F.col("long_item").alias("item")).dropna()
@@ -150,7 +149,8 @@ def _with_sides(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Replace the ids ``a`` and ``b`` by the figures of the rarer and the commoner item."""
     figures = F.struct("support", "item", "long_support", "needed")
     for side in ("a", "b"):
-        pairs = lookup(pairs, items.select(F.col("item").alias(side), figures.alias(f"of_{side}")), side)
+        by_id = items.select(F.col("item").alias(side), figures.alias(f"of_{side}"))
+        pairs = lookup(pairs, by_id, side)
     return pairs.select(
         F.least("of_a", "of_b").alias("rare"), F.greatest("of_a", "of_b").alias("common"), "support"
     )

@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.marts.catalog import MARTS
-from tillbook.plans import layers, reports, validation
+from tillbook.marts.definitions import MARTS
+from tillbook.plans import reports, staging_layer, trusted_layer, validation
 from tillbook.rules import REPORTING_DATE
 from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.shop import Shop
@@ -16,7 +16,7 @@ from tillbook.staging.shop import Shop
 
 def build_staging_layer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Create or replace the fifteen staging views; return the row count of each."""
-    return layers.build_staging_layer(open_tables(spark, data_dir), Warehouse(spark, target))
+    return staging_layer.build_staging_layer(open_tables(spark, data_dir), Warehouse(spark, target))
 
 
 def build_trusted_layer(
@@ -24,7 +24,7 @@ def build_trusted_layer(
 ) -> DataFrame:
     """Publish the four marts laid out for BI; return control totals read back from them."""
     source = open_tables(spark, data_dir)
-    return layers.build_trusted_layer(source, Warehouse(spark, target), as_of)
+    return trusted_layer.build_trusted_layer(source, Warehouse(spark, target), as_of)
 
 
 def validate_layers(spark: SparkSession, data_dir: str) -> DataFrame:

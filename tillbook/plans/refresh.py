@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import totals
-from tillbook.marts.catalog import MARTS, MONTHLY, Mart
+from tillbook.marts.definitions import MARTS, MONTHLY, Mart
 from tillbook.operators.frames import constant_rows
-from tillbook.plans.layers import build_trusted_layer, define_staging_views
 from tillbook.plans.raw_load import draft_table, publish_table, succeeded
+from tillbook.plans.staging_layer import define_staging_views
+from tillbook.plans.trusted_layer import build_trusted_layer
 from tillbook.session import in_parallel
 from tillbook.sources.exports import Export, find_exports
 from tillbook.sources.schemas import RAW_TABLES, TableSpec
@@ -39,7 +40,7 @@ def full_refresh(landing: str, warehouse: Warehouse, as_of: date) -> Export | No
         if not (_all_note(warehouse, RAW_TABLES, origin) or _load_raw_layer(export, warehouse)):
             logger.warning("export of %s is incomplete or has bad lines", export.export_date)
             continue
-        define_staging_views(warehouse, warehouse)
+        define_staging_views(warehouse)
         if not _all_note(warehouse, MARTS, {**origin, "as_of": str(as_of)}):
             staged = warehouse.spark.table("stg_q1_net_revenue_by_month")
             net_revenue = staged.agg(*totals("net_revenue")).first()[0]

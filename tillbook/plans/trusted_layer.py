@@ -1,4 +1,4 @@
-"""Build the staging layer as views and the trusted layer as tables."""
+"""Write, verify and publish the four trusted marts."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -8,37 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import totals
-from tillbook.marts.catalog import CUSTOMER_SUMMARY, MARTS, Mart
+from tillbook.marts.definitions import CUSTOMER_SUMMARY, MARTS, Mart
 from tillbook.operators.frames import union_all
 from tillbook.quality.checks import enforce
 from tillbook.session import in_parallel, shuffle_partitions
 from tillbook.sources.inputs import TableSource
-from tillbook.sources.schemas import CUSTOMERS, RAW_TABLES
 from tillbook.sources.tables import Draft
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.orders import REVENUE_COLUMNS
 from tillbook.staging.shop import Shop
-from tillbook.staging.views import staging_views
-
-
-def define_staging_views(source: TableSource, warehouse: Warehouse) -> list[str]:
-    """Check the raw tables' columns, then create or replace the staging views over them.
-
-    The views hold no data and follow later reloads of the raw tables.
-    """
-    in_parallel(source.spark, source.check, [spec for spec in RAW_TABLES if spec is not CUSTOMERS])
-    return warehouse.define_views("staging", lambda: staging_views(Shop(source)))
-
-
-def build_staging_layer(source: TableSource, warehouse: Warehouse) -> DataFrame:
-    """Define the staging views, read each back, and publish how many rows they have."""
-    row_counts = union_all(
-        source.spark.table(name).agg(
-            F.lit(name).alias("view_name"), F.count("*").alias("row_count")
-        )
-        for name in define_staging_views(source, warehouse)
-    )
-    return warehouse.publish("staging_row_counts", row_counts)
 
 
 def build_trusted_layer(
@@ -69,8 +47,9 @@ def build_trusted_layer(
         is_wrong,
         "marts break their grain or miss the expected net revenue",
     )
-    for draft in drafts.values():
-        draft.publish(as_of=as_of, **notes)
+    for mart, draft in drafts.items():
+        draft.publish(description=mart.description, as_of=as_of, **notes)
+        draft.rows.createOrReplaceTempView(mart.name)
     return report.drop("distinct_keys")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, totals
-from tillbook.marts.catalog import CUSTOMER_SUMMARY, DAILY, FACTS, MARTS, MONTHLY, Mart
+from tillbook.marts.definitions import CUSTOMER_SUMMARY, DAILY, FACTS, MARTS, MONTHLY, Mart
 from tillbook.operators.frames import union_all
 from tillbook.quality.checks import enforce
 from tillbook.sources.warehouse import Warehouse

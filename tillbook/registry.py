@@ -41,7 +41,7 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql(query: Query) -> str | None:
+def plain_sql(query: Query) -> str | None:
     """One statement over the input tables that gives the query's rows; ``None`` without one."""
     folder = Path(inspect.getfile(query)).resolve().parent / "sql"
     path = folder / f"{query.__name__}.sql"

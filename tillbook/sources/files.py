@@ -16,13 +16,14 @@ class FileInfo(NamedTuple):
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk."""
+    """A folder on HDFS, an object store or a local disk. ``path`` is always fully qualified."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._hadoop_path(self.path).getFileSystem(configuration)
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(configuration)
+        self.path = self._fs.makeQualified(given).toString()
 
     def _at(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")

@@ -13,6 +13,7 @@ class TableSource(Protocol):
     """Anything that jobs can take their input tables from."""
 
     spark: SparkSession
+    path: str
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's present rows, with exactly its declared columns."""

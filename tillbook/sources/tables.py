@@ -32,6 +32,7 @@ class Version:
     number: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     upsert_key: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -106,7 +107,7 @@ class Table:
         number = self.current().number + 1
         folder = f"write_id=v{number}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder.path}/data/{folder}", partitionBy=partition_by)
-        return Draft(self, Version(number, rows.schema.jsonValue(), [folder]))
+        return Draft(self, Version(number, rows.schema.jsonValue(), [folder], partition_by))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table."""

@@ -1,6 +1,6 @@
-"""The target of every job: a folder of stored tables, run logs, and the views over them."""
+"""The target of every job: a folder of stored tables and run logs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/") if path else scratch_folder(spark)
-        self._layers: dict[str, Callable[[], Mapping[str, DataFrame]]] = {}
+        self.path = Folder(spark, path or scratch_folder(spark)).path
 
     def table(self, name: str) -> Table:
         """The named table, whether or not it has been written."""
@@ -60,39 +59,16 @@ class Warehouse:
         """Raise ``SchemaMismatch`` if the stored columns differ from the declared ones."""
         spec.check(self.table(spec.name).read().schema)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the named table with ``rows`` and return it as read back from storage."""
+    def publish(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Replace the named table, and the session's view of it; return it as read back."""
         draft = self.table(name).draft(rows)
-        draft.publish()
+        draft.publish(**notes)
+        draft.rows.createOrReplaceTempView(name)
         return draft.rows
 
-    def define_views(self, layer: str, build: Callable[[], Mapping[str, DataFrame]]) -> list[str]:
-        """Create or replace a layer of session views, and keep them in step with later loads."""
-        self._layers[layer] = build
-        return _register(build())
-
-    def refresh_views(self) -> None:
-        """Point the defined views at the present versions of their tables.
-
-        The loaders do this after each load. Call it after a load by another process.
-        """
-        for build in self._layers.values():
-            _register(build())
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run SQL over the present state of all published tables and defined views."""
-        _register({name: self.table(name).read() for name in self.table_names()})
-        self.refresh_views()
-        return self.spark.sql(statement)
-
 
 def open_tables(spark: SparkSession, path: str) -> TableSource:
     """The input tables at ``path``: a warehouse they were loaded into, or a Parquet folder."""
-    is_warehouse = Folder(spark, path).exists(f"tables/{ORDERS.name}/versions")
-    return Warehouse(spark, path) if is_warehouse else ParquetFolder(spark, path)
-
-
-def _register(views: Mapping[str, DataFrame]) -> list[str]:
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    folder = Folder(spark, path)
+    kind = Warehouse if folder.exists(f"tables/{ORDERS.name}/versions") else ParquetFolder
+    return kind(spark, folder.path)

@@ -1,4 +1,4 @@
--- The terms that all reference statements share. The list is put in front of each of them.
+-- The terms that all plain SQL statements share. The list is put in front of each of them.
 WITH order_header AS (
     SELECT DISTINCT ON (order_id) * FROM raw_orders ORDER BY ALL NULLS LAST
 ),
