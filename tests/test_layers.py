@@ -1,5 +1,6 @@
 """What the layer, report and correction jobs store, and what they refuse."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -19,6 +20,7 @@ from tillbook.quality import payments
 from tillbook.quality import queries as quality
 from tillbook.quality.checks import CheckFailed
 from tillbook.rules import REPORTING_DATE
+from tillbook.session import shuffle_partitions
 from tillbook.sources.inputs import ParquetFolder
 from tillbook.sources.metastore import register_tables
 from tillbook.sources.schemas import SchemaMismatch
@@ -49,6 +51,15 @@ def test_trusted_layer_is_stored_whole_partitioned_and_clustered(spark, dirty_sh
         assert countries == sorted(countries, key=lambda code: (code is not None, code))
 
 
+def test_only_a_busy_day_is_written_by_several_tasks(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(trusted_layer, "ROWS_PER_FILE", 10)
+    orders = [(f"o{n}", "c", "2026-01-01" if n < 10 else "2026-01-02", "1") for n in range(300)]
+    shop = write_tables(tmp_path / "shop", **paid_orders(*orders))
+    plans.build_trusted_layer(spark, shop, warehouse.path)
+    files = Counter(path.split("/")[-2] for path in warehouse.table(FACTS.name).read().inputFiles())
+    assert files == {"order_date=2026-01-01": 1, "order_date=2026-01-02": shuffle_partitions(spark)}
+
+
 def test_a_mart_that_breaks_its_grain_blocks_the_whole_layer(one_sale, warehouse, monkeypatch):
     def twice(shop, as_of):
         return MONTHLY.build(shop, as_of).union(MONTHLY.build(shop, as_of))

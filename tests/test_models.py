@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, query_frame, rows_of
 from tests.shops import paid_orders, write_tables
 from tillbook.models import categorizer, queries
+from tillbook.models.recommender import PRIOR_PRODUCTS
 from tillbook.registry import with_shared_definitions
 from tillbook.staging.shop import Shop
 
@@ -211,6 +212,35 @@ def test_recommendations_fill_their_slots_with_new_products(spark, request, shop
         assert rows == sorted(rows, key=lambda row: -row.score)
 
 
+def test_recommendations_equal_scoring_the_whole_catalog(spark, sample_shops):
+    data_dir = str(sample_shops / "sf0.001")
+    everything_scored = f"""
+        WITH owned AS (
+            SELECT DISTINCT customer_id, product_id, category
+            FROM categorized_item WHERE order_date <= '2026-01-30'
+        ),
+        product AS (
+            SELECT product_id, category, count(*) / sum(count(*)) OVER () AS of_shop,
+                count(*) / sum(count(*)) OVER (PARTITION BY category) AS of_category
+            FROM owned GROUP BY product_id, category
+        ),
+        scored AS (
+            SELECT *, (coalesce(n, 0) * of_category + {PRIOR_PRODUCTS} * of_shop)
+                / (total + {PRIOR_PRODUCTS}) AS score
+            FROM (SELECT customer_id, count(*) AS total FROM owned GROUP BY ALL)
+            JOIN product ON true
+            NATURAL LEFT JOIN (SELECT customer_id, category, count(*) AS n FROM owned GROUP BY ALL)
+            ANTI JOIN owned USING (customer_id, product_id)
+        )
+        SELECT customer_id,
+            row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS slot,
+            product_id, score
+        FROM scored QUALIFY slot <= 10
+    """
+    recommended = queries.recommend_products(spark, data_dir)
+    assert_matches_sql(recommended, data_dir, with_shared_definitions(everything_scored))
+
+
 def test_recommendations_beat_the_best_sellers(spark, sample_shop):
     owned, later = purchases(sample_shop, "<="), purchases(sample_shop, ">")
     buyers = Counter(product for products in owned.values() for product in products)

@@ -7,13 +7,13 @@ from tillbook.functions.dates import month_start, months_apart
 from tillbook.functions.money import fraction, percentage, total
 from tillbook.operators.frames import with_total_row
 from tillbook.operators.ranks import with_running_totals
-from tillbook.session import materialize
+from tillbook.session import checkpoint
 from tillbook.staging.questions import category_revenue
 
 
 def revenue_share(categorized_items: DataFrame) -> DataFrame:
     """Each category's gross revenue in percent of the total, which has a row of its own."""
-    mix = materialize(
+    mix = checkpoint(
         with_total_row(category_revenue(categorized_items), "category", "gross_revenue")
     )
     overall = mix.where("is_total").select("gross_revenue").scalar()

@@ -18,7 +18,7 @@ from tillbook.analytics import (
     rfm,
     sketches,
 )
-from tillbook.marts.facts import product_mix_per_order
+from tillbook.marts.facts import sales_with_product_mix
 from tillbook.rules import REPORTING_DATE
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.shop import Shop
@@ -58,8 +58,8 @@ def refund_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish BI slices over month, country and category, with exact distinct customers."""
     shop = Shop.in_folder(spark, data_dir)
-    mix = product_mix_per_order(shop.items, shop.products)
-    cube = revenue.revenue_cube(shop.sales, mix, shop.customers)
+    sales = sales_with_product_mix(shop.valid_orders, shop.items, shop.products)
+    cube = revenue.revenue_cube(sales, shop.customers)
     return Warehouse(spark, target).publish("fact_orders_cube", cube)
 
 

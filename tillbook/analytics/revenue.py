@@ -115,25 +115,36 @@ def refund_lag(sales: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
-def revenue_cube(sales: DataFrame, product_mix: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales by every subset of month, country and primary category.
+def revenue_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales that have a ``primary_category``, by every subset of month, country and category.
 
-    ``grouping_code`` adds 4, 2 and 1 for each of them that a row leaves out. Sales are summed per
-    customer first, so a very active account is a few rows in the join and in the eightfold cube.
+    ``grouping_code`` adds 4, 2 and 1 for each of these that a row leaves out. Sales are summed per
+    customer first, so a very active account is only a few rows. A customer has one country, so
+    distinct counts add up over countries, and only the other two dimensions multiply rows.
     """
-    per_customer = (
-        sales.join(product_mix.select("order_id", "primary_category"), "order_id", "left")
-        .groupBy("customer_id", "order_month", "primary_category")
-        .agg(F.count("*").alias("total_orders"), *totals("gross_revenue", "net_revenue"))
-    )
-    cube = (
-        per_customer.join(customers, "customer_id", "left")
-        .cube("order_month", "country", "primary_category")
+    money = totals("gross_revenue", "net_revenue")
+    code = 4 * F.grouping("order_month") + F.grouping("primary_category")
+    subsets = [["order_month", "primary_category"], ["order_month"], ["primary_category"], []]
+    by_country = (
+        sales.groupBy("customer_id", "order_month", "primary_category")
+        .agg(F.count("*").alias("total_orders"), *money)
+        .join(customers, "customer_id", "left")
+        .groupingSets([["country", *subset] for subset in subsets], "country", *subsets[0])
         .agg(
+            code.alias("code"),
             *counts("total_orders"),
             F.count_distinct("customer_id").alias("total_customers"),
-            *totals("gross_revenue", "net_revenue"),
-            F.grouping_id().cast("int").alias("grouping_code"),
+            *money,
+        )
+    )
+    country_code = F.col("country_code")
+    return (
+        by_country.withColumn("country_code", F.explode(F.lit([0, 2])))
+        .groupBy(
+            (F.col("code") + country_code).alias("grouping_code"),
+            "order_month",
+            F.when(country_code == 0, F.col("country")).alias("country"),
+            "primary_category",
         )
+        .agg(*counts("total_orders", "total_customers"), *money)
     )
-    return cube.select("grouping_code", *cube.columns[:-1])

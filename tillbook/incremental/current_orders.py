@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.incremental.loads import applied_loads, dates_in, loads_after
 from tillbook.operators.dedup import smallest_per_key
+from tillbook.operators.joins import restrict_to
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import LOADS, ORDERS
 from tillbook.sources.tables import Table
@@ -45,7 +46,7 @@ def merge_order_updates(source: TableSource, warehouse: Warehouse) -> DataFrame:
 def merge_load(table: Table, rows: DataFrame, load: date) -> None:
     """Merge one load. Loads may come in any order: an older one never replaces a newer version."""
     incoming = smallest_per_key(rows.select(*ORDERS.columns), "order_id")
-    stored = table.read().join(incoming, "order_id", "left_semi")
+    stored = restrict_to(table.read(), rows, "order_id")
     newer = (
         incoming.join(stored.select("order_id", "last_load_date", "original"), "order_id", "left")
         .where(F.col("last_load_date").isNull() | (F.col("last_load_date") < load))

@@ -152,10 +152,10 @@ class OrderFacts:
         )
         months = dates_in([changes.where(rules.is_sale()), misflagged], "order_month")
 
-        changed_ids = changes.select("order_id")
-        kept = stored.where(F.col("order_month").isin(months)).join(changed_ids, "order_id", "anti")
-        new_facts = self._facts(changes.where(F.col("sign") == AFTER))
-        rows = self._flagged(union_all([kept, new_facts]), firsts).hint("rebalance", "order_month")
+        # Kept rows are already laid out by month, so only the new ones are shuffled into place.
+        kept = stored.where(F.col("order_month").isin(months)).join(changes, "order_id", "anti")
+        added = self._facts(changes.where(F.col("sign") == AFTER)).hint("rebalance", "order_month")
+        rows = self._flagged(union_all([kept, added]), firsts)
         table.replace_partitions(rows, "order_month", months, loads=loads)
 
     @staticmethod

@@ -14,13 +14,16 @@ from tillbook.staging.shop import Shop
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart has one row per value of ``grain``. ``build`` takes the shop and the as-of date."""
+    """A mart has one row per value of ``grain``. ``build`` takes the shop and the as-of date.
+
+    One that is stored ``by_day`` has a partition per order date, sorted by ``cluster_by``.
+    """
 
     name: str
     description: str
     grain: str
     build: Callable[[Shop, date], DataFrame]
-    partition_by: str | None = None
+    by_day: bool = False
     cluster_by: tuple[str, ...] = ()
 
 
@@ -29,7 +32,7 @@ DAILY = Mart(
     "One row per day with a sale.",
     "order_date",
     lambda shop, _: daily_revenue(shop.valid_orders),
-    partition_by="order_date",
+    by_day=True,
 )
 MONTHLY = Mart(
     "trusted_monthly_revenue",
@@ -52,7 +55,7 @@ FACTS = Mart(
     lambda shop, _: fact_orders(
         shop.valid_orders, shop.customers, shop.items, shop.products, shop.payments
     ),
-    partition_by="order_date",
+    by_day=True,
     cluster_by=("order_month", "country"),
 )
 

@@ -34,6 +34,17 @@ def product_mix_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_product_mix(
+    valid_orders: DataFrame, items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Each sale with its product mix. Item totals come from the mix, so items are read once."""
+    return (
+        valid_orders.drop("has_items", "total_items", "gross_revenue")
+        .join(product_mix_per_order(items, products).hint("merge"), "order_id")
+        .withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
+    )
+
+
 def payment_methods_per_order(payments: DataFrame) -> DataFrame:
     """The methods by which each order was captured, sorted and comma-joined, and their total."""
     captures = payments.where(rules.is_capture())
@@ -50,16 +61,12 @@ def fact_orders(
     products: DataFrame,
     payments: DataFrame,
 ) -> DataFrame:
-    """One row per sale with all its dimensions. Sales of unregistered customers are kept.
-
-    Item totals come with the product mix, not from the ledger, so the items are read only once.
-    """
+    """One row per sale with all its dimensions. Sales of unregistered customers are kept."""
     buyers = first_purchases(valid_orders).join(customers, "customer_id", "left")
     sales = (
-        valid_orders.drop("total_items", "gross_revenue", "total_captured")
-        .join(product_mix_per_order(items, products).hint("merge"), "order_id")
+        sales_with_product_mix(valid_orders, items, products)
+        .drop("total_captured")
         .join(payment_methods_per_order(payments).hint("merge"), "order_id", "left")
-        .withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
     )
     return lookup(sales, buyers, "customer_id", how="left").select(
         "order_id",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import days_until
 from tillbook.functions.money import fraction, or_zero
 from tillbook.operators.ranks import with_running_totals
-from tillbook.session import materialize
+from tillbook.session import checkpoint, materialize
 
 HORIZON_DAYS = 90
 
@@ -95,7 +95,7 @@ def churn_metrics(scores: DataFrame) -> DataFrame:
     )
     outranked = F.col("stayed_below") + F.col("stayed") / 2
     area = fraction(F.sum(F.col("gone") * outranked), F.sum("gone") * F.sum("stayed"))
-    areas = materialize(
+    areas = checkpoint(
         with_running_totals(histogram, "scorer", "score", "stayed")
         .groupBy("scorer")
         .agg(area.alias("auc"))

@@ -1,14 +1,13 @@
 """Next products for each customer, from their taste in categories and what sells in those."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 
 # The whole shop's taste weighs as much as this many of a customer's own products.
-_PRIOR_PRODUCTS = 5
+PRIOR_PRODUCTS = 5
 # The shelf that holds every product. No category is called this, since blank ones get a label.
 _WHOLE_SHOP = ""
 
@@ -18,52 +17,32 @@ def recommend(purchases: DataFrame, slots: int = 10) -> DataFrame:
 
     ``purchases`` has ``customer_id``, ``product_id`` and ``category``. A customer is modeled as
     picking a shelf, either a category by their own history or the whole shop, and then a product
-    by its buyers on that shelf; ``score`` is the resulting probability. The best unowned products
-    of a shelf lie within its first ``slots`` places plus as many as the customer owns there, so
-    only those are scored and the result is exact without pairing customers with the catalog.
+    by its buyers on that shelf; ``score`` is the resulting probability. Only the first ``slots``
+    unowned products of each of the customer's shelves can win, so the result is exact without
+    pairing customers with the catalog.
     """
     owned = materialize(purchases.select("customer_id", "product_id", "category").distinct())
-    wanted = _tastes(owned).withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + slots))
-    )
+    shelves = materialize(_shelves(owned))
+
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") * F.col("shelf_share"))
-    weight = own_taste.otherwise(0) + _PRIOR_PRODUCTS * F.col("shop_share")
-    score = weight / (F.col("all_owned") + _PRIOR_PRODUCTS)
-    candidates = lookup(wanted, _shelves(owned), "shelf", "place").select(
-        "customer_id", "product_id", score.alias("score")
-    )
+    weight = own_taste.otherwise(0) + PRIOR_PRODUCTS * F.col("shop_share")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        union_all([candidates, owned.select("customer_id", "product_id")])
+        lookup(_first_free_places(owned, shelves, slots), shelves, "shelf", "place")
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg(F.max(weight / (F.col("all_owned") + PRIOR_PRODUCTS)).alias("score"))
         .select("customer_id", F.row_number().over(best_first).alias("slot"), "product_id", "score")
         .where(F.col("slot") <= slots)
     )
 
 
-def _both_shelves() -> Column:
-    return F.explode(F.array("category", F.lit(_WHOLE_SHOP))).alias("shelf")
-
-
-def _tastes(owned: DataFrame) -> DataFrame:
-    """How many products each customer owns on each shelf, and in all."""
-    return (
-        owned.select("customer_id", _both_shelves())
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id")))
-    )
-
-
 def _shelves(owned: DataFrame) -> DataFrame:
-    """Each product's place and share of buyers on its shelves. The catalog bounds a shelf."""
+    """Each product's place and share of buyers on its two shelves. The catalog bounds a shelf."""
     shelf = Window.partitionBy("shelf")
     return (
         owned.groupBy("product_id", "category")
         .agg(F.count("*").alias("buyers"))
-        .select("product_id", "buyers", _both_shelves())
+        .withColumn("shelf", F.explode(F.array("category", F.lit(_WHOLE_SHOP))))
         .select(
             "shelf",
             "product_id",
@@ -72,3 +51,20 @@ def _shelves(owned: DataFrame) -> DataFrame:
             (F.col("buyers") / owned.agg(F.count("*")).scalar()).alias("shop_share"),
         )
     )
+
+
+def _first_free_places(owned: DataFrame, shelves: DataFrame, slots: int) -> DataFrame:
+    """For each shelf a customer has bought from, the best places whose product they do not own.
+
+    ``taken`` holds at most one integer per product in the catalog, however much was bought.
+    """
+    leading = F.sequence(F.lit(1), F.col("owned") + slots)
+    places = F.slice(F.array_except(leading, "taken"), 1, slots)
+    return (
+        lookup(owned, shelves, "product_id")
+        .groupBy("customer_id", "shelf")
+        .agg(F.collect_list("place").alias("taken"))
+        .withColumn("owned", F.size("taken"))
+        .withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id")))
+        .select("customer_id", "shelf", "owned", "all_owned", F.explode(places).alias("place"))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.session import materialize
+from tillbook.session import checkpoint
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -14,9 +14,9 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     chains take few passes, and no node's neighbours are ever gathered in one place.
     """
     links = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = materialize(links.where("high != low").distinct())
+    links = checkpoint(links.where("high != low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(_large_star(links)))
     members = links.select(
         F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")
     )

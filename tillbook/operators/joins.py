@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillbook.session import checkpoint
+
+# For rows of an id or a file path, this is one or two hundred megabytes on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one id may be very frequent, to a table keyed by that id.
@@ -24,12 +29,16 @@ def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if they prove to be few; otherwise they are shuffled as usual.
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute narrow ``rows`` and count them: a few are broadcast, more are shuffled as usual.
 
-    This is for a side that is computed from a large input, which the planner takes to be large.
+    The planner takes whatever stems from a large input to be large, and by the time adaptive
+    execution knows better, the other side has been shuffled.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def restrict_to(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose id occurs in ``changes``. Few changes cost a scan, but no shuffle."""
+    return lookup(rows, broadcast_if_small(changes.select(key).distinct()), key, how="left_semi")

@@ -18,6 +18,9 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.orders import REVENUE_COLUMNS
 from tillbook.staging.shop import Shop
 
+DAY = "order_date"
+ROWS_PER_FILE = 5_000_000
+
 
 def build_trusted_layer(
     source: TableSource,
@@ -34,8 +37,8 @@ def build_trusted_layer(
     shop = Shop(source).with_stored_ledger()
 
     def write(mart: Mart) -> Draft:
-        rows = _clustered(mart, mart.build(shop, as_of))
-        return warehouse.table(mart.name).draft(rows, mart.partition_by)
+        rows = _laid_out(mart, mart.build(shop, as_of), shop.sales)
+        return warehouse.table(mart.name).draft(rows, partition_by=DAY if mart.by_day else None)
 
     drafts = dict(zip(MARTS, in_parallel(shop.spark, write, MARTS), strict=True))
     is_wrong = F.col("row_count") != F.col("distinct_keys")
@@ -66,10 +69,18 @@ def control_totals(marts: Mapping[Mart, DataFrame]) -> DataFrame:
     )
 
 
-def _clustered(mart: Mart, rows: DataFrame) -> DataFrame:
-    """Order rows for storage. Ranges give a quiet day one file and split a very busy one."""
-    if not mart.partition_by:
+def _laid_out(mart: Mart, rows: DataFrame, sales: DataFrame) -> DataFrame:
+    """Arrange rows for storage: one sorted file per day, and several for a very busy day."""
+    if not mart.by_day:
         return rows
-    order = list(dict.fromkeys([mart.partition_by, *mart.cluster_by, mart.grain]))
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return ranges.sortWithinPartitions(*order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    if mart.grain == DAY:
+        return rows.repartition(tasks, DAY)
+    # One row per calendar day, whatever the data volume.
+    files_per_day = sales.groupBy(DAY).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files"))
+    return (
+        rows.join(F.broadcast(files_per_day), DAY, "left")
+        .repartition(tasks, DAY, F.pmod(F.xxhash64(mart.grain), "files"))
+        .sortWithinPartitions(DAY, *mart.cluster_by)
+        .select(rows.columns)
+    )

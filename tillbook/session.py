@@ -77,7 +77,20 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that a lost executor costs no rework."""
+    """Compute ``rows`` once, as a Parquet table in the shared folder.
+
+    Its readers can prune columns, and the planner knows its true size when it chooses a join.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a checkpoint in the shared folder.
+
+    Spark cleans checkpoints up when they fall out of use, which suits loops and streams.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -21,9 +21,6 @@ from tillbook.sources.schemas import RAW_TABLES, TableSpec
 
 _EXPORT_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# At Spark's default split size this many splits are 128 TB, and some 200 MB to broadcast.
-_MAX_BROADCAST_SPLITS = 1_000_000
-
 
 def _data_file_name(spec: TableSpec) -> str:
     return rf"{spec.entity} [0-9]+\.csv"
@@ -110,6 +107,6 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             (lines_so_far - F.col("last_id")).alias("shift"),
         )
     )
-    return lines.join(broadcast_if_small(splits, _MAX_BROADCAST_SPLITS), split).select(
+    return lines.join(broadcast_if_small(splits), split).select(
         "export_date", "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )

@@ -83,7 +83,8 @@ class Table:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
         rows, key = self.scan(version), version.upsert_key
         if key and len(version.folders) > 1:
-            upserts = rows.where("upsert_no > 0")
+            # Scanned apart from the base, the upserts show the planner how small they are.
+            upserts = self.scan(replace(version, folders=version.folders[1:]))
             latest = upserts.groupBy(key).agg(F.max("upsert_no").alias("latest_no"))
             rows = lookup(rows, latest, key, how="left").where("upsert_no = coalesce(latest_no, 0)")
         return rows.drop("upsert_no", "latest_no")

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from tillbook import rules
 from tillbook.functions.money import MONEY_TOTAL
-from tillbook.session import materialize, shuffle_partitions
+from tillbook.operators.joins import restrict_to
+from tillbook.session import checkpoint, shuffle_partitions
 from tillbook.sources.inputs import ParquetFolder
 from tillbook.sources.schemas import LOADS, ORDERS, PAYMENTS
 from tillbook.sources.warehouse import Warehouse
@@ -46,9 +47,10 @@ def start_duplicate_capture_alerts(
     charge = F.struct("order_id", "amount").alias("charge")
 
     def store(counted: DataFrame, batch_id: int) -> None:
-        earlier = table.read().where(F.col("batch_id") < batch_id)
+        counted = checkpoint(counted)
+        earlier = restrict_to(table.read().where(f"batch_id < {batch_id}"), counted, "order_id")
         alerted = earlier.groupBy(charge).agg(F.max("occurrence").alias("alerted"))
-        due = materialize(counted).select(charge, "count").join(alerted, "charge", "left")
+        due = counted.select(charge, "count").join(alerted, "charge", "left")
         append_once(table, _one_alert_per_occurrence(due.fillna({"alerted": 1})), batch_id)
 
     return start_stream(repeats, "update", store, warehouse, DUPLICATE_CAPTURES, pace)

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from tillbook import rules
 from tillbook.functions.money import total
-from tillbook.session import materialize
+from tillbook.operators.joins import restrict_to
+from tillbook.session import checkpoint
 from tillbook.sources.csv_format import ORIGIN_COLUMNS, is_bad, parse_lines, quarantine_rows
 from tillbook.sources.exports import number_lines, stream_lines
 from tillbook.sources.inputs import ParquetFolder
@@ -55,10 +56,10 @@ def start_csv_payments(landing: str, warehouse: Warehouse, pace: Pace = CATCH_UP
     columns = [*PAYMENTS.columns, *ORIGIN_COLUMNS]
 
     def store(scanned: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_lines(number_lines(scanned), PAYMENTS))
+        parsed = checkpoint(parse_lines(number_lines(scanned), PAYMENTS))
         append_once(quarantine, quarantine_rows(parsed, PAYMENTS), batch_id)
         good = parsed.where(~is_bad()).select(columns)
-        rivals = latest.read().join(good.select("payment_id").distinct(), "payment_id", "left_semi")
+        rivals = restrict_to(latest.read(), good, "payment_id")
         winners = (
             good.unionByName(rivals)
             .groupBy("payment_id")

@@ -9,7 +9,8 @@ from tillbook.functions.aggregates import counts
 from tillbook.functions.money import line_revenue, totals
 from tillbook.operators.dedup import comparable_row
 from tillbook.operators.frames import union_all
-from tillbook.session import materialize
+from tillbook.operators.joins import restrict_to
+from tillbook.session import checkpoint
 from tillbook.sources.inputs import ParquetFolder
 from tillbook.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, REFUNDS
 from tillbook.sources.warehouse import Warehouse
@@ -35,9 +36,9 @@ def start_daily_revenue(
     days.create(_sum_days(_contributions(counted.read(), 1)).schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
+        changed = checkpoint(changed)
         if days.notes().get("batch_id") != batch_id:
-            before = counted.read().join(changed, "order_id", "left_semi")
+            before = restrict_to(counted.read(), changed, "order_id")
             parts = [days.read(), _contributions(before, -1), _contributions(changed, 1)]
             days.replace(_sum_days(union_all(parts)), batch_id=batch_id)
         counted.upsert(changed, "order_id")
