@@ -30,6 +30,8 @@ def test_failures_set_the_exit_status(spark, tmp_path, capsys):
     assert main(["refresh", str(tmp_path), *target]) == 1
     assert main(["refresh", str(tmp_path / "nowhere"), *target]) == 1
     assert main(["validate", *target]) == 1
+    assert main(["sql", "SELECT * FROM no_such_table", *target]) == 1
+    assert main(["query", "product_history", target[1]]) == 1
     assert main(["quarantine", str(tmp_path), *target]) == 0
 
 

@@ -72,7 +72,7 @@ def test_a_load_rewrites_only_the_months_and_customers_it_affects(spark, tmp_pat
     register = [(name, None, None, None) for name in ("ann", "bob")]
     shop = write_tables(tmp_path / "shop", raw_customers=register, **tables)
     files_before = set(queries.current_fact_orders(spark, shop, warehouse.path).inputFiles())
-    queries.current_customer_summary(spark, shop, warehouse.path)
+    files_before |= set(queries.current_customer_summary(spark, shop, warehouse.path).inputFiles())
 
     late_cancellation = ("jan", "ann", "2026-01-05", "canceled", None, "2026-05-08")
     sent_again = ("feb", "bob", "2026-02-05", "delivered", None, "2026-05-08")
@@ -85,7 +85,7 @@ def test_a_load_rewrites_only_the_months_and_customers_it_affects(spark, tmp_pat
     assert untouched == {"order_month=2026-02", "order_month=2026-04"}
 
     summary = queries.current_customer_summary(spark, shop, warehouse.path)
-    upserted = [path for path in summary.inputFiles() if "upsert_no=0" not in path]
+    upserted = set(summary.inputFiles()) - files_before
     assert rows_of(spark.read.parquet(*map(unquote, upserted)).select("customer_id")) == [("ann",)]
 
 

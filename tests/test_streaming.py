@@ -27,8 +27,9 @@ from tillbook.streaming.runner import Pace
     ],
 )
 def test_a_stream_survives_stops_and_replays(
-    spark, tmp_path, warehouse, stop_at, query, table
+    spark, tmp_path, warehouse, stop_at, monkeypatch, query, table
 ):
+    monkeypatch.setattr("tillbook.sources.tables.MAX_PENDING_WRITES", 1)
     rng = random.Random(6)
     shuffled = {name: rng.sample(rows, len(rows)) for name, rows in dirty_tables(seed=6).items()}
     first, second, third = ({name: rows[n::3] for name, rows in shuffled.items()} for n in range(3))

@@ -64,7 +64,7 @@ def test_only_the_named_partitions_are_replaced(warehouse, frame):
 
 
 def test_upserts_replace_all_rows_of_an_id_before_and_after_folding(warehouse, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 2)
     expected = [("a", 0), ("a", 0), ("b", 0), ("z", 0), ("z", 0)]
     warehouse.table("t").replace(frame(*expected))
     for step, ids in enumerate(["b", "aac", "", "cd", "b", "bb", "e"], start=1):
@@ -78,6 +78,27 @@ def test_upserts_replace_all_rows_of_an_id_before_and_after_folding(warehouse, f
         assert len(table.current().folders) <= 3
 
 
+def test_appends_keep_every_row_in_few_folders(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 2)
+    table = warehouse.table("t")
+    for step in range(1, 6):
+        table.append(frame(("same", 1)))
+        assert rows_of(table.read()) == [("same", 1)] * step
+        assert len(table.current().folders) <= 3
+
+
+def test_small_upserts_never_rewrite_a_large_base(spark, warehouse, frame, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 2)
+    table = warehouse.table("t")
+    table.upsert(spark.range(100_000).selectExpr("string(id) AS id", "0 AS n"), "id")
+    (base,) = table.current().folders
+    for step in range(1, 6):
+        table.upsert(frame(("0", step), (str(step), step)), "id")
+        assert table.current().folders[0] == base and len(table.current().folders) <= 3
+    assert table.read().count() == 100_000
+    assert rows_of(table.read().where("n > 0")) == [("0", 5), *((str(n), n) for n in range(1, 6))]
+
+
 def cluster_session(checkpoint_dir: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_dir

@@ -3,6 +3,6 @@ WITH mix AS (
     UNION ALL SELECT 'Total', true, coalesce(sum(revenue), 0) FROM categorized_item
 )
 SELECT
-    *,
-    round(((gross_revenue * 1000000)::HUGEINT // nullif((SELECT sum(revenue) FROM categorized_item) * 100, 0)::HUGEINT) * 0.01, 1) AS share_pct
-FROM mix
+    * EXCLUDE (overall),
+    round(((gross_revenue * 1000000)::HUGEINT // nullif(overall * 100, 0)::HUGEINT) * 0.01, 1) AS share_pct
+FROM (SELECT *, (SELECT sum(revenue) FROM categorized_item) AS overall FROM mix)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.loads import LateLoad
@@ -203,4 +204,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0 if args.run(spark, args) else 1
     except (CheckFailed, FileNotFoundError, LateLoad, SchemaMismatch) as error:
         logger.error("%s", error)
-        return 1
+    except AnalysisException as error:
+        logger.error("%s", error.getMessage() or error)
+    return 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions.money import total
-from tillbook.incremental.loads import dates_in
+from tillbook.incremental.loads import distinct_periods
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
@@ -24,7 +24,7 @@ _STATE_KEY = ("order_id", "load_date", "sign")
 
 def available_loads(source: TableSource) -> list[date]:
     """The dates on which any of the four tables got a load."""
-    return dates_in(source.read(spec) for spec in LOADS.values())
+    return distinct_periods(source.read(spec) for spec in LOADS.values())
 
 
 def ledger_changes(source: TableSource, loads: Sequence[date]) -> DataFrame:
@@ -34,10 +34,12 @@ def ledger_changes(source: TableSource, loads: Sequence[date]) -> DataFrame:
     an item moves to another order. Only these orders are worked out, as of just before and just
     after the load, and for all loads in one pass. Orders that come out the same are left out.
     """
-    versions = {spec: _row_versions(source, spec) for spec in LOADS}
+    sent = {spec: _rows_ever_sent(source, spec) for spec in LOADS}
     touches = union_all(
-        rows.select("order_id", F.explode(F.array("loaded_on", "replaced_on")).alias("load_date"))
-        for rows in versions.values()
+        _with_replacement_date(rows, source, spec, how="inner").select(
+            "order_id", F.explode(F.array("loaded_on", "replaced_on")).alias("load_date")
+        )
+        for spec, rows in sent.items()
     )
     touched = materialize(
         touches.where(F.col("load_date").isin(list(loads)))
@@ -48,7 +50,7 @@ def ledger_changes(source: TableSource, loads: Sequence[date]) -> DataFrame:
     has_arrived = F.col("loaded_on").isNull() | (F.col("loaded_on") <= as_of)
     still_holds = F.col("replaced_on").isNull() | (F.col("replaced_on") > as_of)
     states = [
-        lookup(versions[spec], touched, "order_id")
+        _with_replacement_date(lookup(sent[spec], touched, "order_id"), source, spec)
         .withColumn("load_date", F.explode("load_dates"))
         .withColumn("sign", F.explode(F.lit([BEFORE, AFTER])))
         .where(has_arrived & still_holds)
@@ -60,14 +62,20 @@ def ledger_changes(source: TableSource, loads: Sequence[date]) -> DataFrame:
     return netted.where(F.col("sign") != 0)
 
 
-def _row_versions(source: TableSource, spec: TableSpec) -> DataFrame:
-    """Every row ever sent, with when it came (null: the export) and was replaced (null: never)."""
+def _rows_ever_sent(source: TableSource, spec: TableSpec) -> DataFrame:
+    """A table's rows from all loads; ``loaded_on`` is null for those of the full export."""
     later = source.read(LOADS[spec]).withColumnRenamed("load_date", "loaded_on")
-    sendings = later.groupBy(spec.id_column).agg(F.collect_set("loaded_on").alias("sent_on"))
-    loaded_on = F.col("loaded_on")
-    sent_again_on = F.filter("sent_on", lambda day: loaded_on.isNull() | (day > loaded_on))
-    rows = lookup(union_all([source.read(spec), later]), sendings, spec.id_column, how="left")
-    return rows.withColumn("replaced_on", F.array_min(sent_again_on))
+    return union_all([source.read(spec), later])
+
+
+def _with_replacement_date(
+    rows: DataFrame, source: TableSource, spec: TableSpec, how: str = "left"
+) -> DataFrame:
+    """Add ``replaced_on``: the next load with the row's id. ``inner`` keeps only ids in a load."""
+    key, loaded_on = spec.id_column, F.col("loaded_on")
+    sendings = source.read(LOADS[spec]).groupBy(key).agg(F.collect_set("load_date").alias("sent"))
+    later = F.filter("sent", lambda day: loaded_on.isNull() | (day > loaded_on))
+    return lookup(rows, sendings, key, how=how).withColumn("replaced_on", F.array_min(later))
 
 
 def monthly_restatement(source: TableSource) -> DataFrame:

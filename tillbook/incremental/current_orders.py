@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.incremental.loads import applied_loads, dates_in, loads_after
+from tillbook.incremental.loads import applied_loads, distinct_periods, loads_after
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.joins import restrict_to
 from tillbook.sources.inputs import TableSource
@@ -27,7 +27,7 @@ def merge_order_updates(source: TableSource, warehouse: Warehouse) -> DataFrame:
         )
         table.upsert(exported, "order_id")
     incoming = source.read(LOADS[ORDERS])
-    for load in sorted(set(dates_in([incoming])).difference(applied_loads(table))):
+    for load in sorted(set(distinct_periods([incoming])).difference(applied_loads(table))):
         merge_load(table, incoming.where(F.col("load_date") == load), load)
 
     change_type = (

@@ -15,9 +15,8 @@ from tillbook import rules
 from tillbook.functions.dates import on_any_of
 from tillbook.functions.money import totals
 from tillbook.incremental.changes import AFTER, available_loads, ledger_changes
-from tillbook.incremental.loads import applied_loads, dates_in, loads_after, pending_loads
+from tillbook.incremental.loads import applied_loads, distinct_periods, loads_after, pending_loads
 from tillbook.marts.customers import customer_totals
-from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
 from tillbook.sources.inputs import TableSource
@@ -70,6 +69,11 @@ def maintain(source: TableSource, warehouse: Warehouse, marts: Sequence[Maintain
                 mart.restate(table, ledger.read(), changes, loads_after(table, load))
 
 
+def _of_owners(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of the customers who own a changed order, or did before the change."""
+    return lookup(rows, changes.select("customer_id").distinct(), "customer_id", how="left_semi")
+
+
 class DailyRevenue:
     """One row per day with a sale."""
 
@@ -83,7 +87,7 @@ class DailyRevenue:
         self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
     ) -> None:
         """Recompute the days that gained or lost a sale. The filter reaches the ledger's files."""
-        days = dates_in([changes.where(rules.is_sale())], "order_date")
+        days = distinct_periods([changes.where(rules.is_sale())], "order_date")
         is_affected = on_any_of("order_date", days)
         restated = self._days(ledger.where(is_affected))
         table.replace(table.read().where(~is_affected).unionByName(restated), loads=loads)
@@ -118,9 +122,7 @@ class CustomerSummary:
         self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
     ) -> None:
         """Recompute the present and the former owners of the changed orders."""
-        owners = changes.select("customer_id").distinct()
-        register = lookup(self._register, owners, "customer_id", how="left_semi")
-        self._upsert(table, register, lookup(ledger, owners, "customer_id", how="left_semi"), loads)
+        self._upsert(table, _of_owners(self._register, changes), _of_owners(ledger, changes), loads)
 
     @staticmethod
     def _upsert(table: Table, register: DataFrame, ledger: DataFrame, loads: list[date]) -> None:
@@ -135,45 +137,44 @@ class OrderFacts:
 
     def build(self, table: Table, ledger: DataFrame, loads: list[date]) -> None:
         """Write all months."""
-        facts = self._flagged(self._facts(ledger), first_purchases(ledger.where(rules.is_valid())))
+        facts = self._facts(ledger, first_purchases(ledger.where(rules.is_valid())))
         table.replace(facts.hint("rebalance", "order_month"), "order_month", loads=loads)
 
     def restate(
         self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
     ) -> None:
         """Rewrite the months of the changed sales, and those where a first purchase moved."""
-        owners = changes.where(rules.is_valid()).select("customer_id").distinct()
-        their_orders = lookup(ledger, owners, "customer_id", how="left_semi")
+        their_orders = _of_owners(ledger, changes.where(rules.is_valid()))
         firsts = materialize(first_purchases(their_orders.where(rules.is_valid())))
 
-        stored = table.read()
-        misflagged = lookup(stored, firsts, "customer_id").where(
-            "is_new_customer != (order_date = first_order_date)"
+        stored, changed_ids = table.read(), changes.select("order_id")
+        reflagged = materialize(
+            lookup(stored, firsts, "customer_id")
+            .where("is_new_customer != (order_date = first_order_date)")
+            .withColumn("is_new_customer", ~F.col("is_new_customer"))
+            .select(stored.columns)
+        )
+        fresh = materialize(
+            self._facts(changes.where(F.col("sign") == AFTER), firsts)
+            .unionByName(reflagged.join(changed_ids, "order_id", "left_anti"))
+            .hint("rebalance", "order_month")
         )
-        months = dates_in([changes.where(rules.is_sale()), misflagged], "order_month")
 
-        # Kept rows are already laid out by month, so only the new ones are shuffled into place.
-        kept = stored.where(F.col("order_month").isin(months)).join(changes, "order_id", "anti")
-        added = self._facts(changes.where(F.col("sign") == AFTER)).hint("rebalance", "order_month")
-        rows = self._flagged(union_all([kept, added]), firsts)
+        months = distinct_periods([changes.where(rules.is_sale()), fresh], "order_month")
+        outdated_ids = changed_ids.union(fresh.select("order_id"))
+        affected = stored.where(F.col("order_month").isin(months))
+        rows = affected.join(outdated_ids, "order_id", "left_anti").unionByName(fresh)
         table.replace_partitions(rows, "order_month", months, loads=loads)
 
     @staticmethod
-    def _facts(ledger: DataFrame) -> DataFrame:
-        return ledger.where(rules.is_sale()).select(
+    def _facts(ledger: DataFrame, firsts: DataFrame) -> DataFrame:
+        return lookup(ledger.where(rules.is_sale()), firsts, "customer_id", how="left").select(
             "order_id",
             "customer_id",
             "order_date",
             "order_month",
             F.col("status").alias("order_status"),
-            F.lit(False).alias("is_new_customer"),
+            F.col("order_date").eqNullSafe(F.col("first_order_date")).alias("is_new_customer"),
             *REVENUE_COLUMNS,
             "total_captured",
         )
-
-    @staticmethod
-    def _flagged(facts: DataFrame, firsts: DataFrame) -> DataFrame:
-        """Set ``is_new_customer`` for the customers in ``firsts``; the others keep theirs."""
-        flag = F.coalesce(F.col("order_date") == F.col("first_order_date"), "is_new_customer")
-        dated = lookup(facts, firsts, "customer_id", how="left")
-        return dated.withColumn("is_new_customer", flag).drop("first_order_date")

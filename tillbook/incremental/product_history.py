@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.incremental.loads import applied_loads, dates_in, pending_loads
+from tillbook.incremental.loads import applied_loads, distinct_periods, pending_loads
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.frames import union_all
 from tillbook.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def merge_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(TABLE)
     table.create(StructType.fromDDL(_COLUMNS))
-    if pending := pending_loads(table, dates_in([snapshots], "snapshot_date")):
+    if pending := pending_loads(table, distinct_periods([snapshots], "snapshot_date")):
         merged = _extend(table.read(), snapshots, pending)
         table.replace(merged, loads=applied_loads(table) + pending)
     return table.read()

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental import changes, current_orders, marts, raw_tables
 from tillbook.incremental.product_history import merge_snapshots
-from tillbook.sources.inputs import ParquetFolder
+from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import PRODUCT_SNAPSHOTS
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, open_tables
 
 
-def _maintained(mart: marts.MaintainedMart, source: ParquetFolder, target: str | None) -> DataFrame:
+def _maintained(mart: marts.MaintainedMart, source: TableSource, target: str | None) -> DataFrame:
     warehouse = Warehouse(source.spark, target)
     marts.maintain(source, warehouse, [mart])
     return warehouse.table(mart.name).read()
@@ -21,41 +21,41 @@ def _maintained(mart: marts.MaintainedMart, source: ParquetFolder, target: str |
 
 def upsert_raw_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the loads into the transactional raw tables; return what each load did."""
-    return raw_tables.upsert_raw_tables(ParquetFolder(spark, data_dir), Warehouse(spark, target))
+    return raw_tables.upsert_raw_tables(open_tables(spark, data_dir), Warehouse(spark, target))
 
 
 def merge_order_updates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The current version of each order, and whether it changed since the full export."""
-    source = ParquetFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return current_orders.merge_order_updates(source, Warehouse(spark, target))
 
 
 def current_fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The order facts, kept current as loads add, change, move or invalidate orders."""
-    return _maintained(marts.OrderFacts(), ParquetFolder(spark, data_dir), target)
+    return _maintained(marts.OrderFacts(), open_tables(spark, data_dir), target)
 
 
 def current_daily_revenue(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Daily revenue, kept current by restating the days that late or changed rows touch."""
-    return _maintained(marts.DailyRevenue(), ParquetFolder(spark, data_dir), target)
+    return _maintained(marts.DailyRevenue(), open_tables(spark, data_dir), target)
 
 
 def current_customer_summary(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each registered customer's totals, kept current by upserting those that a load touches."""
-    source = ParquetFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return _maintained(marts.CustomerSummary(source), source, target)
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each load changed the revenue already reported for each month."""
-    return changes.monthly_restatement(ParquetFolder(spark, data_dir))
+    return changes.monthly_restatement(open_tables(spark, data_dir))
 
 
 def product_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The name, category and price history of each product, as dated versions."""
-    snapshots = ParquetFolder(spark, data_dir).read(PRODUCT_SNAPSHOTS)
+    snapshots = open_tables(spark, data_dir).read(PRODUCT_SNAPSHOTS)
     return merge_snapshots(snapshots, Warehouse(spark, target))

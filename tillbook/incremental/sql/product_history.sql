@@ -6,7 +6,9 @@ WITH taken AS (
 sighting AS (
     SELECT
         *,
-        position - row_number() OVER (PARTITION BY product_id, product_name, category, list_price ORDER BY position) AS run
+        position - row_number() OVER (
+            PARTITION BY product_id, product_name, category, list_price ORDER BY position
+        ) AS run
     FROM (SELECT DISTINCT ON (product_id, snapshot_date) * FROM product_snapshots ORDER BY ALL NULLS LAST)
     JOIN taken USING (snapshot_date)
 )

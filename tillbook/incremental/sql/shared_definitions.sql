@@ -5,19 +5,23 @@ WITH moment AS (
     UNION SELECT load_date FROM incr_payments UNION SELECT load_date FROM incr_refunds
 ),
 orders_then AS (
-    FROM moment JOIN (FROM raw_orders UNION ALL BY NAME FROM incr_orders) ON coalesce(load_date <= as_of, true)
+    FROM moment JOIN (FROM raw_orders UNION ALL BY NAME FROM incr_orders)
+        ON coalesce(load_date <= as_of, true)
     QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, order_id)
 ),
 order_items_then AS (
-    FROM moment JOIN (FROM raw_order_items UNION ALL BY NAME FROM incr_order_items) ON coalesce(load_date <= as_of, true)
+    FROM moment JOIN (FROM raw_order_items UNION ALL BY NAME FROM incr_order_items)
+        ON coalesce(load_date <= as_of, true)
     QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, order_item_id)
 ),
 payments_then AS (
-    FROM moment JOIN (FROM raw_payments UNION ALL BY NAME FROM incr_payments) ON coalesce(load_date <= as_of, true)
+    FROM moment JOIN (FROM raw_payments UNION ALL BY NAME FROM incr_payments)
+        ON coalesce(load_date <= as_of, true)
     QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, payment_id)
 ),
 refunds_then AS (
-    FROM moment JOIN (FROM raw_refunds UNION ALL BY NAME FROM incr_refunds) ON coalesce(load_date <= as_of, true)
+    FROM moment JOIN (FROM raw_refunds UNION ALL BY NAME FROM incr_refunds)
+        ON coalesce(load_date <= as_of, true)
     QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, refund_id)
 ),
 ledger_then AS (

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillbook.operators.frames import union_all
 from tillbook.session import in_parallel
@@ -30,9 +31,12 @@ def load_with_quarantine(exports: Sequence[Export], warehouse: Warehouse) -> Dat
     def accept_good_lines(spec: TableSpec) -> DataFrame:
         paths = [path for export in exports for path in export.paths(spec)]
         parsed = parse_lines(read_lines(warehouse.spark, paths), spec)
-        good = parsed.where(~is_bad()).select(*spec.columns, "export_date")
+        seen = Observation()
+        counted = parsed.observe(seen, F.count_if(is_bad()).alias("bad_lines"))
+        good = counted.where(~is_bad()).select(*spec.columns, "export_date")
         warehouse.table(accepted_table(spec)).replace_partitions(good, "export_date", dates)
-        return quarantine_rows(parsed, spec)
+        # The files of a clean table are not read a second time.
+        return quarantine_rows(parsed if seen.get["bad_lines"] else parsed.limit(0), spec)
 
     bad_lines = union_all(in_parallel(warehouse.spark, accept_good_lines, RAW_TABLES))
     quarantine = warehouse.table(QUARANTINE_TABLE)

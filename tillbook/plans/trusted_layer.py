@@ -1,6 +1,5 @@
 """Write, verify and publish the four trusted marts."""
 
-from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -36,36 +35,30 @@ def build_trusted_layer(
     """
     shop = Shop(source).with_stored_ledger()
 
-    def write(mart: Mart) -> Draft:
+    def write(mart: Mart) -> tuple[Draft, DataFrame]:
         rows = _laid_out(mart, mart.build(shop, as_of), shop.sales)
-        return warehouse.table(mart.name).draft(rows, partition_by=DAY if mart.by_day else None)
+        draft = warehouse.table(mart.name).draft(rows, partition_by=DAY if mart.by_day else None)
+        return draft, _control_totals(mart, draft.rows)
 
-    drafts = dict(zip(MARTS, in_parallel(shop.spark, write, MARTS), strict=True))
+    drafts, controls = zip(*in_parallel(shop.spark, write, MARTS), strict=True)
     is_wrong = F.col("row_count") != F.col("distinct_keys")
     if expected_net is not None:
         covers_all_sales = F.col("mart_name") != CUSTOMER_SUMMARY.name
         is_wrong |= covers_all_sales & (F.col("net_revenue") != expected_net)
-    report = enforce(
-        control_totals({mart: draft.rows for mart, draft in drafts.items()}),
-        is_wrong,
-        "marts break their grain or miss the expected net revenue",
-    )
-    for mart, draft in drafts.items():
+    report = enforce(union_all(controls), is_wrong, "marts have the wrong grain or net revenue")
+
+    for mart, draft in zip(MARTS, drafts, strict=True):
         draft.publish(description=mart.description, as_of=as_of, **notes)
         draft.rows.createOrReplaceTempView(mart.name)
     return report.drop("distinct_keys")
 
 
-def control_totals(marts: Mapping[Mart, DataFrame]) -> DataFrame:
-    """For each mart: its rows, its distinct non-null keys, and its summed revenue."""
-    return union_all(
-        rows.agg(
-            F.lit(mart.name).alias("mart_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(mart.grain).alias("distinct_keys"),
-            *totals(*REVENUE_COLUMNS),
-        )
-        for mart, rows in marts.items()
+def _control_totals(mart: Mart, written: DataFrame) -> DataFrame:
+    return written.agg(
+        F.lit(mart.name).alias("mart_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(mart.grain).alias("distinct_keys"),
+        *totals(*REVENUE_COLUMNS),
     )
 
 

@@ -15,7 +15,8 @@ WITH cell AS (
 tally AS (
     SELECT
         table_name, column_name, value, count(*) AS uses,
-        if(column_name IN ('quantity', 'unit_price', 'list_price', 'amount'), try_cast(value AS DECIMAL(38, 2)), 0) AS number
+        column_name IN ('quantity', 'unit_price', 'list_price', 'amount') AS is_number,
+        if(is_number, try_cast(value AS DECIMAL(38, 2)), 0) AS number
     FROM cell WHERE value IS NOT NULL GROUP BY ALL
 ),
 declared AS (

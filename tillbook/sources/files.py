@@ -32,6 +32,10 @@ class Folder:
         """Whether there is a file or folder at this place."""
         return self._fs.exists(self._at(relative))
 
+    def size(self, relative: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         statuses = self._fs.listStatus(self._at(relative)) if self.exists(relative) else []

@@ -19,10 +19,12 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.frames import constant_rows
 from tillbook.operators.joins import lookup
+from tillbook.session import checkpoint
 from tillbook.sources.files import Folder
 
-# Upserts that may pile up beside a table's base before the next one folds them in.
-MAX_PENDING_UPSERTS = 24
+# How many appends or upserts may pile up beside a table's base, and to what share of its size.
+MAX_PENDING_WRITES = 24
+MAX_PENDING_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -81,13 +83,7 @@ class Table:
         version = self.current()
         if not version.number:
             raise FileNotFoundError(f"nothing has been published in {self.folder.path}")
-        rows, key = self.scan(version), version.upsert_key
-        if key and len(version.folders) > 1:
-            # Scanned apart from the base, the upserts show the planner how small they are.
-            upserts = self.scan(replace(version, folders=version.folders[1:]))
-            latest = upserts.groupBy(key).agg(F.max("upsert_no").alias("latest_no"))
-            rows = lookup(rows, latest, key, how="left").where("upsert_no = coalesce(latest_no, 0)")
-        return rows.drop("upsert_no", "latest_no")
+        return self._latest_rows(version)
 
     def scan(self, version: Version) -> DataFrame:
         """All rows in the files of a version."""
@@ -130,6 +126,15 @@ class Table:
         kept = [folder for name, folder in stored.items() if name not in replaced]
         Draft(self, replace(draft, folders=[*kept, *written.values()])).publish(**notes)
 
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows, in one step, to a table that only ever grows."""
+        stored = self.current()
+        kept = self._folders_to_keep(stored)
+        if folded := stored.folders[len(kept) :]:
+            rows = self.scan(replace(stored, folders=folded)).unionByName(rows)
+        draft = self.draft(rows).version
+        Draft(self, replace(draft, folders=kept + draft.folders)).publish(**notes)
+
     def upsert(self, rows: DataFrame, key: str, **notes: Any) -> None:
         """Replace all stored rows of the incoming ids and add the new ids, in one step.
 
@@ -137,14 +142,12 @@ class Table:
         every load. An upsert writes only its own rows, and reads keep each id's latest ones.
         """
         stored = self.current()
-        if stored.upsert_key == key and len(stored.folders) <= MAX_PENDING_UPSERTS:
-            kept, upsert_no = stored.folders, stored.number
-        else:
-            kept, upsert_no = [], 0
-            if stored.folders:
-                ids = rows.select(key).distinct()
-                rows = lookup(self.read(), ids, key, how="left_anti").unionByName(rows)
-        draft = self.draft(rows.withColumn("upsert_no", F.lit(upsert_no)), "upsert_no").version
+        kept = self._folders_to_keep(stored) if stored.upsert_key == key else []
+        if folded := stored.folders[len(kept) :]:
+            earlier, rows = self._latest_rows(replace(stored, folders=folded)), checkpoint(rows)
+            ids = rows.select(key).distinct()
+            rows = lookup(earlier, ids, key, how="left_anti").unionByName(rows)
+        draft = self.draft(rows.withColumn("upsert_no", F.lit(stored.number))).version
         Draft(self, replace(draft, folders=kept + draft.folders, upsert_key=key)).publish(**notes)
 
     def unused_folders(self) -> list[str]:
@@ -152,6 +155,23 @@ class Table:
         used = {name.split("/")[0] for name in self.current().folders}
         return [f"{self.folder.path}/data/{n}" for n in self.folder.names("data") if n not in used]
 
+    def _latest_rows(self, version: Version) -> DataFrame:
+        rows, key = self.scan(version), version.upsert_key
+        if key and len(version.folders) > 1:
+            # Scanned apart from the base, the upserts show the planner how small they are.
+            upserts = self.scan(replace(version, folders=version.folders[1:]))
+            latest = upserts.groupBy(key).agg(F.max("upsert_no").alias("latest_no"))
+            rows = lookup(rows, latest, key, how="left")
+            rows = rows.where("latest_no IS NULL OR latest_no = upsert_no")
+        return rows.drop("upsert_no", "latest_no")
+
+    def _folders_to_keep(self, stored: Version) -> list[str]:
+        """Piled-up writes are folded into one, and into the base only once they are sizable."""
+        if len(stored.folders) <= MAX_PENDING_WRITES:
+            return stored.folders
+        base_bytes, *pending_bytes = (self.folder.size(f"data/{name}") for name in stored.folders)
+        return stored.folders[:1] if sum(pending_bytes) < base_bytes * MAX_PENDING_SHARE else []
+
     def _partitions(self, version: Version) -> dict[str, str]:
         """The folder of each ``column=value``. A version lists whole writes or partitions."""
         partitions = {}

@@ -1,4 +1,3 @@
--- Dividing whole thousandths keeps the quotient exact; DuckDB divides decimals as doubles.
 SELECT
     count(*) AS total_valid_orders,
     sum(gross) AS total_gross_revenue,

@@ -1,4 +1,5 @@
 -- The terms that all plain SQL statements share. The list is put in front of each of them.
+-- DuckDB divides decimals as doubles, so rounded ratios are stated as divisions of whole numbers.
 WITH order_header AS (
     SELECT DISTINCT ON (order_id) * FROM raw_orders ORDER BY ALL NULLS LAST
 ),

@@ -48,7 +48,7 @@ def start_duplicate_capture_alerts(
 
     def store(counted: DataFrame, batch_id: int) -> None:
         counted = checkpoint(counted)
-        earlier = restrict_to(table.read().where(f"batch_id < {batch_id}"), counted, "order_id")
+        earlier = restrict_to(table.read(), counted, "order_id")
         alerted = earlier.groupBy(charge).agg(F.max("occurrence").alias("alerted"))
         due = counted.select(charge, "count").join(alerted, "charge", "left")
         append_once(table, _one_alert_per_occurrence(due.fillna({"alerted": 1})), batch_id)
@@ -63,7 +63,8 @@ def _one_alert_per_occurrence(due: DataFrame) -> DataFrame:
     occurrences = F.sequence(first, F.least("count", first + _ALERTS_PER_CHUNK - 1))
     excess = (F.col("amount") * (F.col("occurrence") - 1)).cast(MONEY_TOTAL)
     return (
-        due.withColumn("first", F.explode(chunks))
+        due.where("count > alerted")
+        .withColumn("first", F.explode(chunks))
         .repartition(shuffle_partitions(due.sparkSession), "charge", first)
         .select("charge.*", F.explode(occurrences).alias("occurrence"))
         .withColumn("excess_amount", excess)
@@ -77,8 +78,9 @@ def start_canceled_with_capture_alerts(
     cancellations = (
         source.stream(ORDERS, LOADS[ORDERS], batch_bytes=pace.batch_bytes)
         .where(rules.is_canceled())
-        .select("order_id", F.explode(F.lit(list(range(_SALTS)))).alias("salt"))
+        .select("order_id")
         .dropDuplicates()
+        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     )
     captures = (
         source.stream(PAYMENTS, LOADS[PAYMENTS], batch_bytes=pace.batch_bytes)

@@ -57,5 +57,9 @@ def start_stream(
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch as its own partition, so that a replay replaces it instead of doubling it."""
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id", [batch_id])
+    """Append a batch's rows with its id, unless this is a replay of the batch appended last."""
+    if table.notes().get("batch_id") == batch_id:
+        # Spark saves a batch's state only if the batch is read to its end.
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
