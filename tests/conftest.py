@@ -11,10 +11,6 @@ from tillbook.sources.tables import Draft
 from tillbook.sources.warehouse import Warehouse
 
 
-class Stopped(RuntimeError):
-    """Stands in for a job that dies."""
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(min(os.cpu_count(), 8), {"spark.sql.shuffle.partitions": "3"})
@@ -60,7 +56,7 @@ def stop_at(monkeypatch):
                 publish(draft, **notes)
             if is_due:
                 monkeypatch.setattr(Draft, "publish", publish)
-                raise Stopped(table)
+                raise InterruptedError(f"stopped at {table}")
 
         monkeypatch.setattr(Draft, "publish", publish_or_die)
 

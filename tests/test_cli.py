@@ -1,10 +1,14 @@
 """The command line reports success and failure through its exit status."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.shops import write_export
 from tests.worked_example import FILES
 from tillbook.cli import main
+from tillbook.registry import all_queries
 
 
 def test_refresh_then_validate_and_ask(spark, tmp_path, capsys):
@@ -45,3 +49,8 @@ def test_queries_are_listed_and_refuse_options_they_do_not_take(capsys):
     assert "cohort_retention" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "average_ticket", "anywhere", "--cutoff", "2026-01-01"])
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(all_queries())

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 
 from tests.compare import rows_of
-from tests.conftest import Stopped
 from tests.shops import write_export
 from tests.worked_example import FILES
 from tillbook.marts.definitions import MARTS
@@ -67,12 +66,10 @@ def test_a_missing_file_fails_but_an_empty_one_loads(spark, warehouse, tmp_path)
     assert warehouse.table(ORDERS.name).notes() == {"description": ORDERS.description}
 
 
-def test_a_stopped_load_resumes_after_its_finished_steps(
-    warehouse, tmp_path, stop_at
-):
+def test_a_stopped_load_resumes_after_its_finished_steps(warehouse, tmp_path, stop_at):
     write_export(tmp_path, "2026-05-01", FILES)
     stop_at("raw_order_items", version=2)
-    with pytest.raises(Stopped):
+    with pytest.raises(InterruptedError):
         load_landing(str(tmp_path), warehouse)
     assert versions(warehouse, RAW_TABLES) == [2, 2, 2, 1, 1, 1]
 
@@ -132,13 +129,11 @@ def test_refresh_publishes_nothing_without_a_clean_export(warehouse, tmp_path):
     assert refresh_summary(warehouse, None).isEmpty()
 
 
-def test_refresh_restarts_at_the_first_unfinished_layer(
-    warehouse, tmp_path, stop_at
-):
+def test_refresh_restarts_at_the_first_unfinished_layer(warehouse, tmp_path, stop_at):
     write_export(tmp_path, "2026-04-01", FILES)
     write_export(tmp_path, "2026-05-01", FILES | BAD_ORDERS)
     stop_at("trusted_fact_orders", version=1)
-    with pytest.raises(Stopped):
+    with pytest.raises(InterruptedError):
         full_refresh(str(tmp_path), warehouse, AS_OF)
 
     export = full_refresh(str(tmp_path), warehouse, AS_OF)

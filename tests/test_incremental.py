@@ -6,7 +6,6 @@ from urllib.parse import unquote
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.conftest import Stopped
 from tests.shops import add_rows, dirty_tables, paid_orders, write_tables
 from tillbook.incremental import queries
 from tillbook.incremental.loads import LateLoad
@@ -39,7 +38,7 @@ def test_a_stopped_job_resumes(
     spark, dirty_shop, warehouse, stop_at, query, table, version
 ):
     stop_at(table, version)
-    with pytest.raises(Stopped):
+    with pytest.raises(InterruptedError):
         query(spark, dirty_shop, warehouse.path)
     query(spark, dirty_shop, warehouse.path)
     assert_matches_sql(query(spark, dirty_shop, warehouse.path), dirty_shop, plain_sql(query))

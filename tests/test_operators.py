@@ -83,7 +83,8 @@ def test_components_of_chains_stars_and_tangles(spark):
 
 
 @pytest.mark.parametrize("short_items", [0, 4, 100])
-def test_frequent_sets_do_not_depend_on_which_baskets_count_as_long(spark, short_items):
+def test_frequent_sets_are_the_same_whichever_baskets_are_long(spark, monkeypatch, short_items):
+    monkeypatch.setattr("tillbook.operators.itemsets._TILE_ITEMS", 2)
     rng = random.Random(4)
     stock = "aaaabbccdefghijklmnop"
     baskets = [rng.choices(stock, k=rng.choice([1, 2, 3, 4, 9])) for _ in range(70)]

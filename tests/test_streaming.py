@@ -39,7 +39,7 @@ def test_a_stream_survives_stops_and_replays(
     add_rows(shop, **second)
     for just_after in (False, True):
         stop_at(table, version=3, just_after=just_after)
-        with pytest.raises(StreamingQueryException, match="Stopped"):
+        with pytest.raises(StreamingQueryException, match="stopped at"):
             query(spark, shop, warehouse.path)
 
     add_rows(shop, **third)

@@ -26,7 +26,7 @@ from tillbook.streaming.runner import Pace
 
 logger = logging.getLogger("tillbook")
 
-type Command = Callable[[SparkSession, argparse.Namespace], bool]
+Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _TABLE_STREAMS = {
     "captured-totals": payments.start_captured_totals,

@@ -17,8 +17,8 @@ from tillbook.session import materialize, shuffle_partitions
 
 SHORT_BASKET_ITEMS = 16
 
-# The pieces into which the work on one long basket is split.
-_TILES = 16
+# The work on one long basket is split into tiles of about this many items.
+_TILE_ITEMS = 64
 
 
 class Baskets:
@@ -29,14 +29,14 @@ class Baskets:
     """
 
     def __init__(self, lines: DataFrame, short_items: int = SHORT_BASKET_ITEMS):
-        is_long = F.count("*").over(Window.partitionBy("basket")) > short_items
         self._rows = materialize(
-            lines.withColumn("long_item", F.when(is_long, F.col("item")))
-            .groupBy("basket", "long_item")
+            lines.withColumn("size", F.count("*").over(Window.partitionBy("basket")))
+            .withColumn("long_item", F.when(F.col("size") > short_items, F.col("item")))
+            .groupBy("basket", "size", "long_item")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
         )
         self._short = self._rows.where(F.col("long_item").isNull()).select("items")
-        self._long = self._rows.select("basket", F.col("long_item").alias("item")).dropna()
+        self._long = self._rows.select("basket", "size", F.col("long_item").alias("item")).dropna()
 
     @cached_property
     def count(self) -> int:
@@ -111,9 +111,10 @@ class Baskets:
         These are the only pairs that can be frequent without showing up in a short basket.
         """
         lines = lookup(self._long, bulk_items, "item", how="left_semi")
-        tile = F.pmod(F.hash("item"), F.lit(_TILES)).alias("tile")
+        tiles = F.ceil(F.col("size") / _TILE_ITEMS)
+        tile = F.pmod(F.xxhash64("item"), tiles).alias("tile")
         left = lines.select("basket", tile, F.col("item").alias("a"))
-        all_tiles = F.explode(F.lit(list(range(_TILES)))).alias("tile")
+        all_tiles = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
         right = lines.select("basket", all_tiles, F.col("item").alias("b"))
         spread = left.repartition(shuffle_partitions(lines.sparkSession), "basket", "tile")
         return spread.join(right, ["basket", "tile"]).where("a < b").select("a", "b")

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-type Query = Callable[..., DataFrame]
+Query = Callable[..., DataFrame]
 
 QUERY_PACKAGES = (
     "staging",

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULTS = {
@@ -95,7 +99,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Submit a few independent Spark jobs side by side and return their results in order.
 
     Small tables then use the cores that the tail of a large one leaves idle.

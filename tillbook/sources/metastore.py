@@ -14,8 +14,8 @@ def register_tables(warehouse: Warehouse, names: Iterable[str], database: str) -
     one step, so a dashboard never meets a missing or half-registered table.
     """
     spark = warehouse.spark
-    location = _literal(f"{warehouse.path}/catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
+    home = _literal(f"{warehouse.path}/catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
     for name in names:
         table = warehouse.table(name)
         version = table.current()
@@ -25,9 +25,10 @@ def register_tables(warehouse: Warehouse, names: Iterable[str], database: str) -
         (folder,) = version.folders
         files = f"`{database}`.`{name}_{folder.split('=')[1].replace('-', '_')}`"
         layout = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
+        location = _literal(f"{table.folder.path}/data/{folder}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {files} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{layout} LOCATION {_literal(f'{table.folder.path}/data/{folder}')}"
+            f"{layout} LOCATION {location}"
         )
         if version.partition_by:
             spark.catalog.recoverPartitions(files)
