@@ -6,11 +6,15 @@ from urllib.parse import unquote
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.shops import add_rows, dirty_tables, paid_orders, write_tables
+from tests.shops import add_rows, dirty_tables, paid_orders, write_export, write_tables
+from tests.worked_example import FILES
 from tillbook.incremental import queries
 from tillbook.incremental.loads import LateLoad
+from tillbook.plans.raw_load import load_export
 from tillbook.quality.checks import CheckFailed
 from tillbook.registry import plain_sql
+from tillbook.sources.exports import Export
+from tillbook.staging.shop import Shop
 
 
 def split_by_arrival(tables: dict) -> tuple[dict, list[dict]]:
@@ -114,6 +118,21 @@ def test_faulty_and_late_loads_are_refused(spark, tmp_path, warehouse):
     assert rows_of(warehouse.table("raw_refunds").read().select("order_id")) == [("o1",)]
 
 
+def test_a_table_loaded_from_an_export_takes_only_later_loads(spark, tmp_path, warehouse):
+    load_export(Export.open(spark, write_export(tmp_path, "2026-05-10", FILES)), warehouse)
+    loads = write_tables(
+        tmp_path / "loads",
+        incr_refunds=[
+            ("R001", "O1004", None, "1", None, "2026-05-08"),
+            ("R002", "O1006", None, "2", None, "2026-05-15"),
+        ],
+    )
+    log = queries.upsert_raw_tables(spark, loads, warehouse.path)
+    assert rows_of(log) == [("raw_refunds", date(2026, 5, 15), 1, 0, 1, 4)]
+    refunds = Shop(warehouse).refunds.select("refund_id", "amount")
+    assert dict(refunds.collect()) == {"R001": 100, "R002": 2, "R003": 320, "R004": 45}
+
+
 def test_product_history_grows_one_snapshot_at_a_time(spark, tmp_path, warehouse):
     _, snapshots = split_by_arrival({"product_snapshots": dirty_tables(4)["product_snapshots"]})
     shop = write_tables(tmp_path / "shop")

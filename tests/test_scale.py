@@ -1,14 +1,17 @@
 """Properties of the plans that decide whether a job holds up on a large, skewed shop."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.marts.definitions import FACTS
+from tillbook.marts.definitions import FACTS, MARTS
 from tillbook.operators.joins import lookup
 from tillbook.rules import REPORTING_DATE
 from tillbook.staging import queries as staging
 from tillbook.staging.shop import Shop
+from tillbook.staging.views import staging_views
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +57,13 @@ def test_the_fact_mart_reads_the_items_once_and_forces_no_broadcast(large, sampl
     assert "Broadcast" not in text and "SinglePartition" not in text
 
 
+def test_no_view_or_mart_needs_a_cross_join_a_broadcast_or_python(large, sample_shop, plan):
+    shop = Shop.in_folder(large, sample_shop)
+    frames = staging_views(shop) | {mart.name: mart.build(shop, REPORTING_DATE) for mart in MARTS}
+    for name, frame in frames.items():
+        assert not re.search("Cartesian|Broadcast|Python", plan(frame)), name
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_id_is_split_even_between_two_aggregations_by_that_id(large, plan, how):
     rows = large.range(0, 90_000, 1, 8).selectExpr(

@@ -46,6 +46,24 @@ def test_a_stream_survives_stops_and_replays(
     assert_matches_sql(query(spark, shop, warehouse.path), shop, plain_sql(query))
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path, warehouse):
+    def land_a_capture(name: str) -> None:
+        add_rows(tmp_path / name, raw_payments=[("y", "o", None, None, "captured", "5")])
+        (finished,) = (tmp_path / name / "raw_payments.parquet").iterdir()
+        finished.rename(tmp_path / "shop" / "raw_payments.parquet" / finished.name)
+
+    source = ParquetFolder(spark, write_tables(tmp_path / "shop"))
+    running = payments.start_captured_totals(source, warehouse, Pace(interval="100 milliseconds"))
+    try:
+        for captures in (1, 2):
+            land_a_capture(f"upload {captures}")
+            running.processAllAvailable()
+            totals = warehouse.table(payments.CAPTURED_TOTALS).read()
+            assert rows_of(totals) == [("o", captures, 5 * captures, None, None)]
+    finally:
+        running.stop()
+
+
 def test_a_later_order_row_moves_or_withdraws_a_sale(spark, tmp_path, warehouse):
     tables = paid_orders(("moved", "c", "2026-01-05", "10"), ("gone", "c", "2026-01-06", "20"))
     shop = write_tables(tmp_path / "shop", **tables)

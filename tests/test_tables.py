@@ -44,6 +44,20 @@ def test_the_slower_of_two_writers_is_refused(warehouse, frame):
     assert rows_of(warehouse.table("t").read()) == [("fast", 1)]
 
 
+def test_an_upsert_based_on_an_outdated_version_is_refused(warehouse, frame, monkeypatch):
+    slow = warehouse.table("t")
+    write = slow.draft
+
+    def write_after_a_rival(rows):
+        warehouse.table("t").upsert(frame(("fast", 1)), "id")
+        return write(rows)
+
+    monkeypatch.setattr(slow, "draft", write_after_a_rival)
+    with pytest.raises(FileExistsError):
+        slow.upsert(frame(("slow", 1)), "id")
+    assert rows_of(slow.read()) == [("fast", 1)]
+
+
 def test_reading_a_table_never_published_fails(warehouse, frame):
     warehouse.table("t").draft(frame(("a", 1)))
     assert warehouse.table_names() == []
@@ -90,7 +104,7 @@ def test_appends_keep_every_row_in_few_folders(warehouse, frame, monkeypatch):
 def test_small_upserts_never_rewrite_a_large_base(spark, warehouse, frame, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_WRITES", 2)
     table = warehouse.table("t")
-    table.upsert(spark.range(100_000).selectExpr("string(id) AS id", "0 AS n"), "id")
+    table.replace(spark.range(100_000).selectExpr("string(id) AS id", "0 AS n"))
     (base,) = table.current().folders
     for step in range(1, 6):
         table.upsert(frame(("0", step), (str(step), step)), "id")

@@ -118,13 +118,13 @@ class Table:
         Partition values are dates, months or numbers. One that gets no rows ends up empty.
         """
         replaced = {f"{column}={value}" for value in values}
-        stored = self._partitions(self.current())
+        stored = self.current()
         draft = self.draft(rows, column).version
         written = self._partitions(draft)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        kept = [folder for name, folder in stored.items() if name not in replaced]
-        Draft(self, replace(draft, folders=[*kept, *written.values()])).publish(**notes)
+        kept = [folder for name, folder in self._partitions(stored).items() if name not in replaced]
+        self._succeed(stored, replace(draft, folders=[*kept, *written.values()]), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, in one step, to a table that only ever grows."""
@@ -133,7 +133,7 @@ class Table:
         if folded := stored.folders[len(kept) :]:
             rows = self.scan(replace(stored, folders=folded)).unionByName(rows)
         draft = self.draft(rows).version
-        Draft(self, replace(draft, folders=kept + draft.folders)).publish(**notes)
+        self._succeed(stored, replace(draft, folders=kept + draft.folders), notes)
 
     def upsert(self, rows: DataFrame, key: str, **notes: Any) -> None:
         """Replace all stored rows of the incoming ids and add the new ids, in one step.
@@ -142,19 +142,24 @@ class Table:
         every load. An upsert writes only its own rows, and reads keep each id's latest ones.
         """
         stored = self.current()
-        kept = self._folders_to_keep(stored) if stored.upsert_key == key else []
+        is_plain_base = len(stored.folders) == 1 and not stored.partition_by
+        kept = self._folders_to_keep(stored) if is_plain_base or stored.upsert_key == key else []
         if folded := stored.folders[len(kept) :]:
             earlier, rows = self._latest_rows(replace(stored, folders=folded)), checkpoint(rows)
             ids = rows.select(key).distinct()
             rows = lookup(earlier, ids, key, how="left_anti").unionByName(rows)
         draft = self.draft(rows.withColumn("upsert_no", F.lit(stored.number))).version
-        Draft(self, replace(draft, folders=kept + draft.folders, upsert_key=key)).publish(**notes)
+        self._succeed(stored, replace(draft, folders=kept + draft.folders, upsert_key=key), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned drafts, for a retention job to expire."""
         used = {name.split("/")[0] for name in self.current().folders}
         return [f"{self.folder.path}/data/{n}" for n in self.folder.names("data") if n not in used]
 
+    def _succeed(self, stored: Version, changed: Version, notes: dict[str, Any]) -> None:
+        """Publish a change to ``stored``. Fails if that is no longer the latest version."""
+        Draft(self, replace(changed, number=stored.number + 1)).publish(**notes)
+
     def _latest_rows(self, version: Version) -> DataFrame:
         rows, key = self.scan(version), version.upsert_key
         if key and len(version.folders) > 1:
