@@ -38,7 +38,7 @@ MONTHLY = Mart(
     "trusted_monthly_revenue",
     "One row per month with a sale.",
     "order_month",
-    lambda shop, _: monthly_revenue(shop.valid_orders, shop.categorized_items),
+    lambda shop, _: monthly_revenue(shop.valid_orders, shop.product_months),
 )
 CUSTOMER_SUMMARY = Mart(
     "trusted_customer_orders_summary",

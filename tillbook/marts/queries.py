@@ -44,8 +44,8 @@ def fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def top_category_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category with the most revenue in each month."""
-    items = Shop.in_folder(spark, data_dir).categorized_items
-    return revenue.top_category(items, "order_month", "top_category")
+    sold = Shop.in_folder(spark, data_dir).product_months
+    return revenue.top_category(sold, "order_month", "top_category")
 
 
 def favorite_category_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,13 +63,13 @@ def daily_revenue(valid_orders: DataFrame) -> DataFrame:
     )
 
 
-def top_category(categorized_items: DataFrame, key: str, name: str) -> DataFrame:
+def top_category(sold: DataFrame, key: str, name: str) -> DataFrame:
     """For each ``key``, the category with the most revenue, in a column called ``name``."""
-    revenue = category_revenue(categorized_items, key)
+    revenue = category_revenue(sold, key)
     return revenue.groupBy(key).agg(top_by("category", "gross_revenue").alias(name))
 
 
-def monthly_revenue(valid_orders: DataFrame, categorized_items: DataFrame) -> DataFrame:
+def monthly_revenue(valid_orders: DataFrame, product_months: DataFrame) -> DataFrame:
     """One row per month with a sale, compared with the last earlier month that had one."""
     first_day = month_start("order_month")
     previous = F.col("prev_month_net_revenue")
@@ -77,7 +77,7 @@ def monthly_revenue(valid_orders: DataFrame, categorized_items: DataFrame) -> Da
     return (
         _period_totals(valid_orders, "order_month", newcomer_counts_as=F.lit(1))
         .withColumn("prev_month_net_revenue", F.lag("net_revenue").over(timeline("order_month")))
-        .join(top_category(categorized_items, "order_month", "top_category"), "order_month", "left")
+        .join(top_category(product_months, "order_month", "top_category"), "order_month", "left")
         .select(
             "order_month",
             F.year(first_day).alias("order_year"),

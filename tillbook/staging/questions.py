@@ -23,14 +23,14 @@ def new_customers_by_month(valid_orders: DataFrame) -> DataFrame:
     )
 
 
-def category_revenue(categorized_items: DataFrame, *keys: str) -> DataFrame:
-    """Gross revenue per category, within each combination of ``keys``."""
-    return categorized_items.groupBy(*keys, "category").agg(total("revenue").alias("gross_revenue"))
+def category_revenue(sold: DataFrame, *keys: str) -> DataFrame:
+    """Sum rows that have a ``category`` and ``revenue`` per category and each of ``keys``."""
+    return sold.groupBy(*keys, "category").agg(total("revenue").alias("gross_revenue"))
 
 
-def gross_revenue_by_category(categorized_items: DataFrame) -> DataFrame:
+def gross_revenue_by_category(product_months: DataFrame) -> DataFrame:
     """Gross revenue per category, highest first."""
-    return category_revenue(categorized_items).orderBy(F.desc("gross_revenue"), "category")
+    return category_revenue(product_months).orderBy(F.desc("gross_revenue"), "category")
 
 
 def average_ticket(sales: DataFrame) -> DataFrame:

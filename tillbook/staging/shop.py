@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import rules
-from tillbook.functions.money import line_revenue
+from tillbook.functions.money import line_revenue, total
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.joins import lookup
 from tillbook.session import materialize
@@ -92,4 +92,16 @@ class Shop:
     @cached_property
     def categorized_items(self) -> DataFrame:
         """The sold items of known products, with their ``category``."""
-        return lookup(self.sold_items, self.products.select("product_id", "category"), "product_id")
+        return self._categorized(self.sold_items)
+
+    @cached_property
+    def product_months(self) -> DataFrame:
+        """The ``revenue`` and ``category`` of each known product in each ``order_month``.
+
+        Summed before the catalog is joined, a best seller is as few rows as any other product.
+        """
+        sold = self.sold_items.groupBy("order_month", "product_id")
+        return self._categorized(sold.agg(total("revenue").alias("revenue")))
+
+    def _categorized(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.products.select("product_id", "category"), "product_id")

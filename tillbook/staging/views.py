@@ -22,7 +22,7 @@ def order_gross_revenue(shop: Shop) -> DataFrame:
 
 def staging_views(shop: Shop) -> dict[str, DataFrame]:
     """All views in dependency order: the base, then the business questions, then the detectors."""
-    items = shop.categorized_items
+    sold = shop.product_months
     return {
         "stg_dim_products": shop.products,
         "stg_payments_captured": captured_per_order(shop.payments),
@@ -31,7 +31,7 @@ def staging_views(shop: Shop) -> dict[str, DataFrame]:
         "stg_order_refunds": refunded_per_order(shop.refunds),
         "stg_q1_net_revenue_by_month": questions.net_revenue_by_month(shop.sales),
         "stg_q2_new_customers_by_month": questions.new_customers_by_month(shop.valid_orders),
-        "stg_q3_gross_revenue_by_category": questions.gross_revenue_by_category(items),
+        "stg_q3_gross_revenue_by_category": questions.gross_revenue_by_category(sold),
         "stg_q4_avg_ticket": questions.average_ticket(shop.sales),
         **{f"stg_dq_{detector.name}": detector.findings(shop) for detector in DETECTORS},
     }
