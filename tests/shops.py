@@ -87,7 +87,7 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
 
     def product() -> tuple:
         name = pick([None, "", "Mug", "GIFT Card 10", "e-gift card", "giftcard"])
-        category = pick([None, "", "\t", " 　", " A ", "A", "A", "a", "B", "Total", "😀"])
+        category = pick([None, "", "\t", "\u00a0\u3000", " A ", "A", "A", "a", "B", "Total", "😀"])
         return key("p", 16), name, category, pick([None, money(), money()])
 
     def customer() -> tuple:

@@ -18,7 +18,7 @@ ODD_FIELDS = [
     *["", '""', '""""', " ", '"a,b"', '"a""b"', '""",""x"', "a\\", '"a\\"', "é😀", "a\rb"],
     *['a"b', '"a', 'a"', '"a"b', ' "a"', '"a" ', '"""'],
     *["0001-01-01", "0000-01-01", "1582-10-10", "2024-02-29", "2025-02-29", "2026-1-5"],
-    *["2026-01-05 ", "2026-01-05T00", "٢٠٢٦-01-05", '"9999-12-31"', "7 "],
+    *["2026-01-05 ", "2026-01-05T00", "٢٠٢٦-01-05", '"9999-12-31"', "7\u2028"],
     *["-0", "+1", "1.", ".5", "1.5", "1.505", "1e3", "١", "9" * 16, "9" * 17, "9" * 18, "9" * 19],
 ]
 
@@ -101,7 +101,7 @@ def test_very_long_lines_are_parsed_whole(spark):
 @pytest.mark.parametrize("split_bytes", [700, 10**8])
 def test_line_numbers_hold_however_files_are_split_or_packed(spark, tmp_path, split_bytes):
     lines = {
-        "orders 1.csv": ["﻿header", *("é" * (n % 17) for n in range(300)), "last"],
+        "orders 1.csv": ["\ufeffheader", *("é" * (n % 17) for n in range(300)), "last"],
         "orders 2.csv": ["", "after an empty header", "x" * 3000, " ", "with\rreturn"],
         "orders 3.csv": ["header only"],
     }
@@ -114,7 +114,7 @@ def test_line_numbers_hold_however_files_are_split_or_packed(spark, tmp_path, sp
     export = Export.open(session, write_export(tmp_path, "2026-05-01", files | others))
 
     assert rows_of(read_lines(session, export.paths(ORDERS))) == [
-        (date(2026, 5, 1), name, number, line.removeprefix("﻿"))
+        (date(2026, 5, 1), name, number, line.removeprefix("\ufeff"))
         for name in lines
         for number, line in enumerate(lines[name], start=1)
     ]

@@ -51,8 +51,8 @@ def test_no_date_is_among_none(spark):
 
 
 def test_blank_covers_unicode_white_space_only(spark):
-    blank = [None, "", "  ", "\t\n", " ", "　 ", "\u0085 "]
-    filled = [" A ", "​", "\x1f"]
+    blank = [None, "", "  ", "\t\n", "\u00a0", "\u3000 ", "\u0085\u2028"]
+    filled = [" A ", "\u200b", "\x1f"]
     verdicts = evaluate(spark, is_blank("t"), [(text,) for text in blank + filled], "t string")
     assert verdicts == [True] * len(blank) + [False] * len(filled)
 
