@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import rows_of
 from tillbook.marts.definitions import FACTS, MARTS
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_lookup
 from tillbook.rules import REPORTING_DATE
 from tillbook.staging import queries as staging
 from tillbook.staging.shop import Shop
@@ -78,3 +79,20 @@ def test_a_hot_id_is_split_even_between_two_aggregations_by_that_id(large, plan,
 
     assert is_split(lookup(rows, smallest, "customer_id", how=how))
     assert not is_split(rows.join(smallest, "customer_id", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_exact_copies_are_dealt_out_without_adaptive_execution(spark, how):
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", False)
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    static.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = static.range(0, 90_000, 1, 2).selectExpr(
+        "CASE id % 3 WHEN 0 THEN '0' WHEN 1 THEN 'unknown' ELSE string(id) END AS order_id"
+    )
+    orders = static.range(0, 90_000, 2).selectExpr("string(id) AS order_id", "id AS value")
+    joined = salted_lookup(rows, orders, "order_id", how=how)
+
+    assert rows_of(joined) == rows_of(rows.join(orders, "order_id", how))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 6

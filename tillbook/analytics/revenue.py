@@ -8,7 +8,7 @@ from tillbook.functions.dates import month_label, months_apart
 from tillbook.functions.money import fraction, percentage, total, totals
 from tillbook.marts.revenue import customer_periods
 from tillbook.operators.frames import constant_rows, union_all
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import salted_lookup
 from tillbook.operators.timeline import fill_gaps, timeline
 from tillbook.staging.orders import REVENUE_COLUMNS
 
@@ -105,7 +105,7 @@ def refund_lag(sales: DataFrame, refunds: DataFrame) -> DataFrame:
     dated = refunds.dropna(subset=["refund_date", "amount"])
     so_far = Window.partitionBy("order_month").orderBy("lag_months")
     return (
-        lookup(dated, sales.select("order_id", "order_date", "order_month"), "order_id")
+        salted_lookup(dated, sales.select("order_id", "order_date", "order_month"), "order_id")
         .groupBy("order_month", months_apart("refund_date", "order_date").alias("lag_months"))
         .agg(F.count("*").alias("refund_count"), total("amount").alias("refund_amount"))
         .withColumn("cumulative_amount", F.sum("refund_amount").over(so_far))

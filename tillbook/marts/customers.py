@@ -10,7 +10,7 @@ from tillbook.functions.aggregates import top_by
 from tillbook.functions.dates import days_until
 from tillbook.functions.money import or_zero, percentage, rounded_ratio, total
 from tillbook.marts.revenue import top_category
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import salted_lookup
 from tillbook.staging.orders import REVENUE_COLUMNS
 
 
@@ -38,7 +38,7 @@ def favorite_payment_method(payments: DataFrame, valid_orders: DataFrame) -> Dat
     """Each customer's method with the most captures on valid orders. No method competes too."""
     owners = valid_orders.select("order_id", "customer_id")
     return (
-        lookup(payments.where(rules.is_capture()), owners, "order_id")
+        salted_lookup(payments.where(rules.is_capture()), owners, "order_id")
         .groupBy("customer_id", "payment_method")
         .count()
         .groupBy("customer_id")

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillbook.session import checkpoint
+from tillbook.session import checkpoint, shuffle_partitions
 
 # For rows of an id or a file path, this is one or two hundred megabytes on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# An id is hot if it has this share of a table's rows and this many. So about 100 at most are.
+_HOT_SHARE = 0.01
+_HOT_ROWS = 10_000
+_PROBED_SHARE = 0.01
+
 
 def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one id may be very frequent, to a table keyed by that id.
@@ -29,6 +34,30 @@ def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` for rows read straight from a raw table, where many may be exact copies.
+
+    Adaptive execution measures partitions in compressed bytes, and copies compress to almost
+    nothing. So hot values of the first key are found by counting: their rows are dealt out over
+    all tasks, and their row of ``other`` is repeated for each. The count is an estimate from a
+    part of the ids, which decides only where rows are joined, never which.
+
+    ``rows`` must not come out of a shuffle: a task that is run again has to meet them in the same
+    order to deal them out in the same way.
+    """
+    key = F.col(keys[0])
+    probed = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    hot_from = probed.agg(F.greatest(F.sum("count") * _HOT_SHARE, F.lit(_HOT_ROWS * _PROBED_SHARE)))
+    hot_ids = probed.where(F.col("count") >= hot_from.scalar()).agg(F.collect_list(key))
+    is_hot = F.array_contains(hot_ids.scalar(), key)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
+
+    dealt = rows.withColumn("_salt", F.monotonically_increasing_id() % salts)
+    repeated = other.withColumn("_salt", F.sequence(F.lit(0), salts - 1))
+    repeated = repeated.withColumn("_salt", F.explode("_salt"))
+    return lookup(dealt, repeated, *keys, "_salt", how=how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute narrow ``rows`` and count them: a few are broadcast, more are shuffled as usual.
 

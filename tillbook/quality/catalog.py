@@ -7,7 +7,7 @@ from tillbook.functions.money import MONEY_TOTAL, or_zero, total
 from tillbook.functions.text import ascii_lower, is_blank
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_lookup
 from tillbook.operators.timeline import with_date_in_force
 from tillbook.quality.detectors import off_list_price
 
@@ -66,7 +66,8 @@ def with_discounts(items: DataFrame, catalog: DataFrame) -> DataFrame:
     prices = catalog.select("product_id", "list_price")
     markdown = F.col("list_price") - F.least("unit_price", "list_price")
     discount = (markdown * F.col("quantity")).cast(MONEY_TOTAL)
-    return lookup(items, prices, "product_id", how="left").withColumn("discount_amount", discount)
+    priced = salted_lookup(items, prices, "product_id", how="left")
+    return priced.withColumn("discount_amount", discount)
 
 
 def price_divergence_as_of(items: DataFrame, ledger: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -76,5 +77,5 @@ def price_divergence_as_of(items: DataFrame, ledger: DataFrame, snapshots: DataF
     )
     key = ("product_id", "snapshot_date")
     prices = smallest_per_key(snapshots, *key).select(*key, "list_price")
-    priced = lookup(lookup(items, orders, "order_id"), prices, *key)
+    priced = lookup(salted_lookup(items, orders, "order_id"), prices, *key)
     return off_list_price(priced, "order_date", "snapshot_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions.money import or_zero, total
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import salted_lookup
 
 TWIN_KEY = ("order_id", "amount", "payment_date", "payment_method")
 
@@ -61,7 +61,7 @@ def removed_twins(payments: DataFrame, corrected: DataFrame) -> DataFrame:
     )
     is_survivor = F.col("payment_id") == F.col("kept_payment_id")
     return (
-        lookup(payments.where(_can_have_twins()), survivors, *TWIN_KEY)
+        salted_lookup(payments.where(_can_have_twins()), survivors, *TWIN_KEY)
         .groupBy(*payments.columns, "kept_payment_id")
         .agg((F.count("*") - is_survivor.cast("long")).alias("removed_copies"))
         .where("removed_copies > 0")
@@ -77,7 +77,7 @@ def mark_refunded(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     updated = F.coalesce(F.col("is_paid_back") & rules.is_capture(), F.lit(False))
     status = F.when(F.col("was_updated"), rules.REFUNDED).otherwise(F.col("payment_status"))
     return (
-        lookup(payments, paid_back, "order_id", how="left")
+        salted_lookup(payments, paid_back, "order_id", how="left")
         .select(*payments.columns, updated.alias("was_updated"))
         .withColumn("payment_status", status)
     )
@@ -104,7 +104,7 @@ def refunds_by_order_status(refunds: DataFrame, ledger: DataFrame) -> DataFrame:
     group = F.when(status.isin(rules.CANCELED, rules.DELIVERED), status).otherwise("other")
     groups = ledger.select("order_id", group.alias("order_group"))
     return (
-        lookup(refunds, groups, "order_id", how="left")
+        salted_lookup(refunds, groups, "order_id", how="left")
         .fillna({"order_group": "no_order"})
         .groupBy("order_group", "reason")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import rules
 from tillbook.functions.money import line_revenue, total
 from tillbook.operators.dedup import smallest_per_key
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_lookup
 from tillbook.session import materialize
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REFUNDS
@@ -87,7 +87,7 @@ class Shop:
     def sold_items(self) -> DataFrame:
         """The item rows of valid orders, with their ``revenue``, customer and date."""
         orders = self.valid_orders.select("order_id", "customer_id", "order_date", "order_month")
-        return lookup(self.items, orders, "order_id").withColumn("revenue", line_revenue())
+        return salted_lookup(self.items, orders, "order_id").withColumn("revenue", line_revenue())
 
     @cached_property
     def categorized_items(self) -> DataFrame:
