@@ -61,11 +61,15 @@ class Folder:
 
     def create_json(self, relative: str, content: Any) -> None:
         """Create a small JSON file that appears whole. An existing file is never replaced."""
+        self.create(relative, json.dumps(content, default=str).encode())
+
+    def create(self, relative: str, content: bytes) -> None:
+        """Create a small file that appears whole. An existing file is never replaced."""
         target = self._at(relative)
         pending = self._hadoop_path(target.getParent(), f"_pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(pending, target):
