@@ -1,8 +1,8 @@
 """Joins that hold up under hot keys and growing sides."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 from tillbook.session import checkpoint, shuffle_partitions
 
@@ -21,19 +21,23 @@ def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") ->
     Spark broadcasts ``other`` if it is small, and otherwise adaptive execution splits the
     partitions of hot ids. It splits only joins that read both sides straight from a shuffle and
     whose partitioning nothing later relies on, which rules out the usual case: a side that was
-    just aggregated by the same id. Comparing ids as bytes gives the join shuffles of its own.
+    just aggregated by the same id. Comparing ids in another form gives the join its own shuffles.
     """
     types = {field.name: field.dataType for field in rows.schema}
     renamed = {key: f"_other_{key}" for key in keys}
     matches = [
-        F.col(key).cast("binary") == F.col(other_key).cast("binary")
-        if isinstance(types[key], StringType)
-        else F.col(key) == F.col(other_key)
+        _recoded(key, types[key]) == _recoded(other_key, types[key])
         for key, other_key in renamed.items()
     ]
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _recoded(key: str, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return F.col(key).cast("binary")
+    return F.bitwise_not(key) if isinstance(kind, IntegralType) else F.col(key)
+
+
 def salted_lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """A :func:`lookup` for rows read straight from a raw table, where many may be exact copies.
 
