@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, query_frame, rows_of
 from tests.shops import paid_orders, write_tables
 from tillbook.models import categorizer, queries
+from tillbook.models.customer_outlook import customer_histories
 from tillbook.models.recommender import PRIOR_PRODUCTS
 from tillbook.registry import with_shared_definitions
 from tillbook.staging.shop import Shop
@@ -122,6 +123,27 @@ def test_churn_scores_beat_recency_and_report_how_well(spark, sample_shop, wareh
     assert reported == pytest.approx(expected, abs=1e-4)
 
 
+def test_a_young_shop_tells_its_customers_apart(spark, tmp_path):
+    ages = {"lapsed": [85], "recent": [3], "regular": [80, 50, 20, 2]}
+    orders = [
+        (f"{name}{age}", name, str(queries.CUSTOMER_CUTOFF - timedelta(age)), "10")
+        for name in ages
+        for age in ages[name]
+    ]
+    scores = queries.churn_scores(spark, write_tables(tmp_path, **paid_orders(*orders)))
+    chances = dict(scores.select("customer_id", "churn_probability").collect())
+    assert chances["lapsed"] > chances["recent"] > chances["regular"]
+
+
+def test_models_learn_from_the_whole_history(spark, tmp_path):
+    tables = paid_orders(("o1", "c1", "2023-01-05", "1000"))
+    shop = write_tables(tmp_path, raw_products=[("p1", None, "Toys", None)], **tables)
+    histories = customer_histories(Shop.in_folder(spark, shop).sales, queries.CUSTOMER_CUTOFF)
+    assert rows_of(histories.select("periods_back")) == [(n,) for n in range(13)]
+    forecast = queries.forecast_category_revenue(spark, shop)
+    assert forecast.where("forecast_gross > 0").count() == 28
+
+
 def test_value_forecast_beats_repeating_the_last_period(spark, sample_shops):
     forecast = queries.customer_value_forecast(spark, str(sample_shops / "sf0.1"))
     error, baseline = forecast.selectExpr(

@@ -6,10 +6,8 @@ happened after it is carried along only to judge the predictions.
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_until
@@ -19,8 +17,13 @@ from tillbook.session import checkpoint, materialize
 
 HORIZON_DAYS = 90
 
-# Earlier cutoffs to learn from, one horizon apart. Four cover the seasons of a year.
-_TRAINING_PERIODS = 4
+# What an earlier cutoff teaches counts half after this many days.
+_HALF_LIFE_DAYS = 364
+# How strongly the fit is drawn to the prior, which is all that a shop without history has.
+_RIDGE = 1.0
+_PRIOR_LOG_ODDS = "ln(1 / (pace + 0.01))"
+_MAX_NEWTON_STEPS = 40
+_LOSS_TOLERANCE = 1e-4
 # A new customer's ticket starts out as this many orders of the shop's average.
 _PRIOR_ORDERS = 2
 # A customer is taken to have been around this share of a horizon before the first sale.
@@ -30,14 +33,16 @@ _PRIOR_TENURE = 2 / 3
 def customer_histories(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Each buyer's past and following period, as seen ``periods_back`` horizons before the cutoff.
 
+    The cutoffs go back to each buyer's first sale, with a ``weight`` that falls with their age.
     ``pace`` is orders per horizon, with each order's weight halving every horizon.
     """
     age, gross = F.col("age"), F.col("gross_revenue")
     past_age = F.when(age >= 0, age)
     weighted_orders = F.sum(F.pow(0.5, past_age / horizon))
     weighted_time = (1 - F.pow(0.5, F.max(past_age) / horizon + _PRIOR_TENURE)) / F.ln(F.lit(2))
+    own_period = F.greatest(F.floor(days_until(cutoff, "order_date") / horizon) + 1, F.lit(0))
     return materialize(
-        sales.withColumn("periods_back", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
+        sales.withColumn("periods_back", F.explode(F.sequence(F.lit(0), own_period.cast("int"))))
         .withColumn("age", days_until(cutoff, "order_date") - F.col("periods_back") * horizon)
         .where(age >= -horizon)
         .groupBy("customer_id", "periods_back")
@@ -53,31 +58,62 @@ def customer_histories(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DA
             or_zero(F.sum(F.when(age < 0, gross))).alias("actual_gross"),
         )
         .where("orders > 0")
+        .withColumn("weight", F.pow(0.5, F.col("periods_back") * horizon / _HALF_LIFE_DAYS))
     )
 
 
 def churn_scores(histories: DataFrame) -> DataFrame:
-    """The histories at the cutoff with a ``churn_probability``, by logistic regression."""
-    features = {
-        f"log_{name}": F.log1p(name)
-        for name in ("recency_days", "tenure_days", "orders", "recent_orders", "pace")
-    }
-    usual_gap = (F.col("tenure_days") + 30) / F.col("orders")
-    features["log_missed_orders"] = F.log1p(F.col("recency_days") / usual_gap)
-    examples = histories.withColumns({**features, "label": F.col("churned").cast("double")})
-    training, present = examples.where("periods_back > 0"), examples.where("periods_back = 0")
-
-    seen, churned = training.agg(F.count("*"), F.count_if("churned")).first()
-    if min(churned, seen - churned) <= len(features):
-        # Too few cases of one kind to fit the weights: everyone gets the smoothed base rate.
-        scored = present.withColumn("prediction", F.lit((churned + 1) / (seen + 2)))
-    else:
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3),
-        ]
-        scored = Pipeline(stages=stages).fit(training).transform(present)
-    return scored.select(*histories.columns, F.col("prediction").alias("churn_probability"))
+    """The histories at the cutoff with a ``churn_probability``, by logistic regression.
+
+    The prior puts the odds of buying again at the customer's pace. The regression learns a
+    correction to that, so the same model serves a shop with any amount of history.
+    """
+    measures = ("recency_days", "tenure_days", "orders", "recent_orders", "pace")
+    features = [
+        "1",
+        *(f"log1p({name})" for name in measures),
+        "log1p(recency_days * orders / (tenure_days + 30))",
+        _PRIOR_LOG_ODDS,
+    ]
+    log_odds = _fit_log_odds(histories.where("periods_back > 0"), features)
+    return histories.where("periods_back = 0").withColumn("churn_probability", _chance(log_odds))
+
+
+def _fit_log_odds(training: DataFrame, features: list[str]) -> Column:
+    """Ridge-penalised Newton steps, each one aggregation. A step that overshoots is halved."""
+    size = len(features)
+    examples = training.selectExpr("*", *(f"double({f}) AS x{n}" for n, f in enumerate(features)))
+    upper = np.triu_indices(size)
+    sums = [
+        "sum(weight * (greatest(z, 0) + log1p(exp(-abs(z))) - z * int(churned)))",
+        *(f"sum(weight * (p - int(churned)) * x{n})" for n in range(size)),
+        *(f"sum(weight * p * (1 - p) * x{m} * x{n})" for m, n in zip(*upper, strict=True)),
+    ]
+
+    def log_odds(weights: np.ndarray) -> Column:
+        terms = [f"{weight:.17e} * {f}" for weight, f in zip(weights, features, strict=True)]
+        return F.expr(" + ".join([_PRIOR_LOG_ODDS, *terms]))
+
+    weights, step, lowest_loss = np.zeros(size), np.zeros(size), np.inf
+    for _ in range(_MAX_NEWTON_STEPS):
+        trial = weights + step
+        scored = examples.withColumn("z", log_odds(trial)).withColumn("p", _chance(F.col("z")))
+        found = np.array([value or 0.0 for value in scored.selectExpr(*sums).first()])
+        loss = found[0] + _RIDGE * trial @ trial / 2
+        if loss > lowest_loss:
+            step /= 2
+            continue
+        slope, curvature = found[1 : size + 1] + _RIDGE * trial, np.zeros((size, size))
+        curvature[upper] = curvature.T[upper] = found[size + 1 :]
+        weights, lowest_loss = trial, loss
+        step = -np.linalg.solve(curvature + _RIDGE * np.eye(size), slope)
+        if -step @ slope <= _LOSS_TOLERANCE * loss:
+            break
+    return log_odds(weights + step)
+
+
+def _chance(log_odds: Column) -> Column:
+    return (1 + F.tanh(log_odds / 2)) / 2
 
 
 def churn_metrics(scores: DataFrame) -> DataFrame:
@@ -118,12 +154,14 @@ def value_forecast(histories: DataFrame) -> DataFrame:
 
     A buyer is expected to keep their pace and ticket, scaled by how buyers did in earlier periods.
     """
-    buyers = histories.where("periods_back > 0 and not churned")
-    shop_ticket = buyers.agg(fraction(F.sum("past_gross"), F.sum("orders"))).first()[0] or 0.0
+    buyers, weight = histories.where("periods_back > 0 and not churned"), F.col("weight")
+    known = histories.where("periods_back = 0")
+    shop_ticket = known.agg(fraction(F.sum("past_gross"), F.sum("orders"))).first()[0] or 0.0
     ticket = (F.col("past_gross") + _PRIOR_ORDERS * shop_ticket) / (F.col("orders") + _PRIOR_ORDERS)
     run_rate = F.col("pace") * F.greatest(ticket, F.lit(0.0))
-    scale = buyers.agg(F.coalesce(fraction(F.sum("actual_gross"), F.sum(run_rate)), F.lit(1.0)))
-    expected = (1 - F.col("churn_probability")) * run_rate * max(scale.first()[0], 0.0)
+    outturn = fraction(F.sum(weight * F.col("actual_gross")), F.sum(weight * run_rate))
+    scale = buyers.agg(F.coalesce(outturn, F.lit(1.0))).first()[0]
+    expected = (1 - F.col("churn_probability")) * run_rate * max(scale, 0.0)
     return churn_scores(histories).select(
         "customer_id", "previous_gross", "actual_gross", expected.alias("predicted_gross")
     )

@@ -1,8 +1,8 @@
 """Daily revenue per category, forecast from its recent level and the shop's weekly rhythm."""
 
 from datetime import date, timedelta
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +13,12 @@ from tillbook.staging.questions import category_revenue
 
 HORIZON_DAYS = 28
 
-_HISTORY_DAYS = 364
-# A day's weight in the level halves every two weeks.
-_DAILY_DECAY = 0.5 ** (1 / 14)
+# The level mostly follows the last weeks. The weekly rhythm, and a twentieth of the level, rest on
+# the whole history. These are the days after which a day's weight in each has halved.
+_RECENT_HALF_LIFE, _LASTING_HALF_LIFE = 14, 364
+_LASTING_WEIGHT = 0.002
+# Each weekday starts out with this many average days, so a young shop's factors stay near 1.
+_PRIOR_DAYS = 2
 
 
 def forecast_categories(
@@ -29,20 +32,18 @@ def forecast_categories(
     daily = materialize(category_revenue(categorized_items, "order_date"))
     age = days_until(cutoff, "order_date")
     training = daily.where(age >= 0)
-    gross = F.when(age < _HISTORY_DAYS, F.col("gross_revenue").cast("double"))
+    gross = F.col("gross_revenue").cast("double")
 
-    # The whole shop's gross as one number per day of the last year, newest first.
-    by_age = training.groupBy(F.least(age, F.lit(_HISTORY_DAYS - 1))).agg(F.sum(gross))
-    shop_days = dict(by_age.collect())
-    series = [shop_days.get(days) or 0.0 for days in range(max(shop_days, default=0) + 1)]
-    factors = _weekday_factors(series)
+    # The whole shop's gross as one number per calendar day, newest first.
+    shop_days = dict(training.groupBy(age).agg(F.sum(gross)).collect())
+    ages = np.arange(max(shop_days, default=0) + 1)
+    factors = _weekday_factors(ages, np.array([shop_days.get(days, 0.0) for days in ages]))
 
-    exposure = sum(_DAILY_DECAY**days * factors[days % 7] for days in range(len(series)))
-    level = F.sum(F.pow(_DAILY_DECAY, age) * gross) / exposure
+    level = F.sum(_level_weight(age) * gross) / float(_level_weight(ages) @ factors[ages % 7])
     future = [
         F.struct(
             F.lit(cutoff + timedelta(days)).alias("order_date"),
-            F.lit(factors[-days % 7]).alias("factor"),
+            F.lit(float(factors[-days % 7])).alias("factor"),
         )
         for days in range(1, horizon + 1)
     ]
@@ -60,10 +61,16 @@ def forecast_categories(
     )
 
 
-def _weekday_factors(series: list[float]) -> list[float]:
-    """How each of the seven weekdays compares with an average day; flat for under two weeks."""
-    if len(series) >= 14:
-        means = [max(fmean(series[start::7]), 0.0) for start in range(7)]
-        if any(means):
-            return [mean / fmean(means) for mean in means]
-    return [1.0] * 7
+def _level_weight(age):
+    """The weight of a day in the level, for a column or an array of ages."""
+    return 0.5 ** (age / _RECENT_HALF_LIFE) + _LASTING_WEIGHT * 0.5 ** (age / _LASTING_HALF_LIFE)
+
+
+def _weekday_factors(ages: np.ndarray, gross: np.ndarray) -> np.ndarray:
+    """How each of the seven weekdays compares with an average day."""
+    weights = 0.5 ** (ages / _LASTING_HALF_LIFE)
+    days = np.bincount(ages % 7, weights, 7)
+    earned = np.bincount(ages % 7, weights * gross, 7).clip(0)
+    in_average_days = earned / (earned.sum() or 1) * days.sum()
+    factors = (in_average_days + _PRIOR_DAYS) / (days + _PRIOR_DAYS)
+    return factors / factors.mean()
