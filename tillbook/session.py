@@ -84,9 +84,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder.
 
     Its readers can prune columns, and the planner knows its true size when it chooses a join.
+    The table gets a new folder, which is removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession)
+    folder, context = scratch_folder(rows.sparkSession), rows.sparkSession.sparkContext
     rows.write.parquet(folder)
+    made = context._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(made)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
