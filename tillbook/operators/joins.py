@@ -9,11 +9,16 @@ from tillbook.session import checkpoint, shuffle_partitions
 # For rows of an id or a file path, this is one or two hundred megabytes on each executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Up to this many ids are handed to a scan as a filter, so that it skips the pages without them.
+_MAX_LISTED_IDS = 200
+
 # An id is hot if it has this share of a table's rows and this many. So about 100 at most are.
 _HOT_SHARE = 0.01
 _HOT_ROWS = 10_000
 _PROBED_SHARE = 0.01
 
+_COPIES_AT_ONCE = 100_000
+
 
 def lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one id may be very frequent, to a table keyed by that id.
@@ -44,11 +49,11 @@ def salted_lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inn
     Adaptive execution measures partitions in compressed bytes, and copies compress to almost
     nothing. So hot values of the first key are found by counting: their rows are dealt out over
     all tasks, and their row of ``other`` is repeated for each. The count is an estimate from a
-    part of the ids, which decides only where rows are joined, never which.
-
-    ``rows`` must not come out of a shuffle: a task that is run again has to meet them in the same
-    order to deal them out in the same way.
+    part of the ids, which decides only where rows are joined, never which. If ``other`` is small
+    enough to broadcast, nothing is counted or shuffled.
     """
+    if fits_broadcast(other):
+        return lookup(rows, F.broadcast(other), *keys, how=how)
     key = F.col(keys[0])
     probed = rows.select(key).sample(_PROBED_SHARE, seed=0).groupBy(key).count()
     hot_from = probed.agg(F.greatest(F.sum("count") * _HOT_SHARE, F.lit(_HOT_ROWS * _PROBED_SHARE)))
@@ -56,12 +61,50 @@ def salted_lookup(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inn
     is_hot = F.array_contains(hot_ids.scalar(), key)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("long")
 
-    dealt = rows.withColumn("_salt", F.monotonically_increasing_id() % salts)
+    dealt = rows.withColumn("_salt", F.pmod(_row_place(rows), salts))
     repeated = other.withColumn("_salt", F.sequence(F.lit(0), salts - 1))
     repeated = repeated.withColumn("_salt", F.explode("_salt"))
     return lookup(dealt, repeated, *keys, "_salt", how=how).drop("_salt")
 
 
+def _row_place(rows: DataFrame) -> Column:
+    """A number that differs between copies of a row, and is the same when a task is run again.
+
+    For the rows of one file scan it is their place in the files, which lets filters through to the
+    scan. Other rows are numbered as they come, so they must not come out of a shuffle unordered.
+    """
+    sources = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if sources.size() == 1 and sources.head().name() == "_metadata":
+        place = rows.metadataColumn("_metadata")
+        return F.xxhash64(place["file_path"], place["row_index"])
+    return F.monotonically_increasing_id()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts ``rows`` within the session's size limit for broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def join_raw_rows(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Every pair of rows with the same id, where both sides may hold any number of copies.
+
+    The copies in ``other`` are counted before the join and repeated after it.
+    """
+    counted = other.groupBy(other.columns).agg(F.count("*").alias("_copies"))
+    return repeat_rows(salted_lookup(rows, counted, key), "_copies")
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive ``copies`` say, however many, and without that column."""
+    last = F.least(F.col("_first") + _COPIES_AT_ONCE - 1, copies)
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))))
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
+        .drop(copies, "_first", "_copy")
+    )
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute narrow ``rows`` and count them: a few are broadcast, more are shuffled as usual.
 
@@ -73,5 +116,17 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def restrict_to(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose id occurs in ``changes``. Few changes cost a scan, but no shuffle."""
-    return lookup(rows, broadcast_if_small(changes.select(key).distinct()), key, how="left_semi")
+    """The ``rows`` whose id occurs in ``changes``.
+
+    Few changes cost a scan but no shuffle, and very few read only the pages that hold their ids.
+    """
+    ids = broadcast_if_small(changes.select(key).distinct())
+    if (is_listed := one_of(ids, key)) is not None:
+        return rows.where(is_listed)
+    return lookup(rows, ids, key, how="left_semi")
+
+
+def one_of(changes: DataFrame, key: str) -> Column | None:
+    """A filter for the ids in ``changes`` that a scan can use; ``None`` if there are too many."""
+    ids = [row[0] for row in changes.select(key).distinct().limit(_MAX_LISTED_IDS + 1).collect()]
+    return F.col(key).isin(ids) if len(ids) <= _MAX_LISTED_IDS else None
