@@ -9,18 +9,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import fraction
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import Baskets
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_lookup
 from tillbook.session import materialize
 
 
 def sale_baskets(items: DataFrame, valid_orders: DataFrame) -> Baskets:
-    """The baskets of all sales, with known and unknown products alike.
-
-    Repeats collapse before the join, so the number of products bounds the largest order.
-    """
-    lines = items.select("order_id", "product_id").distinct()
-    sold = lines.join(valid_orders.hint("merge"), "order_id", "left_semi")
-    return Baskets(sold.toDF("basket", "item"))
+    """The baskets of all sales, with known and unknown products alike."""
+    sold = salted_lookup(items, valid_orders.select("order_id"), "order_id", how="left_semi")
+    return Baskets(sold.select("order_id", "product_id").distinct().toDF("basket", "item"))
 
 
 def _orders_needed(baskets: Baskets, min_orders: int, min_share: Fraction) -> int:

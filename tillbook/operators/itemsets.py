@@ -7,12 +7,12 @@ whether it holds sets that can still become frequent. Nothing is capped or sampl
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import counts
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_lookup
 from tillbook.session import materialize, shuffle_partitions
 
 SHORT_BASKET_ITEMS = 16
@@ -29,29 +29,26 @@ class Baskets:
     """
 
     def __init__(self, lines: DataFrame, short_items: int = SHORT_BASKET_ITEMS):
-        self._rows = materialize(
-            lines.withColumn("size", F.count("*").over(Window.partitionBy("basket")))
-            .withColumn("long_item", F.when(F.col("size") > short_items, F.col("item")))
-            .groupBy("basket", "size", "long_item")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        )
-        self._short = self._rows.where(F.col("long_item").isNull()).select("items")
-        self._long = self._rows.select("basket", "size", F.col("long_item").alias("item")).dropna()
+        lines = materialize(lines)
+        self._sizes = materialize(lines.groupBy("basket").agg(F.count("*").alias("size")))
+        long_sizes = materialize(self._sizes.where(F.col("size") > short_items))
+        self._long = materialize(salted_lookup(lines, long_sizes, "basket"))
+        short = salted_lookup(lines, long_sizes, "basket", how="left_anti").groupBy("basket")
+        as_arrays = short.agg(F.sort_array(F.collect_list("item")).alias("items"))
+        self._short = materialize(as_arrays.select("items"))
 
     @cached_property
     def count(self) -> int:
         """The number of baskets."""
-        is_short = F.col("long_item").isNull()
-        long_baskets = F.count_distinct(F.when(~is_short, F.col("basket")))
-        return self._rows.agg(F.count_if(is_short) + long_baskets).first()[0]
+        return self._sizes.count()
 
     @cached_property
     def supports(self) -> DataFrame:
         """For each ``item``, the baskets that hold it: all (``support``) and the long ones."""
         return materialize(
-            self._rows.select("long_item", F.explode("items").alias("item"))
+            union_all([self._long, self._short.select(F.explode("items").alias("item"))])
             .groupBy("item")
-            .agg(F.count("*").alias("support"), F.count("long_item").alias("long_support"))
+            .agg(F.count("*").alias("support"), F.count("size").alias("long_support"))
         )
 
     def frequent_pairs(self, needed: Column) -> DataFrame:
