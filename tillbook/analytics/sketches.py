@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import counts
 from tillbook.operators.joins import lookup
+from tillbook.session import materialize
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -52,19 +53,29 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     sales: DataFrame, customers: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Approximate percentiles of gross per country. Unknown customers have a null country."""
+    """Approximate percentiles of gross per country. Unknown customers have a null country.
+
+    The sketch works on doubles, so each of its answers is traced back to the gross of a real sale.
+    """
+    countries = customers.select("customer_id", "country")
+    grosses = materialize(
+        lookup(sales, countries, "customer_id", how="left").select("country", "gross_revenue")
+    )
+    group, rounded = F.struct("country").alias("group"), F.col("gross_revenue").cast("double")
     shares = [percentile / 100 for percentile in percentiles]
-    values = F.percentile_approx("gross_revenue", shares, _QUANTILE_ACCURACY)
-    return (
-        lookup(sales, customers.select("customer_id", "country"), "customer_id", how="left")
-        .groupBy("country")
+    values = F.percentile_approx(rounded, shares, _QUANTILE_ACCURACY)
+    estimates = materialize(
+        grosses.groupBy(group)
         .agg(
             F.count("*").alias("total_orders"),
             F.map_from_arrays(F.lit(list(percentiles)), values).alias("quantiles"),
         )
-        .select("*", F.explode("quantiles").alias("percentile", "order_value"))
-        .select("country", "percentile", "total_orders", "order_value")
+        .select("group", "total_orders", F.explode("quantiles").alias("percentile", "estimate"))
     )
+    real = grosses.groupBy(group, rounded.alias("estimate"))
+    return estimates.join(
+        real.agg(F.min("gross_revenue").alias("order_value")), ["group", "estimate"]
+    ).select("group.country", "percentile", "total_orders", "order_value")
 
 
 def dominant_products(sold_items: DataFrame, min_share: float = 0.0045) -> DataFrame:
