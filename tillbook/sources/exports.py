@@ -2,6 +2,7 @@
 
 A *landing folder* holds one subfolder per export, named by its date (``2026-05-01``). A *data
 file* in it is named by its table and a number (``order_items 2.csv``). Other files are ignored.
+A large data file may be a folder of that name, which holds it in numbered parts.
 """
 
 import hashlib
@@ -22,8 +23,9 @@ from tillbook.sources.schemas import RAW_TABLES, TableSpec
 _EXPORT_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def _data_file_name(spec: TableSpec) -> str:
-    return rf"{spec.entity} [0-9]+\.csv"
+def data_file_name(*specs: TableSpec) -> str:
+    """The pattern of the names of these tables' data files."""
+    return rf"(?:{'|'.join(spec.entity for spec in specs)}) [0-9]+\.csv"
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Export:
 
     def data_files(self, spec: TableSpec) -> list[FileInfo]:
         """The files that hold a table."""
-        return [file for file in self.files if re.fullmatch(_data_file_name(spec), file.name)]
+        return [file for file in self.files if re.fullmatch(data_file_name(spec), file.name)]
 
     def paths(self, spec: TableSpec) -> list[str]:
         """The full paths of the files that hold a table."""
@@ -73,8 +75,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def stream_lines(spark: SparkSession, landing: str, spec: TableSpec, batch_bytes: int) -> DataFrame:
     """The lines of a table's files as they land. Pass each batch to :func:`number_lines`."""
     lines = _scan(file_stream(spark, batch_bytes), f"{landing}/*/{spec.entity} *.csv")
-    data_file = f"/{_EXPORT_NAME}/{_data_file_name(spec)}$".replace(" ", "%20")
-    return lines.where(F.col("file_path").rlike(data_file))
+    return lines.where(F.col("file_path").rlike(_data_path(_EXPORT_NAME, spec)))
+
+
+def _data_path(export: str, *specs: TableSpec) -> str:
+    """The pattern of a scanned path, with groups for the export and the data file."""
+    return f"/({export})/({data_file_name(*specs)})(?:/[^/]*)?$".replace(" ", "%20")
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -95,8 +101,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """
     split = ["file_path", "split_start"]
     lines = scanned.withColumn("row_id", F.monotonically_increasing_id())
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    path = F.split("file_path", "/")
+    path = F.regexp_replace("file_path", _data_path("[^/]*", *RAW_TABLES), "/$1/$2")
+    in_order = Window.partitionBy(path).orderBy(F.length("file_path"), *split)
+    lines_so_far, path = F.sum("lines").over(in_order), F.split(path, "/")
     splits = (
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))

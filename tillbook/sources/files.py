@@ -42,14 +42,16 @@ class Folder:
         return sorted(status.getPath().getName() for status in statuses)
 
     def files(self) -> list[FileInfo]:
-        """The files directly in the folder, sorted by name."""
+        """The files in the folder, sorted by name. A subfolder counts as one file in parts."""
         if not self.exists():
             raise FileNotFoundError(f"there is no folder {self.path}")
-        return sorted(
-            FileInfo(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._at(""))
-            if status.isFile()
-        )
+        found = []
+        for entry in self._fs.listStatus(self._at("")):
+            parts = [entry] if entry.isFile() else list(self._fs.listStatus(entry.getPath()))
+            size = sum(part.getLen() for part in parts)
+            modified = max((part.getModificationTime() for part in parts), default=0)
+            found.append(FileInfo(entry.getPath().getName(), size, modified))
+        return sorted(found)
 
     def read_json(self, relative: str) -> Any:
         """The content of a small JSON file."""
