@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
-from tillbook.functions.money import or_zero, total
+from tillbook.functions.money import or_zero, total, totals
+from tillbook.operators.dedup import smallest_per_key
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import salted_lookup
 
 TWIN_KEY = ("order_id", "amount", "payment_date", "payment_method")
@@ -113,3 +115,29 @@ def refunds_by_order_status(refunds: DataFrame, ledger: DataFrame) -> DataFrame:
             or_zero(F.sum("amount")).alias("refund_amount"),
         )
     )
+
+
+def refund_audit(orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Canceled orders that still hold money, and orders, known or not, that paid back too much."""
+    captures = payments.where(rules.is_capture()).selectExpr("order_id", "amount AS total_captured")
+    movements = union_all([captures, refunds.selectExpr("order_id", "amount AS total_refunded")])
+    balance = F.col("total_captured") - F.col("total_refunded")
+    finding = F.when(rules.is_canceled() & (balance > 0), "refund_due").when(
+        (F.col("total_refunded") > 0) & (balance < 0), "over_refunded"
+    )
+    return (
+        movements.groupBy("order_id")
+        .agg(*totals("total_captured", "total_refunded"))
+        .join(smallest_per_key(orders, "order_id").hint("merge"), "order_id", "left")
+        .where(finding.isNotNull())
+        .select(
+            "order_id",
+            "customer_id",
+            F.col("status").alias("order_status"),
+            "canceled_at",
+            "total_captured",
+            "total_refunded",
+            balance.alias("balance"),
+            finding.alias("finding"),
+        )
+    )

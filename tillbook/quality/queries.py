@@ -12,7 +12,7 @@ from tillbook.operators.frames import union_all
 from tillbook.quality import catalog, checks, detectors, payments
 from tillbook.quality.profile import profile_columns
 from tillbook.rules import REPORTING_DATE
-from tillbook.sources.schemas import PRODUCT_SNAPSHOTS, RAW_TABLES
+from tillbook.sources.schemas import ORDERS, PRODUCT_SNAPSHOTS, RAW_TABLES
 from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.products import label_uncategorized
 from tillbook.staging.shop import Shop
@@ -98,6 +98,12 @@ def refunds_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.refunds_by_order_status(shop.refunds, shop.ledger)
 
 
+def audit_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canceled orders whose money is not paid back, and orders refunded beyond their captures."""
+    shop = Shop.in_folder(spark, data_dir)
+    return payments.refund_audit(shop.source.read(ORDERS), shop.payments, shop.refunds)
+
+
 def remove_duplicate_captures(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
