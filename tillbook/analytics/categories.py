@@ -11,23 +11,23 @@ from tillbook.session import checkpoint
 from tillbook.staging.questions import category_revenue
 
 
-def revenue_share(product_months: DataFrame) -> DataFrame:
+def revenue_share(sold_categories: DataFrame) -> DataFrame:
     """Each category's gross revenue in percent of the total, which has a row of its own."""
     mix = checkpoint(
-        with_total_row(category_revenue(product_months), "category", "gross_revenue")
+        with_total_row(category_revenue(sold_categories), "category", "gross_revenue")
     )
     overall = mix.where("is_total").select("gross_revenue").scalar()
     return mix.withColumn("share_pct", percentage("gross_revenue", overall, 1))
 
 
-def rank_by_month(product_months: DataFrame) -> DataFrame:
+def rank_by_month(sold_categories: DataFrame) -> DataFrame:
     """Each category's rank and share in each month, and its rank in the calendar month before."""
     month = Window.partitionBy("order_month")
     history = Window.partitionBy("category").orderBy("order_month")
     start = month_start("order_month")
     follows_directly = months_apart(start, F.lag(start).over(history)) == 1
     return (
-        category_revenue(product_months, "order_month")
+        category_revenue(sold_categories, "order_month")
         .withColumn(
             "revenue_rank", F.row_number().over(month.orderBy(F.desc("gross_revenue"), "category"))
         )

@@ -85,12 +85,12 @@ def order_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of gross revenue, with a total row."""
-    return categories.revenue_share(Shop.in_folder(spark, data_dir).product_months)
+    return categories.revenue_share(Shop.in_folder(spark, data_dir).sold_categories)
 
 
 def category_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories ranked by revenue within each month, to see the mix shift."""
-    return categories.rank_by_month(Shop.in_folder(spark, data_dir).product_months)
+    return categories.rank_by_month(Shop.in_folder(spark, data_dir).sold_categories)
 
 
 def category_product_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

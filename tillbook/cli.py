@@ -9,15 +9,22 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.incremental.change_feed import apply_exports
 from tillbook.incremental.loads import LateLoad
-from tillbook.marts.definitions import MARTS
-from tillbook.plans import quarantine, raw_load, refresh, staging_layer, trusted_layer, validation
+from tillbook.plans import (
+    quarantine,
+    raw_load,
+    refresh,
+    serving,
+    staging_layer,
+    trusted_layer,
+    validation,
+)
 from tillbook.quality.checks import CheckFailed
 from tillbook.registry import all_queries
 from tillbook.session import build_session, local_session
 from tillbook.sources.exports import Export, find_exports
 from tillbook.sources.inputs import ParquetFolder
-from tillbook.sources.metastore import register_tables
 from tillbook.sources.schemas import SchemaMismatch
 from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.shop import Shop
@@ -52,6 +59,20 @@ def _load_all(spark: SparkSession, args: argparse.Namespace) -> bool:
     return bool(outcomes) and raw_load.succeeded(outcomes[max(outcomes)])
 
 
+def _serve(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load one export folder like 'load', then bring the marts in line with the raw tables."""
+    export = Export.open(spark, args.export, args.export_date)
+    outcomes = serving.serve_export(export, Warehouse(spark, args.target), args.as_of)
+    _emit(raw_load.run_report(spark, {export.export_date: outcomes}), args)
+    return raw_load.succeeded(outcomes)
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Keep the raw tables current from the differences between successive exports."""
+    _emit(apply_exports(find_exports(spark, args.landing), Warehouse(spark, args.target)), args)
+    return True
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load the good lines of every export, or of one, and set the bad ones aside."""
     exports = find_exports(spark, args.landing)
@@ -97,9 +118,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Point the cluster's catalog at the present version of the marts, or of the named tables."""
-    names = args.names or [mart.name for mart in MARTS]
-    register_tables(Warehouse(spark, args.target), names, args.database)
+    """Show the tables and staging views in a catalog database, where they follow every change."""
+    warehouse = Warehouse(spark, args.target)
+    everything = staging_layer.attach(warehouse)
+    warehouse.share(args.names or everything, args.database)
     return True
 
 
@@ -159,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", _load, "export", "--target", "--export-date")
     add("load-all", _load_all, "landing", "--target")
+    add("serve", _serve, "export", "--target", "--export-date", "--as-of")
+    add("feed", _feed, "landing", "--target")
     add("quarantine", _quarantine, "landing", "--target", "--export-date")
     add("refresh", _refresh, "landing", "--target", "--as-of")
     add("staging", _staging, "--target", "--data")
@@ -168,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
 
     register = add("register", _register, "--target")
     register.add_argument("database", help="catalog database; created if need be")
-    register.add_argument("names", nargs="*", help="tables (default: the four marts)")
+    register.add_argument("names", nargs="*", help="tables and views (default: all)")
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -5,10 +5,18 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Matches any character that is not Unicode white space.
+VISIBLE = r"\P{IsWhite_Space}"
+
+
+def sql_literal(text: str) -> str:
+    """The text as a string constant of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
 def is_blank(name: str) -> Column:
     """Whether the text is null, empty or only Unicode white space; ``trim`` knows only spaces."""
-    return F.col(name).isNull() | ~F.col(name).rlike(r"\P{IsWhite_Space}")
+    return F.col(name).isNull() | ~F.col(name).rlike(VISIBLE)
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Keep stored tables current from loads of new and changed rows.
 
-The raw tables are the first load. A later load appears complete and carries whole rows, which
-replace all earlier rows with the same id. Each stored table notes the loads it holds in the same
-step that changes its rows, so a job that stops anywhere resumes without skipping a load or applying
-one twice.
+The raw tables are the first load. A later load carries whole rows, which replace all earlier rows
+with the same id. Each stored table notes a receipt for each load it holds, in the same step that
+changes its rows. So a job that stops anywhere resumes without skipping a load or applying one
+twice, and notices a load that has grown or changed since it was applied.
 """

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions.money import total
 from tillbook.incremental.loads import distinct_periods
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import lookup
-from tillbook.session import materialize
+from tillbook.operators.joins import lookup, one_of, restrict_to
+from tillbook.session import in_parallel, materialize
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import LOADS, ORDER_ITEMS, ORDERS, PAYMENTS, REFUNDS, TableSpec
 from tillbook.staging.orders import order_ledger
@@ -19,47 +19,83 @@ from tillbook.staging.shop import Shop
 
 BEFORE, AFTER = -1, 1
 
-_STATE_KEY = ("order_id", "load_date", "sign")
+_LEDGER_INPUTS = (ORDERS, ORDER_ITEMS, PAYMENTS, REFUNDS)
 
 
-def available_loads(source: TableSource) -> list[date]:
-    """The dates on which any of the four tables got a load."""
-    return distinct_periods(source.read(spec) for spec in LOADS.values())
+def ledger_changes(source: TableSource, ledger: DataFrame, loads: Sequence[date]) -> DataFrame:
+    """For each load, the ledger rows it withdraws (``sign`` -1) and puts in their place (+1).
 
+    ``ledger`` holds everything before the first of ``loads``. A load touches the orders that its
+    rows name and those that the replaced rows named, as when an item moves to another order. Only
+    these orders are worked out, for all loads in one pass, and those that come out the same are
+    left out.
+    """
+    rows, touched = _touched_orders(source, loads)
+    load = F.col("load_date")
+    states = [
+        _with_replacement_date(lookup(rows[spec], touched, "order_id"), source, spec)
+        .withColumn("load_date", F.explode("load_dates"))
+        .where(_holds_after(load))
+        .select(*spec.columns, "load_date")
+        for spec in _LEDGER_INPUTS
+    ]
+    before = restrict_to(ledger, touched, "order_id")
+    after = order_ledger(*states, key=("order_id", "load_date"))
+    versions = union_all([before, after]).join(touched, "order_id")
+
+    # Each version is put in by its own load, and withdrawn by the next that touches its order.
+    next_load = F.array_min(F.filter("load_dates", lambda day: load.isNull() | (day > load)))
+    effects = F.explode(F.create_map(F.lit(AFTER), load, F.lit(BEFORE), next_load))
+    signed = versions.select(*ledger.columns, effects.alias("sign", "load_date"))
+    netted = signed.where(load.isNotNull()).groupBy(*ledger.columns, "load_date")
+    return netted.agg(F.sum("sign").alias("sign")).where("sign != 0")
 
-def ledger_changes(source: TableSource, loads: Sequence[date]) -> DataFrame:
-    """For each load, the ledger rows it withdraws (``sign`` -1) and puts in their place (+1).
 
-    A load touches the orders that its rows name and those that the replaced rows named, as when
-    an item moves to another order. Only these orders are worked out, as of just before and just
-    after the load, and for all loads in one pass. Orders that come out the same are left out.
+def _touched_orders(
+    source: TableSource, loads: Sequence[date]
+) -> tuple[dict[TableSpec, DataFrame], DataFrame]:
+    """Rows of each table that include all of the touched orders, and these orders' ``load_dates``.
+
+    For a small load one filtered scan of each table finds both, unless a row has changed its order.
     """
-    sent = {spec: _rows_ever_sent(source, spec) for spec in LOADS}
+    new = {s: source.read(LOADS[s]).where(F.col("load_date").isin(list(loads))) for s in LOADS}
+    named = union_all(rows.select("order_id") for rows in new.values())
+    is_named = one_of(named, "order_id")
+
+    def nearby(spec: TableSpec) -> DataFrame:
+        rows = _rows_ever_sent(source, spec)
+        if is_named is None or (is_sent_again := one_of(new[spec], spec.id_column)) is None:
+            return rows
+        return materialize(rows.where(is_named | is_sent_again))
+
+    found = dict(zip(LOADS, in_parallel(source.spark, nearby, LOADS), strict=True))
     touches = union_all(
         _with_replacement_date(rows, source, spec, how="inner").select(
             "order_id", F.explode(F.array("loaded_on", "replaced_on")).alias("load_date")
         )
-        for spec, rows in sent.items()
+        for spec, rows in found.items()
     )
     touched = materialize(
         touches.where(F.col("load_date").isin(list(loads)))
         .groupBy("order_id")
         .agg(F.collect_set("load_date").alias("load_dates"))
     )
-    as_of = F.when(F.col("sign") == AFTER, F.col("load_date")).otherwise(F.date_sub("load_date", 1))
-    has_arrived = F.col("loaded_on").isNull() | (F.col("loaded_on") <= as_of)
-    still_holds = F.col("replaced_on").isNull() | (F.col("replaced_on") > as_of)
-    states = [
-        _with_replacement_date(lookup(sent[spec], touched, "order_id"), source, spec)
-        .withColumn("load_date", F.explode("load_dates"))
-        .withColumn("sign", F.explode(F.lit([BEFORE, AFTER])))
-        .where(has_arrived & still_holds)
-        .select(*spec.columns, "load_date", "sign")
-        for spec in (ORDERS, ORDER_ITEMS, PAYMENTS, REFUNDS)
-    ]
-    ledger = order_ledger(*states, key=_STATE_KEY)
-    netted = ledger.groupBy(ledger.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-    return netted.where(F.col("sign") != 0)
+    if is_named is not None and not touched.where(~is_named).isEmpty():
+        found = {spec: _rows_ever_sent(source, spec) for spec in LOADS}
+    return found, touched
+
+
+def rows_after(source: TableSource, spec: TableSpec, load: date | None) -> DataFrame:
+    """A raw table as it stands after a load; without one, as it was exported."""
+    if load is None or spec not in LOADS:
+        return source.read(spec)
+    dated = _with_replacement_date(_rows_ever_sent(source, spec), source, spec)
+    return dated.where(_holds_after(F.lit(load))).select(*spec.columns)
+
+
+def _holds_after(load: Column) -> Column:
+    has_arrived = F.col("loaded_on").isNull() | (F.col("loaded_on") <= load)
+    return has_arrived & (F.col("replaced_on").isNull() | (F.col("replaced_on") > load))
 
 
 def _rows_ever_sent(source: TableSource, spec: TableSpec) -> DataFrame:
@@ -80,10 +116,11 @@ def _with_replacement_date(
 
 def monthly_restatement(source: TableSource) -> DataFrame:
     """Sales, gross and net of each month before and after each load that changed them."""
-    exported = Shop(source).ledger.withColumn("sign", F.lit(AFTER))
-    sign = F.col("sign")
+    exported, sign = materialize(Shop(source).ledger), F.col("sign")
+    loads = distinct_periods(source.read(spec) for spec in LOADS.values())
+    changes = ledger_changes(source, exported, loads)
     steps = (
-        union_all([exported, ledger_changes(source, available_loads(source))])
+        union_all([exported.withColumn("sign", F.lit(AFTER)), changes])
         .where(rules.is_sale())
         .groupBy("load_date", "order_month")
         .agg(

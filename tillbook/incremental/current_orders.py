@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.incremental.loads import applied_loads, distinct_periods, loads_after
+from tillbook.incremental.loads import held_receipts, receipts
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.joins import restrict_to
 from tillbook.sources.inputs import TableSource
@@ -19,16 +19,20 @@ _VALUES = [name for name in ORDERS.columns if name != ORDERS.id_column]
 
 
 def merge_order_updates(source: TableSource, warehouse: Warehouse) -> DataFrame:
-    """Merge all loads not yet merged; return the orders with what changed since the export."""
-    table = warehouse.table(TABLE)
-    if not table.exists():
+    """Merge all loads not yet merged; return the orders with what changed since the export.
+
+    If a merged load has grown or changed since, all loads are merged again from the export.
+    """
+    table, incoming = warehouse.table(TABLE), source.read(LOADS[ORDERS])
+    present = receipts([incoming])
+    if not (table.exists() and held_receipts(table).items() <= present.items()):
         exported = smallest_per_key(source.read(ORDERS), "order_id").withColumns(
             {"last_load_date": F.lit(None).cast("date"), "original": F.struct(*_VALUES)}
         )
-        table.upsert(exported, "order_id")
-    incoming = source.read(LOADS[ORDERS])
-    for load in sorted(set(distinct_periods([incoming])).difference(applied_loads(table))):
-        merge_load(table, incoming.where(F.col("load_date") == load), load)
+        table.upsert(exported, "order_id", afresh=True)
+    for load in sorted(present.keys() - held_receipts(table).keys()):
+        rows = incoming.where(F.col("load_date") == load)
+        merge_load(table, rows, date.fromisoformat(load), present[load])
 
     change_type = (
         F.when(F.col("original").isNull(), "inserted")
@@ -43,7 +47,7 @@ def merge_order_updates(source: TableSource, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_load(table: Table, rows: DataFrame, load: date) -> None:
+def merge_load(table: Table, rows: DataFrame, load: date, receipt: str) -> None:
     """Merge one load. Loads may come in any order: an older one never replaces a newer version."""
     incoming = smallest_per_key(rows.select(*ORDERS.columns), "order_id")
     stored = restrict_to(table.read(), rows, "order_id")
@@ -52,4 +56,4 @@ def merge_load(table: Table, rows: DataFrame, load: date) -> None:
         .where(F.col("last_load_date").isNull() | (F.col("last_load_date") < load))
         .withColumn("last_load_date", F.lit(load))
     )
-    table.upsert(newer, "order_id", loads=loads_after(table, load))
+    table.upsert(newer, "order_id", receipts=held_receipts(table) | {str(load): receipt})

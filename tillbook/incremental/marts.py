@@ -1,9 +1,12 @@
 """Marts that are kept equal to a full rebuild by restating only what each load touches.
 
 They share a stored order ledger. For each load the ledger takes the changed orders first, and
-each mart then restates the days, customers or months that the change names on either side.
+each mart then restates the days, customers or months that the change names on either side. The
+changes are stored too, for marts that are brought up to date later. If a load arrives late, or
+grows or changes after it was applied, ledger and marts start again from the export.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Protocol
@@ -14,19 +17,30 @@ from pyspark.sql import functions as F
 from tillbook import rules
 from tillbook.functions.dates import on_any_of
 from tillbook.functions.money import totals
-from tillbook.incremental.changes import AFTER, available_loads, ledger_changes
-from tillbook.incremental.loads import applied_loads, distinct_periods, loads_after, pending_loads
+from tillbook.incremental.changes import AFTER, ledger_changes
+from tillbook.incremental.loads import (
+    Receipts,
+    can_go_on,
+    distinct_periods,
+    held_receipts,
+    receipts,
+    up_to,
+)
 from tillbook.marts.customers import customer_totals
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import union_all
+from tillbook.operators.joins import lookup, restrict_to
 from tillbook.session import materialize
 from tillbook.sources.inputs import TableSource
-from tillbook.sources.schemas import CUSTOMERS
+from tillbook.sources.schemas import CUSTOMERS, LOADS
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.orders import REVENUE_COLUMNS, first_purchases
 from tillbook.staging.shop import Shop
 
+logger = logging.getLogger(__name__)
+
 LEDGER_TABLE = "current_order_ledger"
+CHANGES_TABLE = "order_ledger_changes"
 
 
 class MaintainedMart(Protocol):
@@ -34,44 +48,45 @@ class MaintainedMart(Protocol):
 
     name: str
 
-    def build(self, table: Table, ledger: DataFrame, loads: list[date]) -> None:
+    def build(self, table: Table, ledger: DataFrame, loads: Receipts) -> None:
         """Write the mart from the whole ledger."""
 
-    def restate(
-        self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
-    ) -> None:
+    def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
         """Bring the mart in line with a ledger that already holds ``changes``."""
 
 
 def maintain(source: TableSource, warehouse: Warehouse, marts: Sequence[MaintainedMart]) -> None:
-    """Build what does not exist yet, then apply the pending loads in order."""
-    ledger = warehouse.table(LEDGER_TABLE)
-    if not ledger.exists():
-        ledger.upsert(Shop(source).ledger.sortWithinPartitions("order_date"), "order_id")
+    """Build what is missing or rests on a load that has changed, then apply the pending loads."""
+    present = receipts(source.read(spec) for spec in LOADS.values())
+    ledger, journal = warehouse.table(LEDGER_TABLE), warehouse.table(CHANGES_TABLE)
+    if not can_go_on(ledger, present):
+        if ledger.exists():
+            logger.warning("loads have changed since they were applied; starting from the export")
+        exported = Shop(source).ledger.sortWithinPartitions("order_date")
+        ledger.upsert(exported, "order_id", afresh=True)
     tables = {mart: warehouse.table(mart.name) for mart in marts}
     for mart, table in tables.items():
-        if not table.exists():
-            mart.build(table, ledger.read(), applied_loads(ledger))
-
-    available = available_loads(source)
-    pending = {table: pending_loads(table, available) for table in (ledger, *tables.values())}
-    loads = sorted(set().union(*pending.values()))
-    if not loads:
-        return
-    all_changes = materialize(ledger_changes(source, loads))
-    for load in loads:
-        changes = all_changes.where(F.col("load_date") == load).drop("load_date")
-        if load in pending[ledger]:
+        is_ahead = len(held_receipts(table)) > len(held_receipts(ledger))
+        if is_ahead or not can_go_on(table, present):
+            mart.build(table, ledger.read(), held_receipts(ledger))
+
+    if new := [date.fromisoformat(load) for load in present if load not in held_receipts(ledger)]:
+        journal.replace_partitions(ledger_changes(source, ledger.read(), new), "load_date", new)
+    for load in present:
+        if all(load in held_receipts(table) for table in (ledger, *tables.values())):
+            continue
+        changes = journal.read().where(F.col("load_date") == load).drop("load_date")
+        if load not in held_receipts(ledger):
             new_rows = changes.where(F.col("sign") == AFTER).drop("sign")
-            ledger.upsert(new_rows, "order_id", loads=loads_after(ledger, load))
+            ledger.upsert(new_rows, "order_id", receipts=up_to(present, load))
         for mart, table in tables.items():
-            if load in pending[table]:
-                mart.restate(table, ledger.read(), changes, loads_after(table, load))
+            if load not in held_receipts(table):
+                mart.restate(table, ledger.read(), changes, up_to(present, load))
 
 
 def _of_owners(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of the customers who own a changed order, or did before the change."""
-    return lookup(rows, changes.select("customer_id").distinct(), "customer_id", how="left_semi")
+    return restrict_to(rows, changes, "customer_id")
 
 
 class DailyRevenue:
@@ -79,18 +94,16 @@ class DailyRevenue:
 
     name = "current_daily_revenue"
 
-    def build(self, table: Table, ledger: DataFrame, loads: list[date]) -> None:
+    def build(self, table: Table, ledger: DataFrame, loads: Receipts) -> None:
         """Write all days."""
-        table.replace(self._days(ledger), loads=loads)
+        table.replace(self._days(ledger), receipts=loads)
 
-    def restate(
-        self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
-    ) -> None:
+    def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
         """Recompute the days that gained or lost a sale. The filter reaches the ledger's files."""
         days = distinct_periods([changes.where(rules.is_sale())], "order_date")
         is_affected = on_any_of("order_date", days)
         restated = self._days(ledger.where(is_affected))
-        table.replace(table.read().where(~is_affected).unionByName(restated), loads=loads)
+        table.replace(table.read().where(~is_affected).unionByName(restated), receipts=loads)
 
     @staticmethod
     def _days(ledger: DataFrame) -> DataFrame:
@@ -114,20 +127,33 @@ class CustomerSummary:
     def __init__(self, source: TableSource):
         self._register = source.read(CUSTOMERS).select("customer_id")
 
-    def build(self, table: Table, ledger: DataFrame, loads: list[date]) -> None:
+    def build(self, table: Table, ledger: DataFrame, loads: Receipts) -> None:
         """Write all registered customers."""
-        self._upsert(table, self._register, ledger, loads)
+        table.upsert(self._rows(self._register, ledger), "customer_id", afresh=True, receipts=loads)
 
-    def restate(
-        self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
-    ) -> None:
+    def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
         """Recompute the present and the former owners of the changed orders."""
-        self._upsert(table, _of_owners(self._register, changes), _of_owners(ledger, changes), loads)
+        rows = self._rows(_of_owners(self._register, changes), _of_owners(ledger, changes))
+        table.upsert(rows, "customer_id", receipts=loads)
+
+    def follow_register(self, warehouse: Warehouse) -> None:
+        """Give new sign-ups their rows, and rebuild if customers have left the register."""
+        table, ledger = warehouse.table(self.name), warehouse.table(LEDGER_TABLE).read()
+        sides = [
+            rows.select("customer_id", F.lit(is_new).alias("is_new"))
+            for rows, is_new in ((self._register, True), (table.read(), False))
+        ]
+        by_id = union_all(sides).groupBy("customer_id")
+        seen = by_id.agg(F.bool_and("is_new").alias("is_new"), F.bool_or("is_new").alias("stays"))
+        differences = materialize(seen.where("is_new or not stays"))
+        if not differences.where("not stays").isEmpty():
+            self.build(table, ledger, held_receipts(table))
+        elif not differences.isEmpty():
+            self.restate(table, ledger, differences, held_receipts(table))
 
     @staticmethod
-    def _upsert(table: Table, register: DataFrame, ledger: DataFrame, loads: list[date]) -> None:
-        rows = customer_totals(register.distinct(), ledger).drop("gross_revenue", "total_refunds")
-        table.upsert(rows, "customer_id", loads=loads)
+    def _rows(register: DataFrame, ledger: DataFrame) -> DataFrame:
+        return customer_totals(register.distinct(), ledger).drop("gross_revenue", "total_refunds")
 
 
 class OrderFacts:
@@ -135,21 +161,19 @@ class OrderFacts:
 
     name = "current_fact_orders"
 
-    def build(self, table: Table, ledger: DataFrame, loads: list[date]) -> None:
+    def build(self, table: Table, ledger: DataFrame, loads: Receipts) -> None:
         """Write all months."""
         facts = self._facts(ledger, first_purchases(ledger.where(rules.is_valid())))
-        table.replace(facts.hint("rebalance", "order_month"), "order_month", loads=loads)
+        table.replace(facts.hint("rebalance", "order_month"), "order_month", receipts=loads)
 
-    def restate(
-        self, table: Table, ledger: DataFrame, changes: DataFrame, loads: list[date]
-    ) -> None:
+    def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
         """Rewrite the months of the changed sales, and those where a first purchase moved."""
         their_orders = _of_owners(ledger, changes.where(rules.is_valid()))
         firsts = materialize(first_purchases(their_orders.where(rules.is_valid())))
 
         stored, changed_ids = table.read(), changes.select("order_id")
         reflagged = materialize(
-            lookup(stored, firsts, "customer_id")
+            lookup(_of_owners(stored, firsts), firsts, "customer_id")
             .where("is_new_customer != (order_date = first_order_date)")
             .withColumn("is_new_customer", ~F.col("is_new_customer"))
             .select(stored.columns)
@@ -164,7 +188,7 @@ class OrderFacts:
         outdated_ids = changed_ids.union(fresh.select("order_id"))
         affected = stored.where(F.col("order_month").isin(months))
         rows = affected.join(outdated_ids, "order_id", "left_anti").unionByName(fresh)
-        table.replace_partitions(rows, "order_month", months, loads=loads)
+        table.replace_partitions(rows, "order_month", months, receipts=loads)
 
     @staticmethod
     def _facts(ledger: DataFrame, firsts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Without a target it starts from nothing, in a scratch warehouse.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.incremental import changes, current_orders, marts, raw_tables
+from tillbook.incremental import changes, current_orders, findings, marts, raw_tables
 from tillbook.incremental.product_history import merge_snapshots
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import PRODUCT_SNAPSHOTS
@@ -46,8 +46,11 @@ def current_customer_summary(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each registered customer's totals, kept current by upserting those that a load touches."""
-    source = open_tables(spark, data_dir)
-    return _maintained(marts.CustomerSummary(source), source, target)
+    source, warehouse = open_tables(spark, data_dir), Warehouse(spark, target)
+    mart = marts.CustomerSummary(source)
+    marts.maintain(source, warehouse, [mart])
+    mart.follow_register(warehouse)
+    return warehouse.table(mart.name).read()
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +62,8 @@ def product_history(spark: SparkSession, data_dir: str, target: str | None = Non
     """The name, category and price history of each product, as dated versions."""
     snapshots = open_tables(spark, data_dir).read(PRODUCT_SNAPSHOTS)
     return merge_snapshots(snapshots, Warehouse(spark, target))
+
+
+def finding_episodes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The load with which each data-quality finding appeared, was resolved or came back."""
+    return findings.track_findings(open_tables(spark, data_dir), Warehouse(spark, target))

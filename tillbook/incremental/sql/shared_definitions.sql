@@ -1,48 +1,4 @@
--- The terms that the statements of this folder share: the shop rebuilt in full as of each load.
-WITH moment AS (
-    SELECT DATE '-infinity' AS as_of
-    UNION SELECT load_date FROM incr_orders UNION SELECT load_date FROM incr_order_items
-    UNION SELECT load_date FROM incr_payments UNION SELECT load_date FROM incr_refunds
-),
-orders_then AS (
-    FROM moment JOIN (FROM raw_orders UNION ALL BY NAME FROM incr_orders)
-        ON coalesce(load_date <= as_of, true)
-    QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, order_id)
-),
-order_items_then AS (
-    FROM moment JOIN (FROM raw_order_items UNION ALL BY NAME FROM incr_order_items)
-        ON coalesce(load_date <= as_of, true)
-    QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, order_item_id)
-),
-payments_then AS (
-    FROM moment JOIN (FROM raw_payments UNION ALL BY NAME FROM incr_payments)
-        ON coalesce(load_date <= as_of, true)
-    QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, payment_id)
-),
-refunds_then AS (
-    FROM moment JOIN (FROM raw_refunds UNION ALL BY NAME FROM incr_refunds)
-        ON coalesce(load_date <= as_of, true)
-    QUALIFY load_date IS NOT DISTINCT FROM max(load_date) OVER (PARTITION BY as_of, refund_id)
-),
-ledger_then AS (
-    SELECT
-        *,
-        strftime(order_date, '%Y-%m') AS order_month,
-        coalesce(refunded, 0) AS refunds,
-        gross - refunds AS net,
-        coalesce(captures > 0 AND status != 'canceled', false) AS is_valid,
-        is_valid AND gross IS NOT NULL AS is_sale
-    FROM (SELECT DISTINCT ON (as_of, order_id) * FROM orders_then ORDER BY ALL NULLS LAST)
-    NATURAL LEFT JOIN (
-        SELECT as_of, order_id, sum(quantity)::BIGINT AS units, sum(quantity * unit_price) AS gross
-        FROM order_items_then GROUP BY ALL
-    )
-    NATURAL LEFT JOIN (
-        SELECT as_of, order_id, count(*) AS captures, sum(amount) AS captured
-        FROM payments_then WHERE payment_status = 'captured' GROUP BY ALL
-    )
-    NATURAL LEFT JOIN (SELECT as_of, order_id, sum(amount) AS refunded FROM refunds_then GROUP BY ALL)
-),
-ledger_now AS (
+-- The term that the statements of this folder share: the ledger after the last load.
+WITH ledger_now AS (
     FROM ledger_then WHERE as_of = (SELECT max(as_of) FROM moment)
 )

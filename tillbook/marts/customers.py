@@ -6,83 +6,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
-from tillbook.functions.aggregates import top_by
+from tillbook.functions.aggregates import counts, top_by
 from tillbook.functions.dates import days_until
-from tillbook.functions.money import or_zero, percentage, rounded_ratio, total
-from tillbook.marts.revenue import top_category
-from tillbook.operators.joins import salted_lookup
-from tillbook.staging.orders import REVENUE_COLUMNS
+from tillbook.functions.money import or_zero, percentage, rounded_ratio, totals
+from tillbook.staging.orders import REVENUE_COLUMNS, with_breakdown_rows
+
+_ORDER_COUNTS = ["total_valid_orders", "total_canceled_orders"]
 
 
 def customer_totals(customers: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add order counts, first and last sale date and revenue to each row of ``customers``."""
+    return _registered(customers, _order_figures(ledger).groupBy("customer_id").agg(*_combined()))
+
+
+def buyer_profiles(detailed_ledger: DataFrame) -> DataFrame:
+    """The totals and favorites of everyone with an order, registered or not.
+
+    The favorites are the category with the most revenue and the method with the most ``captures``
+    on valid orders. A missing method competes too.
+    """
+    rows = _order_figures(detailed_ledger)
+    for breakdown in ("categories", "methods"):
+        rows = rows.withColumn(breakdown, F.when(rules.is_valid(), F.col(breakdown)))
+        rows = with_breakdown_rows(rows, breakdown, "customer_id")
+    sums = [*_combined(), *totals("revenue"), *counts("captures")]
+    category = top_by("category", "revenue", where=F.col("category").isNotNull())
+    method = top_by("payment_method", "captures", where=F.col("captures") > 0)
+    return (
+        rows.groupBy("customer_id", "category", "payment_method")
+        .agg(*sums)
+        .groupBy("customer_id")
+        .agg(*sums, category.alias("favorite_category"), method.alias("favorite_payment_method"))
+    )
 
+
+def _order_figures(ledger: DataFrame) -> DataFrame:
     def of_sales(name: str) -> Column:
         return F.when(rules.is_sale(), F.col(name))
 
-    per_customer = ledger.groupBy("customer_id").agg(
-        F.count_if(rules.is_sale()).alias("total_valid_orders"),
-        F.count_if(rules.is_canceled()).alias("total_canceled_orders"),
-        F.min(of_sales("order_date")).alias("first_order_date"),
-        F.max(of_sales("order_date")).alias("last_order_date"),
-        *(total(of_sales(name)).alias(name) for name in REVENUE_COLUMNS),
-    )
-    return (
-        customers.join(per_customer, "customer_id", "left")
-        .fillna(0, ["total_valid_orders", "total_canceled_orders"])
-        .withColumns({name: or_zero(name) for name in REVENUE_COLUMNS})
+    return ledger.withColumns(
+        {
+            "total_valid_orders": rules.is_sale().cast("int"),
+            "total_canceled_orders": rules.is_canceled().cast("int"),
+            "first_order_date": of_sales("order_date"),
+            "last_order_date": of_sales("order_date"),
+            **{name: of_sales(name) for name in REVENUE_COLUMNS},
+        }
     )
 
 
-def favorite_payment_method(payments: DataFrame, valid_orders: DataFrame) -> DataFrame:
-    """Each customer's method with the most captures on valid orders. No method competes too."""
-    owners = valid_orders.select("order_id", "customer_id")
+def _combined() -> list[Column]:
+    return [
+        *counts(*_ORDER_COUNTS),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        *totals(*REVENUE_COLUMNS),
+    ]
+
+
+def _registered(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
     return (
-        salted_lookup(payments.where(rules.is_capture()), owners, "order_id")
-        .groupBy("customer_id", "payment_method")
-        .count()
-        .groupBy("customer_id")
-        .agg(top_by("payment_method", "count").alias("favorite_payment_method"))
+        customers.join(per_customer, "customer_id", "left")
+        .fillna(0, _ORDER_COUNTS)
+        .withColumns({name: or_zero(name) for name in REVENUE_COLUMNS})
     )
 
 
-def customer_summary(
-    customers: DataFrame,
-    ledger: DataFrame,
-    categorized_items: DataFrame,
-    payments: DataFrame,
-    as_of: date,
-) -> DataFrame:
+def customer_summary(customers: DataFrame, detailed_ledger: DataFrame, as_of: date) -> DataFrame:
     """One row per registered customer, buyer or not, with day counts running until ``as_of``.
 
     The cancel rate sets canceled orders against sales; unpaid orders are on neither side.
     """
-    categories = top_category(categorized_items, "customer_id", "favorite_category")
-    methods = favorite_payment_method(payments, ledger.where(rules.is_valid()))
     sales, canceled = F.col("total_valid_orders"), F.col("total_canceled_orders")
     recency = days_until(as_of, "last_order_date")
-    return (
-        customer_totals(customers, ledger)
-        .join(categories, "customer_id", "left")
-        .join(methods, "customer_id", "left")
-        .select(
-            "customer_id",
-            "customer_name",
-            "country",
-            "signup_date",
-            sales,
-            canceled,
-            percentage(canceled, sales + canceled, 2).cast("decimal(5,2)").alias("cancel_rate"),
-            "first_order_date",
-            "last_order_date",
-            recency.alias("days_since_last_order"),
-            days_until(as_of, "signup_date").alias("days_as_customer"),
-            *REVENUE_COLUMNS,
-            or_zero(rounded_ratio("gross_revenue", sales)).alias("avg_ticket"),
-            "favorite_category",
-            "favorite_payment_method",
-            recency.alias("rfm_recency_days"),
-            sales.alias("rfm_frequency"),
-            F.col("net_revenue").alias("rfm_monetary"),
-        )
+    return _registered(customers, buyer_profiles(detailed_ledger)).select(
+        "customer_id",
+        "customer_name",
+        "country",
+        "signup_date",
+        sales,
+        canceled,
+        percentage(canceled, sales + canceled, 2).cast("decimal(5,2)").alias("cancel_rate"),
+        "first_order_date",
+        "last_order_date",
+        recency.alias("days_since_last_order"),
+        days_until(as_of, "signup_date").alias("days_as_customer"),
+        *REVENUE_COLUMNS,
+        or_zero(rounded_ratio("gross_revenue", sales)).alias("avg_ticket"),
+        "favorite_category",
+        "favorite_payment_method",
+        recency.alias("rfm_recency_days"),
+        sales.alias("rfm_frequency"),
+        F.col("net_revenue").alias("rfm_monetary"),
     )

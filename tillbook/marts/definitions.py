@@ -38,15 +38,13 @@ MONTHLY = Mart(
     "trusted_monthly_revenue",
     "One row per month with a sale.",
     "order_month",
-    lambda shop, _: monthly_revenue(shop.valid_orders, shop.product_months),
+    lambda shop, _: monthly_revenue(shop.categorized_ledger),
 )
 CUSTOMER_SUMMARY = Mart(
     "trusted_customer_orders_summary",
     "One row per registered customer.",
     "customer_id",
-    lambda shop, as_of: customer_summary(
-        shop.customers, shop.ledger, shop.categorized_items, shop.payments, as_of
-    ),
+    lambda shop, as_of: customer_summary(shop.customers, shop.detailed_ledger, as_of),
 )
 FACTS = Mart(
     "trusted_fact_orders",

@@ -14,8 +14,8 @@ from tillbook.staging.orders import REVENUE_COLUMNS, first_purchases
 def product_mix_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's units, distinct products, gross, and category with the most revenue.
 
-    Unknown products count, but have no category to compete with. Once an order is down to a row
-    per product the catalog bounds it, so the two later groupings share one shuffle.
+    Unknown products count, but have no category to compete with. Each step combines rows before
+    its shuffle, so an order with any number of products is no burden on one task.
     """
     per_product = items.groupBy("order_id", "product_id").agg(
         F.sum("quantity").alias("total_items"), total(line_revenue()).alias("gross_revenue")
@@ -24,8 +24,6 @@ def product_mix_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
     leader = top_by("category", "gross_revenue", where=F.col("category").isNotNull())
     return (
         lookup(per_product, products.select("product_id", "category"), "product_id", how="left")
-        .drop("product_id")
-        .repartition("order_id")
         .withColumn("distinct_products", F.lit(1))
         .groupBy("order_id", "category")
         .agg(*sums)

@@ -1,23 +1,27 @@
 """The marts and their building blocks as queries over a folder of raw tables.
 
-A mart query publishes its result in the warehouse at ``target``, or in a scratch one, and returns
-the stored table. :mod:`tillbook.plans.trusted_layer` builds all four at once, laid out for BI.
+A mart query verifies and publishes its result in the warehouse at ``target``, laid out for BI, and
+returns the stored table. :mod:`tillbook.plans.trusted_layer` builds all four at once.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.marts import customers, facts, revenue
 from tillbook.marts.definitions import CUSTOMER_SUMMARY, DAILY, FACTS, MONTHLY, Mart
+from tillbook.plans.trusted_layer import publish_marts
 from tillbook.rules import REPORTING_DATE
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.shop import Shop
 
 
 def _publish(mart: Mart, shop: Shop, target: str | None, as_of: date = REPORTING_DATE) -> DataFrame:
-    warehouse, rows = Warehouse(shop.spark, target), mart.build(shop, as_of)
-    return warehouse.publish(mart.name, rows, description=mart.description, as_of=as_of)
+    warehouse = Warehouse(shop.spark, target)
+    # A scratch table is read once and whole, so a folder per day would only slow that down.
+    publish_marts(shop, warehouse, [mart if target else replace(mart, by_day=False)], as_of)
+    return warehouse.table(mart.name).read()
 
 
 def daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -44,20 +48,20 @@ def fact_orders(spark: SparkSession, data_dir: str, target: str | None = None) -
 
 def top_category_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category with the most revenue in each month."""
-    sold = Shop.in_folder(spark, data_dir).product_months
+    sold = Shop.in_folder(spark, data_dir).sold_categories
     return revenue.top_category(sold, "order_month", "top_category")
 
 
 def favorite_category_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category on which each buyer, registered or not, spent most."""
-    items = Shop.in_folder(spark, data_dir).categorized_items
-    return revenue.top_category(items, "customer_id", "favorite_category")
+    sold = Shop.in_folder(spark, data_dir).sold_categories
+    return revenue.top_category(sold, "customer_id", "favorite_category")
 
 
 def favorite_payment_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method by which each buyer, registered or not, paid most often."""
-    shop = Shop.in_folder(spark, data_dir)
-    return customers.favorite_payment_method(shop.payments, shop.valid_orders)
+    profiles = customers.buyer_profiles(Shop.in_folder(spark, data_dir).detailed_ledger)
+    return profiles.where("captures > 0").select("customer_id", "favorite_payment_method")
 
 
 def product_mix_per_order(spark: SparkSession, data_dir: str) -> DataFrame:

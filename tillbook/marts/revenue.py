@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook import rules
 from tillbook.functions.aggregates import counts, top_by
 from tillbook.functions.dates import month_label, month_start, week_label, weekday_name
 from tillbook.functions.money import percentage, rounded_ratio, total, totals
 from tillbook.operators.timeline import timeline
-from tillbook.staging.orders import REVENUE_COLUMNS
+from tillbook.staging.orders import REVENUE_COLUMNS, with_breakdown_rows
 from tillbook.staging.questions import category_revenue
 
 
@@ -17,32 +18,40 @@ def customer_periods(valid_orders: DataFrame, period: str) -> DataFrame:
     At this grain distinct customers are a plain count, and even an account that placed a third
     of all orders has only one row per period left when the window looks for its first.
     """
+    return _with_first_period(valid_orders.groupBy("customer_id", period).agg(*_sales()), period)
+
+
+def _sales() -> list[Column]:
     sold = F.col("has_items")
-    return (
-        valid_orders.groupBy("customer_id", period)
-        .agg(
-            F.count_if(sold).alias("total_orders"),
-            F.sum("total_items").alias("total_items_sold"),
-            total("gross_revenue").alias("gross_revenue"),
-            total(F.when(sold, F.col("total_refunds"))).alias("total_refunds"),
-        )
-        .withColumn("first_period", F.min(period).over(Window.partitionBy("customer_id")))
-        .withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
-    )
+    refunds = total(F.when(sold, F.col("total_refunds")))
+    return [
+        F.count_if(sold).alias("total_orders"),
+        F.sum("total_items").alias("total_items_sold"),
+        total("gross_revenue").alias("gross_revenue"),
+        refunds.alias("total_refunds"),
+        (total("gross_revenue") - refunds).alias("net_revenue"),
+    ]
+
 
+def _with_first_period(periods: DataFrame, period: str) -> DataFrame:
+    return periods.withColumn("first_period", F.min(period).over(Window.partitionBy("customer_id")))
 
-def _period_totals(valid_orders: DataFrame, period: str, newcomer_counts_as: Column) -> DataFrame:
-    is_new = F.col(period) == F.col("first_period")
+
+def _period_totals(
+    periods: DataFrame, period: str, newcomer_counts_as: Column, *more: Column
+) -> DataFrame:
+    has_bought = F.col("total_orders") > 0
+    is_new = has_bought & (F.col(period) == F.col("first_period"))
     return (
-        customer_periods(valid_orders, period)
-        .where(F.col("total_orders") > 0)
-        .groupBy(period)
+        periods.groupBy(period)
         .agg(
             *counts("total_orders", "total_items_sold"),
             *totals(*REVENUE_COLUMNS),
-            F.count("*").alias("total_customers"),
+            F.count_if(has_bought).alias("total_customers"),
             F.sum(F.when(is_new, newcomer_counts_as).otherwise(0)).alias("new_customers"),
+            *more,
         )
+        .where(has_bought)
         .withColumn("avg_ticket", rounded_ratio("gross_revenue", "total_orders"))
     )
 
@@ -52,7 +61,8 @@ def daily_revenue(valid_orders: DataFrame) -> DataFrame:
 
     ``new_customers`` counts first-day sales: two orders on a customer's first day count twice.
     """
-    days = _period_totals(valid_orders, "order_date", newcomer_counts_as=F.col("total_orders"))
+    periods = customer_periods(valid_orders, "order_date")
+    days = _period_totals(periods, "order_date", newcomer_counts_as=F.col("total_orders"))
     return days.select(
         "order_date",
         F.year("order_date").alias("order_year"),
@@ -69,15 +79,22 @@ def top_category(sold: DataFrame, key: str, name: str) -> DataFrame:
     return revenue.groupBy(key).agg(top_by("category", "gross_revenue").alias(name))
 
 
-def monthly_revenue(valid_orders: DataFrame, product_months: DataFrame) -> DataFrame:
+def monthly_revenue(categorized_ledger: DataFrame) -> DataFrame:
     """One row per month with a sale, compared with the last earlier month that had one."""
+    valid_orders = categorized_ledger.where(rules.is_valid())
+    periods = _with_first_period(
+        with_breakdown_rows(valid_orders, "categories", "order_month")
+        .groupBy("order_month", "customer_id", "category")
+        .agg(*_sales(), total("revenue").alias("revenue")),
+        "order_month",
+    )
+    leader = top_by("category", "revenue", where=F.col("category").isNotNull())
     first_day = month_start("order_month")
     previous = F.col("prev_month_net_revenue")
     change = F.col("net_revenue") - previous
     return (
-        _period_totals(valid_orders, "order_month", newcomer_counts_as=F.lit(1))
+        _period_totals(periods, "order_month", F.lit(1), leader.alias("top_category"))
         .withColumn("prev_month_net_revenue", F.lag("net_revenue").over(timeline("order_month")))
-        .join(top_category(product_months, "order_month", "top_category"), "order_month", "left")
         .select(
             "order_month",
             F.year(first_day).alias("order_year"),

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.marts.definitions import MARTS
-from tillbook.plans import reports, staging_layer, trusted_layer, validation
+from tillbook.plans import reports, serving, staging_layer, trusted_layer, validation
 from tillbook.rules import REPORTING_DATE
 from tillbook.sources.warehouse import Warehouse, open_tables
 from tillbook.staging.shop import Shop
@@ -42,3 +42,15 @@ def business_report(spark: SparkSession, data_dir: str, target: str | None = Non
 def quality_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the findings of all detectors; return their number, severity and table."""
     return reports.publish_findings(Shop.in_folder(spark, data_dir), Warehouse(spark, target))
+
+
+def catalog_raw_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep the raw tables in the catalog through all loads; return their data dictionary."""
+    warehouse = serving.served_warehouse(spark, target)
+    return serving.serve_raw_tables(open_tables(spark, data_dir), warehouse)
+
+
+def serve_live_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Deploy the staging views once; return the answers another session gets after each load."""
+    warehouse = serving.served_warehouse(spark, target)
+    return serving.serve_views(open_tables(spark, data_dir), warehouse)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import constant_rows, union_all
-from tillbook.plans.staging_layer import follow_reload
 from tillbook.sources.csv_format import is_bad, parse_lines
 from tillbook.sources.exports import Export, find_exports, read_lines
 from tillbook.sources.schemas import RAW_TABLES, TableSpec
@@ -106,7 +105,6 @@ def load_export(export: Export, warehouse: Warehouse) -> list[Outcome]:
         level = logging.WARNING if outcome.status == FAILED else logging.INFO
         logger.log(level, "export of %s: %s", export.export_date, outcome)
         outcomes.append(outcome)
-    follow_reload(warehouse)
     return outcomes
 
 

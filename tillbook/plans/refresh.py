@@ -4,6 +4,8 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date
+from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tillbook.marts.definitions import MARTS, MONTHLY, Mart
 from tillbook.operators.frames import constant_rows
 from tillbook.plans.raw_load import draft_table, publish_table, succeeded
 from tillbook.plans.staging_layer import define_staging_views
-from tillbook.plans.trusted_layer import build_trusted_layer
+from tillbook.plans.trusted_layer import build_trusted_layer, verify_marts
 from tillbook.session import in_parallel
 from tillbook.sources.exports import Export, find_exports
 from tillbook.sources.schemas import RAW_TABLES, TableSpec
@@ -32,8 +34,9 @@ def full_refresh(landing: str, warehouse: Warehouse, as_of: date) -> Export | No
     """Build raw, staging and trusted from the latest export that is complete and clean.
 
     Returns that export, or ``None`` if there is none. Nothing of a rejected export is published,
-    and the marts are published only if their net revenue agrees with staging. Each table notes
-    the export it stems from, so a restart goes on with the first layer that is not finished.
+    and no run succeeds unless the marts' net revenue agrees with staging. A raw table notes the
+    export that it equals, and a mart the raw versions that it stems from, so a restart goes on with
+    the first layer that is not finished or has changed since.
     """
     for export in reversed(find_exports(warehouse.spark, landing)):
         origin = {"revision": export.revision}
@@ -41,14 +44,23 @@ def full_refresh(landing: str, warehouse: Warehouse, as_of: date) -> Export | No
             logger.warning("export of %s is incomplete or has bad lines", export.export_date)
             continue
         define_staging_views(warehouse)
-        if not _all_note(warehouse, MARTS, {**origin, "as_of": str(as_of)}):
-            staged = warehouse.spark.table("stg_q1_net_revenue_by_month")
-            net_revenue = staged.agg(*totals("net_revenue")).first()[0]
-            build_trusted_layer(warehouse, warehouse, as_of, net_revenue, **origin)
+        staged = warehouse.spark.table("stg_q1_net_revenue_by_month")
+        update_marts(warehouse, as_of, staged.agg(*totals("net_revenue")).first()[0])
         return export
     return None
 
 
+def update_marts(warehouse: Warehouse, as_of: date, expected_net: Decimal | None = None) -> None:
+    """Rebuild the marts unless they stem from the present raw tables; verify them either way."""
+    origin = {"raw_versions": [warehouse.table(spec.name).current().number for spec in RAW_TABLES]}
+    if not _all_note(warehouse, MARTS, {**origin, "as_of": str(as_of)}):
+        build_trusted_layer(warehouse, warehouse, as_of, expected_net, **origin)
+        return
+    verify_marts({mart: warehouse.table(mart.name).read() for mart in MARTS}, expected_net)
+    for mart in MARTS:
+        warehouse.register(mart.name)
+
+
 def refresh_summary(warehouse: Warehouse, export: Export | None) -> DataFrame:
     """The key figures per month after a refresh from ``export``; no rows without one."""
     nothing = constant_rows(warehouse.spark, [], _SUMMARY_COLUMNS)
@@ -59,7 +71,7 @@ def refresh_summary(warehouse: Warehouse, export: Export | None) -> DataFrame:
 
 
 def _all_note(
-    warehouse: Warehouse, layer: Iterable[TableSpec | Mart], notes: dict[str, str]
+    warehouse: Warehouse, layer: Iterable[TableSpec | Mart], notes: dict[str, Any]
 ) -> bool:
     return all(notes.items() <= warehouse.table(table.name).notes().items() for table in layer)
 

@@ -28,7 +28,7 @@ def publish_business_report(shop: Shop, warehouse: Warehouse) -> DataFrame:
     answers = {
         "report_net_revenue": questions.net_revenue_by_month(shop.sales),
         "report_new_customers": questions.new_customers_by_month(shop.valid_orders),
-        "report_category_revenue": questions.gross_revenue_by_category(shop.product_months),
+        "report_category_revenue": questions.gross_revenue_by_category(shop.sold_categories),
         "report_average_ticket": questions.average_ticket(shop.sales),
         "report_data_quality": _quality_summary((one, one.findings(shop)) for one in DETECTORS),
     }

@@ -1,7 +1,9 @@
 """Write, verify and publish the four trusted marts."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,30 +28,48 @@ def build_trusted_layer(
     warehouse: Warehouse,
     as_of: date,
     expected_net: Decimal | None = None,
-    **notes: str,
+    **notes: Any,
 ) -> DataFrame:
-    """Write the four marts, verify what was written, then publish; returns the control totals.
+    """Publish all four marts from one pass over the raw tables, as :func:`publish_marts` does."""
+    return publish_marts(Shop(source), warehouse, MARTS, as_of, expected_net, **notes)
+
+
+def publish_marts(
+    shop: Shop,
+    warehouse: Warehouse,
+    marts: Sequence[Mart],
+    as_of: date,
+    expected_net: Decimal | None = None,
+    **notes: Any,
+) -> DataFrame:
+    """Write the marts, verify what was written, then publish; returns the control totals.
 
     If a mart breaks its grain, or its net revenue misses ``expected_net``, ``CheckFailed`` is
-    raised and readers keep the earlier version of all four.
+    raised and readers keep the earlier version of all.
     """
-    shop = Shop(source).with_stored_ledger()
+    if len(marts) > 1 or any(mart.by_day and mart.grain != DAY for mart in marts):
+        shop = shop.with_stored_ledger()
 
-    def write(mart: Mart) -> tuple[Draft, DataFrame]:
-        rows = _laid_out(mart, mart.build(shop, as_of), shop.sales)
-        draft = warehouse.table(mart.name).draft(rows, partition_by=DAY if mart.by_day else None)
-        return draft, _control_totals(mart, draft.rows)
+    def write(mart: Mart) -> Draft:
+        rows = _laid_out(mart, mart.build(shop, as_of), shop)
+        return warehouse.table(mart.name).draft(rows, partition_by=DAY if mart.by_day else None)
 
-    drafts, controls = zip(*in_parallel(shop.spark, write, MARTS), strict=True)
+    drafts = dict(zip(marts, in_parallel(shop.spark, write, marts), strict=True))
+    report = verify_marts({mart: draft.rows for mart, draft in drafts.items()}, expected_net)
+    for mart, draft in drafts.items():
+        draft.publish(description=mart.description, as_of=as_of, **notes)
+        warehouse.show_in_session(mart.name)
+    return report
+
+
+def verify_marts(marts: Mapping[Mart, DataFrame], expected_net: Decimal | None) -> DataFrame:
+    """The control totals of marts. Raises ``CheckFailed`` for a wrong grain or net revenue."""
     is_wrong = F.col("row_count") != F.col("distinct_keys")
     if expected_net is not None:
         covers_all_sales = F.col("mart_name") != CUSTOMER_SUMMARY.name
         is_wrong |= covers_all_sales & (F.col("net_revenue") != expected_net)
-    report = enforce(union_all(controls), is_wrong, "marts have the wrong grain or net revenue")
-
-    for mart, draft in zip(MARTS, drafts, strict=True):
-        draft.publish(description=mart.description, as_of=as_of, **notes)
-        draft.rows.createOrReplaceTempView(mart.name)
+    controls = union_all(_control_totals(mart, rows) for mart, rows in marts.items())
+    report = enforce(controls, is_wrong, "marts have the wrong grain or net revenue")
     return report.drop("distinct_keys")
 
 
@@ -62,7 +82,7 @@ def _control_totals(mart: Mart, written: DataFrame) -> DataFrame:
     )
 
 
-def _laid_out(mart: Mart, rows: DataFrame, sales: DataFrame) -> DataFrame:
+def _laid_out(mart: Mart, rows: DataFrame, shop: Shop) -> DataFrame:
     """Arrange rows for storage: one sorted file per day, and several for a very busy day."""
     if not mart.by_day:
         return rows
@@ -70,7 +90,7 @@ def _laid_out(mart: Mart, rows: DataFrame, sales: DataFrame) -> DataFrame:
     if mart.grain == DAY:
         return rows.repartition(tasks, DAY)
     # One row per calendar day, whatever the data volume.
-    files_per_day = sales.groupBy(DAY).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files"))
+    files_per_day = shop.sales.groupBy(DAY).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("files"))
     return (
         rows.join(F.broadcast(files_per_day), DAY, "left")
         .repartition(tasks, DAY, F.pmod(F.xxhash64(mart.grain), "files"))

@@ -35,7 +35,7 @@ def reconcile(shop: Shop, marts: Mapping[Mart, DataFrame]) -> DataFrame:
             category_gross=F.sum("total_gross_revenue"),
         ),
         _figures(
-            questions.gross_revenue_by_category(shop.product_months),
+            questions.gross_revenue_by_category(shop.sold_categories),
             "actual",
             category_gross=F.sum("gross_revenue"),
         ),

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillbook.sources.files import Folder
 from tillbook.sources.schemas import TableSpec
 
 
@@ -21,6 +22,9 @@ class TableSource(Protocol):
     def check(self, spec: TableSpec) -> None:
         """Raise ``SchemaMismatch`` if the stored columns differ from the declared ones."""
 
+    def relation(self, spec: TableSpec) -> str:
+        """What SQL writes after ``FROM`` to get the table's rows as they are when it runs."""
+
 
 @dataclass(frozen=True)
 class ParquetFolder:
@@ -37,6 +41,11 @@ class ParquetFolder:
         """Raise ``SchemaMismatch`` if the stored columns differ from the declared ones."""
         spec.check(self.spark.read.parquet(f"{self.path}/{spec.name}.parquet").schema)
 
+    def relation(self, spec: TableSpec) -> str:
+        """What SQL writes after ``FROM`` to get the table's rows as they are when it runs."""
+        files = f"{Folder(self.spark, self.path).path}/{spec.name}.parquet".replace("`", "``")
+        return f"(SELECT {', '.join(spec.columns)} FROM parquet.`{files}`)"
+
     def stream(self, spec: TableSpec, *more: TableSpec, batch_bytes: int) -> DataFrame:
         """The files of one or more tables as one stream with the columns of the first."""
         names = ",".join(table.name for table in (spec, *more))

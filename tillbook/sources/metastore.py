@@ -1,43 +1,93 @@
-"""Show a warehouse's tables to BI tools through the cluster's catalog."""
+"""Names in the cluster's catalog, by which SQL users and BI tools find tables and views.
 
-from collections.abc import Iterable
+Every name is a view. Spark resolves a view anew for each query and replaces it in one step, so all
+sessions see a new version at once, and none meets a missing or half-registered table.
+"""
 
+import hashlib
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.warehouse import Warehouse
-
-
-def register_tables(warehouse: Warehouse, names: Iterable[str], database: str) -> None:
-    """Point ``<database>.<name>`` at the present version of tables that are written whole.
-
-    Each version becomes an external table, and the plain name is a view that is switched over in
-    one step, so a dashboard never meets a missing or half-registered table.
-    """
-    spark = warehouse.spark
-    home = _literal(f"{warehouse.path}/catalog")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
-    for name in names:
-        table = warehouse.table(name)
-        version = table.current()
-        if version.upsert_key or len(version.folders) != 1 or "/" in version.folders[0]:
-            raise ValueError(f"{name} is not stored as one whole write")
-        schema = StructType.fromJson(version.schema)
-        (folder,) = version.folders
-        files = f"`{database}`.`{name}_{folder.split('=')[1].replace('-', '_')}`"
-        layout = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
-        location = _literal(f"{table.folder.path}/data/{folder}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{layout} LOCATION {location}"
-        )
-        if version.partition_by:
-            spark.catalog.recoverPartitions(files)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW `{database}`.`{name}` "
-            f"COMMENT {_literal(version.notes.get('description', ''))} "
-            f"AS SELECT {', '.join(schema.names)} FROM {files}"
+from tillbook.functions.text import sql_literal
+from tillbook.sources.tables import Table
+
+_REQUIRED = "required_columns"
+
+
+class Database:
+    """A database of views."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, path: str) -> "Database":
+        """The database that belongs to a warehouse, named by its folder and a hash of its path."""
+        label = re.sub("[^a-z0-9]+", "_", path.rsplit("/", 1)[-1].lower())[:64]
+        return cls(spark, f"{label}_{hashlib.sha256(path.encode()).hexdigest()[:8]}")
+
+    def create(self, location: str) -> None:
+        """Create the database unless it exists."""
+        home = sql_literal(location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {home}")
+
+    def qualified(self, view: str) -> str:
+        """The full name of a view, quoted for SQL."""
+        return f"`{self.name}`.`{view}`"
+
+    def define(
+        self, view: str, statement: str, description: str | None, required: Sequence[str] = ()
+    ) -> None:
+        """Create or replace a view, noting the columns that are ``required`` to be filled."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(view)} "
+            f"COMMENT {sql_literal(description or '')} "
+            f"TBLPROPERTIES ({_REQUIRED} = {sql_literal(','.join(required))}) AS {statement}"
         )
 
+    def description(self, view: str) -> str | None:
+        """What the catalog says about a view."""
+        return self.spark.catalog.getTable(self.qualified(view)).description
+
+    def required(self, view: str) -> list[str]:
+        """The columns of a view that the catalog lists as required."""
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(view)} ({_REQUIRED})")
+        return noted.first().value.split(",")
+
+    def read(self, view: str) -> DataFrame:
+        """The rows that a view gives now."""
+        return self.spark.table(self.qualified(view))
+
+    def show_in_session(self, view: str) -> None:
+        """Let this session use a view by its bare name."""
+        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS TABLE {self.qualified(view)}")
+
+
+def present_rows(table: Table) -> str:
+    """A statement that gives the rows of the table's present version straight from its files."""
+    version, data = table.current(), f"{table.folder.path}/data"
+    fields = [field for field in StructType.fromJson(version.schema) if field.name != "upsert_no"]
+
+    def select(value: str) -> str:
+        casts = (f"CAST({value.format(f.name)} AS {f.dataType.simpleString()})" for f in fields)
+        return "SELECT " + ", ".join(f"{cast} AS `{f.name}`" for cast, f in zip(casts, fields))
+
+    def files(folders: list[str]) -> str:
+        paths = f"{data}/{{{','.join(folders)}}}".replace("`", "``")
+        return f"parquet.`{paths}` WITH ('basePath' = {sql_literal(data)})"
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if not (table.partitions(version) if version.partition_by else version.folders):
+        return f"{select('NULL')} WHERE false"
+    key, columns = version.upsert_key, select("`{}`")
+    if not key or len(version.folders) == 1:
+        return f"{columns} FROM {files(version.folders)}"
+    base, upserts = files(version.folders[:1]), files(version.folders[1:])
+    return (
+        f"WITH upserts AS (SELECT * FROM {upserts}), "
+        f"latest AS (SELECT {key}, max(upsert_no) AS upsert_no FROM upserts GROUP BY {key}) "
+        f"{columns} FROM {base} LEFT ANTI JOIN latest USING ({key}) UNION ALL "
+        f"{columns} FROM upserts LEFT SEMI JOIN latest USING ({key}, upsert_no)"
+    )

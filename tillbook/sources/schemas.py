@@ -59,21 +59,22 @@ class TableSpec:
             raise SchemaMismatch(f"{self.name}: {'; '.join(faults)}")
 
 
+# The descriptions are the Portuguese texts that the catalog shows for the raw tables.
 CUSTOMERS = TableSpec(
     "raw_customers",
-    "The customer register, as exported.",
+    "Cadastro de clientes - carga bruta do CSV customers_1.csv",
     {"customer_id": TEXT, "customer_name": TEXT, "signup_date": DATE, "country": TEXT},
     required=("customer_id",),
 )
 PRODUCTS = TableSpec(
     "raw_products",
-    "The current catalog with list prices, as exported.",
+    "Catálogo de produtos - carga bruta do CSV products_1.csv",
     {"product_id": TEXT, "product_name": TEXT, "category": TEXT, "list_price": MONEY},
     required=("product_id",),
 )
 ORDERS = TableSpec(
     "raw_orders",
-    "Order headers in every status, as exported.",
+    "Pedidos - carga bruta do CSV orders_1.csv",
     {
         "order_id": TEXT,
         "customer_id": TEXT,
@@ -85,7 +86,7 @@ ORDERS = TableSpec(
 )
 ORDER_ITEMS = TableSpec(
     "raw_order_items",
-    "Order lines with the price that was charged, as exported.",
+    "Itens dos pedidos - carga bruta do CSV order_items_1.csv",
     {
         "order_item_id": TEXT,
         "order_id": TEXT,
@@ -97,7 +98,7 @@ ORDER_ITEMS = TableSpec(
 )
 PAYMENTS = TableSpec(
     "raw_payments",
-    "Payment attempts, several per order, as exported.",
+    "Pagamentos - carga bruta do CSV payments_1.csv",
     {
         "payment_id": TEXT,
         "order_id": TEXT,
@@ -110,7 +111,7 @@ PAYMENTS = TableSpec(
 )
 REFUNDS = TableSpec(
     "raw_refunds",
-    "Money paid back, as exported.",
+    "Reembolsos - carga bruta do CSV refunds_1.csv",
     {"refund_id": TEXT, "order_id": TEXT, "refund_date": DATE, "amount": MONEY, "reason": TEXT},
     required=("refund_id", "order_id"),
 )

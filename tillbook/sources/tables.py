@@ -8,7 +8,7 @@ has come, so data and progress change in one step. Each table has one writer at
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
@@ -43,12 +43,23 @@ def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _id_indexes(rows: DataFrame) -> dict[str, Any]:
+    """Parquet options under which a search for a few ids skips most row groups and pages."""
+    filters = {f"parquet.bloom.filter.enabled#{n}": True for n in rows.columns if n.endswith("_id")}
+    return filters | {
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.block.row.count.limit": 100_000,
+        "parquet.page.row.count.limit": 1000,
+    }
+
+
 class Table:
-    """A stored table whose readers see only finished writes."""
+    """A stored table whose readers see only finished writes. ``on_publish`` hears of each."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_publish: Callable = lambda table: None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.on_publish = on_publish
         self._latest_seen = Version()
 
     def current(self) -> Version:
@@ -99,11 +110,12 @@ class Table:
         if not self.exists():
             Draft(self, Version(1, schema.jsonValue())).publish(**notes)
 
-    def draft(self, rows: DataFrame, partition_by: str | None = None) -> "Draft":
-        """Write ``rows`` where readers do not look yet."""
+    def draft(self, rows: DataFrame, partition_by: str | None = None, **options: Any) -> "Draft":
+        """Write ``rows``, with these Parquet options, where readers do not look yet."""
         number = self.current().number + 1
         folder = f"write_id=v{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/data/{folder}", partitionBy=partition_by)
+        writer = rows.write.options(**options)
+        writer.parquet(f"{self.folder.path}/data/{folder}", partitionBy=partition_by)
         return Draft(self, Version(number, rows.schema.jsonValue(), [folder], partition_by))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> None:
@@ -120,10 +132,10 @@ class Table:
         replaced = {f"{column}={value}" for value in values}
         stored = self.current()
         draft = self.draft(rows, column).version
-        written = self._partitions(draft)
+        written = self.partitions(draft)
         if strays := written.keys() - replaced:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        kept = [folder for name, folder in self._partitions(stored).items() if name not in replaced]
+        kept = [folder for name, folder in self.partitions(stored).items() if name not in replaced]
         self._succeed(stored, replace(draft, folders=[*kept, *written.values()]), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
@@ -132,27 +144,31 @@ class Table:
         kept = self._folders_to_keep(stored)
         if folded := stored.folders[len(kept) :]:
             rows = self.scan(replace(stored, folders=folded)).unionByName(rows)
-        draft = self.draft(rows).version
+        draft = self.draft(rows, **_id_indexes(rows)).version
         self._succeed(stored, replace(draft, folders=kept + draft.folders), notes)
 
-    def upsert(self, rows: DataFrame, key: str, **notes: Any) -> None:
+    def upsert(self, rows: DataFrame, key: str, afresh: bool = False, **notes: Any) -> None:
         """Replace all stored rows of the incoming ids and add the new ids, in one step.
 
         Changed ids are scattered over all files, so rewriting in place would copy the table on
         every load. An upsert writes only its own rows, and reads keep each id's latest ones.
+        With ``afresh``, no stored row stays.
         """
-        stored = self.current()
+        stored = replace(self.current(), folders=[]) if afresh else self.current()
         is_plain_base = len(stored.folders) == 1 and not stored.partition_by
         kept = self._folders_to_keep(stored) if is_plain_base or stored.upsert_key == key else []
         if folded := stored.folders[len(kept) :]:
             earlier, rows = self._latest_rows(replace(stored, folders=folded)), checkpoint(rows)
             ids = rows.select(key).distinct()
             rows = lookup(earlier, ids, key, how="left_anti").unionByName(rows)
-        draft = self.draft(rows.withColumn("upsert_no", F.lit(stored.number))).version
+        rows = rows.withColumn("upsert_no", F.lit(stored.number))
+        draft = self.draft(rows, **_id_indexes(rows)).version
         self._succeed(stored, replace(draft, folders=kept + draft.folders, upsert_key=key), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned drafts, for a retention job to expire."""
+        # A run may have stopped between publishing a version and telling the catalog of it.
+        self.on_publish(self)
         used = {name.split("/")[0] for name in self.current().folders}
         return [f"{self.folder.path}/data/{n}" for n in self.folder.names("data") if n not in used]
 
@@ -177,7 +193,7 @@ class Table:
         base_bytes, *pending_bytes = (self.folder.size(f"data/{name}") for name in stored.folders)
         return stored.folders[:1] if sum(pending_bytes) < base_bytes * MAX_PENDING_SHARE else []
 
-    def _partitions(self, version: Version) -> dict[str, str]:
+    def partitions(self, version: Version) -> dict[str, str]:
         """The folder of each ``column=value``. A version lists whole writes or partitions."""
         partitions = {}
         for folder in version.folders:
@@ -203,3 +219,4 @@ class Draft:
         """Switch readers to these rows. Fails if another run has published in the meantime."""
         content = asdict(replace(self.version, notes=notes))
         self.table.folder.create_json(_version_file(self.version.number), content)
+        self.table.on_publish(self.table)

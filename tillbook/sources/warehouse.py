@@ -1,6 +1,7 @@
 """The target of every job: a folder of stored tables and run logs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.session import scratch_folder
 from tillbook.sources.files import Folder
 from tillbook.sources.inputs import ParquetFolder, TableSource
-from tillbook.sources.schemas import ORDERS, TableSpec
+from tillbook.sources.metastore import Database, present_rows
+from tillbook.sources.schemas import ORDERS, RAW_TABLES, TableSpec
 from tillbook.sources.tables import Table
 
 
 class RunLog:
     """A lasting record of finished steps, which lets a stopped job go on where it was."""
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
 
     def get(self, step: str) -> dict[str, Any] | None:
         """The outcome recorded for a step; ``None`` if it has not finished."""
@@ -27,24 +29,33 @@ class RunLog:
         """Note that a step has finished."""
         self._folder.create_json(f"{step}.json", outcome)
 
+    def entries(self, columns: str, steps: Iterable[str]) -> DataFrame:
+        """The outcomes of finished steps, read as the given DDL columns."""
+        paths = [f"{self._folder.path}/{step}.json" for step in steps]
+        return self._spark.read.schema(columns).json(paths, mode="FAILFAST")
+
 
 class Warehouse:
     """A folder of named tables. It is also a source of the raw tables loaded into it.
 
     Without a path it is a new, empty one in the cluster's shared folder, for one-off runs.
+    Otherwise its ``database`` in the catalog shows the present version of each table that has a
+    description, as raw tables and marts do, and of any other that has been asked for by name.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = Folder(spark, path or scratch_folder(spark)).path
+        self.database = Database.of_folder(spark, self.path)
+        self._is_lasting = bool(path)
 
     def table(self, name: str) -> Table:
         """The named table, whether or not it has been written."""
-        return Table(self.spark, f"{self.path}/tables/{name}")
+        return Table(self.spark, f"{self.path}/tables/{name}", partial(self._follow, name))
 
     def log(self, run: str) -> RunLog:
         """The log of the named run."""
-        return RunLog(Folder(self.spark, f"{self.path}/logs/{run}"))
+        return RunLog(self.spark, f"{self.path}/logs/{run}")
 
     def table_names(self) -> list[str]:
         """The names of all published tables."""
@@ -63,9 +74,51 @@ class Warehouse:
         """Replace the named table, and the session's view of it; return it as read back."""
         draft = self.table(name).draft(rows)
         draft.publish(**notes)
-        draft.rows.createOrReplaceTempView(name)
+        self.show_in_session(name)
         return draft.rows
 
+    def relation(self, spec: TableSpec) -> str:
+        """What SQL writes after ``FROM`` to get a loaded table's present rows."""
+        self.register(spec.name)
+        return self.database.qualified(spec.name)
+
+    def create_database(self) -> Database:
+        """The warehouse's database, which is created unless the catalog has it."""
+        self.database.create(f"{self.path}/catalog")
+        return self.database
+
+    def register(self, name: str) -> None:
+        """Point the name of a table in the warehouse's database at its present version."""
+        table = self.table(name)
+        if not table.exists():
+            raise FileNotFoundError(f"nothing has been published in {table.folder.path}")
+        description = table.notes().get("description")
+        required = next((spec.required for spec in RAW_TABLES if spec.name == name), ())
+        self.create_database().define(name, present_rows(table), description, required)
+
+    def share(self, names: Iterable[str], database: str) -> None:
+        """Show tables and views of the warehouse in another database too, always up to date."""
+        own, other = self.database, Database(self.spark, database)
+        other.create(f"{self.path}/catalog/{database}")
+        for name in names:
+            if self.table(name).exists():
+                self.register(name)
+            other.define(name, f"TABLE {own.qualified(name)}", own.description(name))
+
+    def show_in_session(self, name: str) -> None:
+        """Let this session's SQL use a table by its bare name."""
+        if self._is_registered(name):
+            self.database.show_in_session(name)
+        else:
+            self.table(name).read().createOrReplaceTempView(name)
+
+    def _is_registered(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.database.qualified(name))
+
+    def _follow(self, name: str, table: Table) -> None:
+        if (self._is_lasting and "description" in table.notes()) or self._is_registered(name):
+            self.register(name)
+
 
 def open_tables(spark: SparkSession, path: str) -> TableSource:
     """The input tables at ``path``: a warehouse they were loaded into, or a Parquet folder."""

@@ -17,6 +17,7 @@ from tillbook import rules
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import line_revenue, or_zero, total
 from tillbook.operators.dedup import smallest_per_key
+from tillbook.operators.joins import fits_broadcast, lookup
 
 ORDER_KEY = ("order_id",)
 REVENUE_COLUMNS = ("gross_revenue", "total_refunds", "net_revenue")
@@ -40,6 +41,41 @@ def items_per_order(items: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFra
     )
 
 
+def categories_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`items_per_order` with ``categories``: the ``revenue`` of each known ``category``."""
+    catalog = products.select("product_id", "category")
+    sums = [F.sum("quantity").alias("quantity"), total("revenue").alias("revenue")]
+    lines = items.withColumn("revenue", line_revenue())
+    if not fits_broadcast(catalog):
+        lines = lines.groupBy("order_id", "product_id").agg(*sums)
+    known = F.when(F.col("category").isNotNull(), F.struct("category", "revenue"))
+    return (
+        lookup(lines, catalog, "product_id", how="left")
+        .groupBy("order_id", "category")
+        .agg(*sums)
+        .groupBy("order_id")
+        .agg(
+            F.sum("quantity").alias("total_items"),
+            total("revenue").alias("gross_revenue"),
+            F.collect_list(known).alias("categories"),
+        )
+    )
+
+
+def methods_per_order(payments: DataFrame) -> DataFrame:
+    """:func:`captured_per_order` with ``methods``: the ``captures`` of each ``payment_method``."""
+    return (
+        payments.where(rules.is_capture())
+        .groupBy("order_id", "payment_method")
+        .agg(F.count("*").alias("captures"), total("amount").alias("amount"))
+        .groupBy("order_id")
+        .agg(
+            total("amount").alias("total_captured"),
+            F.collect_list(F.struct("payment_method", "captures")).alias("methods"),
+        )
+    )
+
+
 def order_ledger(
     orders: DataFrame,
     items: DataFrame,
@@ -48,13 +84,25 @@ def order_ledger(
     key: Sequence[str] = ORDER_KEY,
 ) -> DataFrame:
     """Every order, valid or not, with its totals. Refunds belong to the date of their order."""
+    sold, captured = items_per_order(items, key), captured_per_order(payments, key)
+    return ledger_of_totals(orders, sold, captured, refunded_per_order(refunds, key), key)
+
+
+def ledger_of_totals(
+    orders: DataFrame,
+    sold: DataFrame,
+    captured: DataFrame,
+    refunds: DataFrame,
+    key: Sequence[str] = ORDER_KEY,
+) -> DataFrame:
+    """The ledger from items, captures and refunds that are already summed per order."""
     # Inner joins add this filter anyway. Stating it lets all uses of a ledger share one shuffle.
     headers = orders.drop("canceled_at").where(F.col("order_id").isNotNull())
     ledger = smallest_per_key(headers, *key)
     for totals in (
-        captured_per_order(payments, key).withColumn("has_capture", F.lit(True)),
-        items_per_order(items, key).withColumn("has_items", F.lit(True)),
-        refunded_per_order(refunds, key),
+        captured.withColumn("has_capture", F.lit(True)),
+        sold.withColumn("has_items", F.lit(True)),
+        refunds,
     ):
         # These sides grow with the data and are partitioned alike, so a broadcast gains nothing.
         ledger = ledger.join(totals.hint("merge"), list(key), "left")
@@ -70,6 +118,18 @@ def order_ledger(
     ).drop("total_refunded")
 
 
+def with_breakdown_rows(ledger: DataFrame, breakdown: str, key: str) -> DataFrame:
+    """Each row, and then a row for each entry of its ``breakdown`` that has only ``key`` besides.
+
+    One aggregation can then sum orders and their parts together, with no second pass over them.
+    """
+    entries = F.array_prepend(F.coalesce(breakdown, F.array()), F.lit(None))
+    own = [name for name in ledger.columns if name not in (breakdown, key)]
+    return ledger.withColumn(breakdown, F.explode(entries)).select(
+        key, *(F.when(F.isnull(breakdown), F.col(n)).alias(n) for n in own), f"{breakdown}.*"
+    )
+
+
 def first_purchases(valid_orders: DataFrame) -> DataFrame:
     """Each customer's first valid order date. An order without items sets it too."""
     return valid_orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))

@@ -53,7 +53,7 @@ def new_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue of valid orders per category, highest first."""
-    return questions.gross_revenue_by_category(Shop.in_folder(spark, data_dir).product_months)
+    return questions.gross_revenue_by_category(Shop.in_folder(spark, data_dir).sold_categories)
 
 
 def average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:

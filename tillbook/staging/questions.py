@@ -28,9 +28,9 @@ def category_revenue(sold: DataFrame, *keys: str) -> DataFrame:
     return sold.groupBy(*keys, "category").agg(total("revenue").alias("gross_revenue"))
 
 
-def gross_revenue_by_category(product_months: DataFrame) -> DataFrame:
+def gross_revenue_by_category(sold_categories: DataFrame) -> DataFrame:
     """Gross revenue per category, highest first."""
-    return category_revenue(product_months).orderBy(F.desc("gross_revenue"), "category")
+    return category_revenue(sold_categories).orderBy(F.desc("gross_revenue"), "category")
 
 
 def average_ticket(sales: DataFrame) -> DataFrame:

@@ -3,16 +3,17 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import rules
-from tillbook.functions.money import line_revenue, total
+from tillbook.functions.money import line_revenue
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.joins import lookup, salted_lookup
 from tillbook.session import materialize
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REFUNDS
 from tillbook.sources.warehouse import open_tables
-from tillbook.staging.orders import order_ledger
+from tillbook.staging import orders
 from tillbook.staging.products import label_uncategorized
 
 
@@ -35,7 +36,9 @@ class Shop:
     def with_stored_ledger(self) -> "Shop":
         """The same shop with its ledger computed once, for a job that has several outputs."""
         shop = Shop(self.source)
-        shop.ledger = materialize(self.ledger)
+        shop.detailed_ledger = materialize(self.detailed_ledger)
+        shop.categorized_ledger = shop.detailed_ledger.drop("methods")
+        shop.ledger = shop.categorized_ledger.drop("categories")
         return shop
 
     @cached_property
@@ -71,7 +74,18 @@ class Shop:
     @cached_property
     def ledger(self) -> DataFrame:
         """One row per order, valid or not, with its totals."""
-        return order_ledger(self.source.read(ORDERS), self.items, self.payments, self.refunds)
+        headers = self.source.read(ORDERS)
+        return orders.order_ledger(headers, self.items, self.payments, self.refunds)
+
+    @cached_property
+    def categorized_ledger(self) -> DataFrame:
+        """The ledger with each order's revenue broken down into ``categories``."""
+        return self._ledger_with(orders.captured_per_order(self.payments))
+
+    @cached_property
+    def detailed_ledger(self) -> DataFrame:
+        """The categorized ledger with each order's captures broken down into ``methods``."""
+        return self._ledger_with(orders.methods_per_order(self.payments))
 
     @cached_property
     def valid_orders(self) -> DataFrame:
@@ -86,22 +100,21 @@ class Shop:
     @cached_property
     def sold_items(self) -> DataFrame:
         """The item rows of valid orders, with their ``revenue``, customer and date."""
-        orders = self.valid_orders.select("order_id", "customer_id", "order_date", "order_month")
-        return salted_lookup(self.items, orders, "order_id").withColumn("revenue", line_revenue())
+        valid = self.valid_orders.select("order_id", "customer_id", "order_date", "order_month")
+        return salted_lookup(self.items, valid, "order_id").withColumn("revenue", line_revenue())
 
     @cached_property
     def categorized_items(self) -> DataFrame:
         """The sold items of known products, with their ``category``."""
-        return self._categorized(self.sold_items)
+        return lookup(self.sold_items, self.products.select("product_id", "category"), "product_id")
 
     @cached_property
-    def product_months(self) -> DataFrame:
-        """The ``revenue`` and ``category`` of each known product in each ``order_month``.
-
-        Summed before the catalog is joined, a best seller is as few rows as any other product.
-        """
-        sold = self.sold_items.groupBy("order_month", "product_id")
-        return self._categorized(sold.agg(total("revenue").alias("revenue")))
-
-    def _categorized(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.products.select("product_id", "category"), "product_id")
+    def sold_categories(self) -> DataFrame:
+        """The ``revenue`` of each ``category`` of each valid order, with its customer and date."""
+        valid = self.categorized_ledger.where(rules.is_valid())
+        return valid.select("customer_id", "order_date", "order_month", F.inline("categories"))
+
+    def _ledger_with(self, captured: DataFrame) -> DataFrame:
+        sold = orders.categories_per_order(self.items, self.products)
+        refunded = orders.refunded_per_order(self.refunds)
+        return orders.ledger_of_totals(self.source.read(ORDERS), sold, captured, refunded)

@@ -22,7 +22,7 @@ def order_gross_revenue(shop: Shop) -> DataFrame:
 
 def staging_views(shop: Shop) -> dict[str, DataFrame]:
     """All views in dependency order: the base, then the business questions, then the detectors."""
-    sold = shop.product_months
+    sold = shop.sold_categories
     return {
         "stg_dim_products": shop.products,
         "stg_payments_captured": captured_per_order(shop.payments),
