@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import rules
 from tillbook.functions.money import MONEY_TOTAL
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import restrict_to
 from tillbook.session import checkpoint, shuffle_partitions
 from tillbook.sources.inputs import ParquetFolder
@@ -16,10 +17,10 @@ from tillbook.streaming.runner import CATCH_UP, Pace, append_once, start_stream
 
 DUPLICATE_CAPTURES = "alerts_duplicate_captures"
 CANCELED_WITH_CAPTURE = "alerts_canceled_with_capture"
+SEEN_CAPTURES = "live_seen_captures"
+SEEN_CANCELLATIONS = "live_seen_cancellations"
 
 _ALERTS_PER_CHUNK = 10_000
-# The captures of one order are spread over this many join keys. Stored state depends on it.
-_SALTS = 8
 
 
 def start_duplicate_capture_alerts(
@@ -74,26 +75,35 @@ def _one_alert_per_occurrence(due: DataFrame) -> DataFrame:
 def start_canceled_with_capture_alerts(
     source: ParquetFolder, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Raise an alert for each capture on an order that any row has shown as canceled."""
-    cancellations = (
-        source.stream(ORDERS, LOADS[ORDERS], batch_bytes=pace.batch_bytes)
-        .where(rules.is_canceled())
-        .select("order_id")
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    )
-    captures = (
-        source.stream(PAYMENTS, LOADS[PAYMENTS], batch_bytes=pace.batch_bytes)
-        .where(rules.is_capture())
-        .select("order_id", "payment_id", "amount")
-        .dropDuplicates()
-    )
-    salted = captures.withColumn("salt", F.pmod(F.hash("payment_id", "amount"), F.lit(_SALTS)))
-    alerts = salted.join(cancellations, ["order_id", "salt"]).select(captures.columns)
-    table = warehouse.table(CANCELED_WITH_CAPTURE)
-    table.create(alerts.schema)
+    """Raise an alert for each capture on an order that any row has shown as canceled.
 
-    def store(new_alerts: DataFrame, batch_id: int) -> None:
-        append_once(table, new_alerts, batch_id)
+    The distinct captures and cancellations seen so far are stored tables. A batch is reduced to its
+    distinct rows before any shuffle, and no step gathers the captures of one order in a task. The
+    alerts are stored first, so a replayed batch never takes its own rows for old ones.
+    """
+    orders = source.stream(ORDERS, LOADS[ORDERS], batch_bytes=pace.batch_bytes)
+    payments = source.stream(PAYMENTS, LOADS[PAYMENTS], batch_bytes=pace.batch_bytes)
+    canceled = orders.where(rules.is_canceled()).select("order_id")
+    captured = payments.where(rules.is_capture()).select("order_id", "payment_id", "amount")
+    events = union_all([captured, canceled.withColumn("is_cancellation", F.lit(True))])
+
+    alerts, captures = warehouse.table(CANCELED_WITH_CAPTURE), warehouse.table(SEEN_CAPTURES)
+    cancellations = warehouse.table(SEEN_CANCELLATIONS)
+    for table, rows in ((alerts, captured), (captures, captured), (cancellations, canceled)):
+        table.create(rows.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch.distinct())
+        old_captures = checkpoint(restrict_to(captures.read(), batch, "order_id").drop("batch_id"))
+        old_orders = restrict_to(cancellations.read(), batch, "order_id").drop("batch_id")
+        arrived = batch.where("is_cancellation is null").select(captured.columns)
+        new_captures = checkpoint(arrived.subtract(old_captures))
+        new_orders = checkpoint(
+            batch.where("is_cancellation").select("order_id").subtract(old_orders)
+        )
+        due = restrict_to(new_captures, old_orders.union(new_orders), "order_id")
+        append_once(alerts, due.union(restrict_to(old_captures, new_orders, "order_id")), batch_id)
+        for table, rows in ((captures, new_captures), (cancellations, new_orders)):
+            append_once(table, rows.sortWithinPartitions("order_id"), batch_id)
 
-    return start_stream(alerts, "append", store, warehouse, CANCELED_WITH_CAPTURE, pace)
+    return start_stream(events, "append", store, warehouse, CANCELED_WITH_CAPTURE, pace)

@@ -65,7 +65,7 @@ def start_csv_payments(landing: str, warehouse: Warehouse, pace: Pace = CATCH_UP
             .groupBy("payment_id")
             .agg(F.max_by(F.struct(*columns), F.struct(*ORIGIN_COLUMNS)).alias("winner"))
         )
-        latest.upsert(winners.select("winner.*"), "payment_id")
+        latest.upsert(winners.select("winner.*").sortWithinPartitions("payment_id"), "payment_id")
 
     lines = stream_lines(warehouse.spark, landing, PAYMENTS, pace.batch_bytes)
     return start_stream(lines, "append", store, warehouse, LATEST_PAYMENTS, pace)

@@ -28,7 +28,8 @@ def start_daily_revenue(
 
     The four streams fold into one row of state per order. For each order that a batch changes,
     what it counted for so far is taken off its old day and its new figures are added. The days
-    are published first and note the batch, so a replay never adds a change twice.
+    are published first and note the batch, so a replay never adds a change twice. The counted
+    orders are sorted and indexed by id, so a small batch reads only a few pages of them.
     """
     orders = _running_ledger(source, pace)
     counted, days = warehouse.table(COUNTED_ORDERS), warehouse.table(DAILY_REVENUE)
@@ -41,7 +42,7 @@ def start_daily_revenue(
             before = restrict_to(counted.read(), changed, "order_id")
             parts = [days.read(), _contributions(before, -1), _contributions(changed, 1)]
             days.replace(_sum_days(union_all(parts)), batch_id=batch_id)
-        counted.upsert(changed, "order_id")
+        counted.upsert(changed.sortWithinPartitions("order_id"), "order_id")
 
     return start_stream(orders, "update", store, warehouse, DAILY_REVENUE, pace)
 
