@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB results over the same Parquet tables."""
 
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -31,21 +32,25 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """Assert equal columns and rows. Only doubles may differ, by rounding error."""
+    """Assert equal columns, kinds of value and rows. Only doubles may differ, by rounding error."""
     with connect(data_dir) as connection:
         result = connection.execute(statement)
         assert frame.columns == [column[0] for column in result.description]
         expected = _sorted(result.fetchall())
     actual = rows_of(frame)
     for got, wanted in zip(actual, expected, strict=False):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    return got == wanted and _kind(got) == _kind(wanted)
+
+
+def _kind(value) -> type | int:
+    return value.as_tuple().exponent if isinstance(value, Decimal) else type(value)
 
 
 def _sorted(rows) -> list[tuple]:

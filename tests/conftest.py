@@ -21,6 +21,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_shops() -> Path:
     """The folder that holds a generated shop at the scales sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

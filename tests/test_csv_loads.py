@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from tests.compare import rows_of
-from tests.shops import write_export
+from tests.shops import write_export, write_tables
 from tests.worked_example import FILES
+from tillbook.incremental.change_feed import apply_exports
+from tillbook.incremental.queries import upsert_raw_tables
 from tillbook.marts.definitions import MARTS
 from tillbook.plans.quarantine import accepted_table, load_with_quarantine
 from tillbook.plans.raw_load import Outcome, load_export, load_landing, raw_rows, succeeded
@@ -144,3 +146,46 @@ def test_refresh_restarts_at_the_first_unfinished_layer(warehouse, tmp_path, sto
     finished = versions(warehouse, MARTS)
     full_refresh(str(tmp_path), warehouse, AS_OF)
     assert all(finished) and versions(warehouse, MARTS) == finished
+
+
+def test_refresh_after_an_upsert_returns_all_layers_to_the_export(spark, warehouse, tmp_path):
+    def net_revenues() -> list:
+        names = ("stg_q1_net_revenue_by_month", "trusted_monthly_revenue")
+        return [spark.sql(f"SELECT sum(net_revenue) FROM {name}").first()[0] for name in names]
+
+    write_export(tmp_path, "2026-05-01", FILES)
+    full_refresh(str(tmp_path), warehouse, AS_OF)
+    refund = ("R009", "O1004", None, "100", None, "2026-05-08")
+    upsert_raw_tables(spark, write_tables(tmp_path / "new", incr_refunds=[refund]), warehouse.path)
+    assert net_revenues() == [4025, 4125]
+    full_refresh(str(tmp_path), warehouse, AS_OF)
+    assert net_revenues() == [4125, 4125]
+
+
+def test_a_data_file_in_parts_has_one_header_and_running_line_numbers(spark, warehouse, tmp_path):
+    parts = {"part-9.csv": "header\nC1,,,\n", "part-10.csv": "C2,,,\nbroken\n"}
+    write_export(tmp_path / "2026-05-01", "customers 1.csv", parts)
+    quarantine = load_with_quarantine(find_exports(spark, str(tmp_path)), warehouse)
+    assert rows_of(quarantine.select("file_name", "line_no")) == [("customers 1.csv", 4)]
+    assert warehouse.table(accepted_table(CUSTOMERS)).read().count() == 2
+
+
+def test_a_stopped_change_feed_resumes_and_deletes_only_when_sure(
+    spark, warehouse, tmp_path, stop_at
+):
+    for month, lines in enumerate(["a,,,\nb,,,\nc,,,", 'a,,,BR\n"b",,,\nbroken', "b,,,\nb,,,"], 1):
+        write_export(tmp_path, f"2026-0{month}-01", {"customers 1.csv": f"header\n{lines}\n"})
+    exports = find_exports(spark, str(tmp_path))
+    stop_at("raw_customers", version=3)
+    with pytest.raises(InterruptedError):
+        apply_exports(exports, warehouse)
+
+    changes = rows_of(apply_exports(exports, warehouse).drop("table_name"))
+    assert [(day.month, *change) for day, *change in changes] == [
+        *((1, key, "inserted", 0, 1, []) for key in "abc"),
+        (2, "a", "updated", 1, 1, ["country"]),
+        (3, "a", "deleted", 1, 0, []),
+        (3, "b", "updated", 1, 2, []),
+        (3, "c", "deleted", 1, 0, []),
+    ]
+    assert rows_of(warehouse.database.read(CUSTOMERS.name)) == [("b", None, None, None)] * 2

@@ -36,6 +36,7 @@ def split_by_arrival(tables: dict) -> tuple[dict, list[dict]]:
         (queries.current_daily_revenue, "current_daily_revenue", 3),
         (queries.current_customer_summary, "current_order_ledger", 3),
         (queries.current_fact_orders, "current_fact_orders", 2),
+        (queries.finding_episodes, "dq_finding_episodes", 3),
     ],
 )
 def test_a_stopped_job_resumes(
@@ -92,6 +93,47 @@ def test_a_load_rewrites_only_the_months_and_customers_it_affects(spark, tmp_pat
     assert rows_of(spark.read.parquet(*map(unquote, upserted)).select("customer_id")) == [("ann",)]
 
 
+def test_a_load_that_lands_in_parts_is_restated_or_refused(spark, tmp_path, warehouse):
+    def load(*order: str) -> dict:
+        rows = paid_orders(order).items()
+        return {name.replace("raw", "incr"): [(*row, "2026-05-08")] for name, (row,) in rows}
+
+    first, second = load("o1", "ann", "2026-05-02", "10"), load("o2", "ann", "2026-05-03", "20")
+    second["incr_payments"] += first.pop("incr_payments")
+    shop = write_tables(tmp_path / "shop", raw_customers=[("ann", None, None, None)], **first)
+    restating = [
+        queries.current_daily_revenue,
+        queries.current_fact_orders,
+        queries.current_customer_summary,
+        queries.merge_order_updates,
+    ]
+    for query in [*restating, queries.upsert_raw_tables]:
+        query(spark, shop, warehouse.path)
+
+    add_rows(shop, **second)
+    for query in restating:
+        assert_matches_sql(query(spark, shop, warehouse.path), shop, plain_sql(query))
+    with pytest.raises(LateLoad, match="2026-05-08 has 2 rows"):
+        queries.upsert_raw_tables(spark, shop, warehouse.path)
+
+
+def test_a_new_sign_up_gets_a_row_without_any_load(spark, tmp_path, warehouse):
+    shop = write_tables(tmp_path / "shop", **paid_orders(("o1", "ann", "2026-01-05", "10")))
+    assert queries.current_customer_summary(spark, shop, warehouse.path).isEmpty()
+    add_rows(shop, raw_customers=[(name, None, None, None) for name in ("ann", "bob")])
+    summary = queries.current_customer_summary(spark, shop, warehouse.path)
+    assert rows_of(summary.select("customer_id", "net_revenue")) == [("ann", 10), ("bob", 0)]
+
+
+def test_a_lone_item_that_changes_its_order_restates_both(spark, tmp_path, warehouse):
+    tables = paid_orders(("o1", "ann", "2026-01-05", "10"), ("o2", "bob", "2026-01-06", "20"))
+    tables["raw_order_items"].append(("moving", "o1", "p1", 1, "5"))
+    moved = ("moving", "o2", "p1", 1, "5", "2026-05-08")
+    shop = write_tables(tmp_path / "shop", incr_order_items=[moved], **tables)
+    days = queries.current_daily_revenue(spark, shop, warehouse.path)
+    assert rows_of(days.selectExpr("day(order_date)", "gross_revenue")) == [(5, 10), (6, 25)]
+
+
 def test_order_loads_may_be_merged_in_any_order(spark, tmp_path, warehouse):
     raw, loads = split_by_arrival(dirty_tables(seed=3) | {"product_snapshots": []})
     shop = write_tables(tmp_path / "shop", **raw)

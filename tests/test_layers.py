@@ -12,6 +12,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.shops import add_rows, paid_orders, write_tables
+from tillbook.incremental.raw_tables import copy_raw_table, upsert_raw_tables
 from tillbook.marts import queries as marts
 from tillbook.marts.definitions import DAILY, FACTS, MONTHLY
 from tillbook.plans import queries as plans
@@ -20,12 +21,13 @@ from tillbook.quality import payments
 from tillbook.quality import queries as quality
 from tillbook.quality.checks import CheckFailed
 from tillbook.rules import REPORTING_DATE
-from tillbook.session import shuffle_partitions
+from tillbook.session import in_parallel, shuffle_partitions
 from tillbook.sources.inputs import ParquetFolder
-from tillbook.sources.metastore import register_tables
-from tillbook.sources.schemas import SchemaMismatch
+from tillbook.sources.schemas import PRODUCTS, RAW_TABLES, SchemaMismatch
+from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.shop import Shop
+from tillbook.staging.views import staging_views
 
 
 @pytest.fixture
@@ -94,26 +96,79 @@ def test_publishing_a_mart_replaces_it_and_honors_the_as_of_date(spark, one_sale
     assert rows_of(spark.sql(stored)) == [(26, 30)]
 
 
+def test_a_single_mart_keeps_its_layout_and_grain_check(spark, one_sale, warehouse, monkeypatch):
+    (path,) = marts.fact_orders(spark, one_sale.path, warehouse.path).inputFiles()
+    assert "/order_date=2026-01-05/" in path
+
+    def twice(shop, as_of):
+        return FACTS.build(shop, as_of).union(FACTS.build(shop, as_of))
+
+    monkeypatch.setattr(marts, "FACTS", replace(FACTS, build=twice))
+    with pytest.raises(CheckFailed, match=FACTS.name):
+        marts.fact_orders(spark, one_sale.path, warehouse.path)
+    assert spark.newSession().table(warehouse.database.qualified(FACTS.name)).count() == 1
+
+
+def test_the_catalog_views_equal_the_staging_frames(spark, dirty_shop, warehouse):
+    source = ParquetFolder(spark, dirty_shop)
+    frames = staging_views(Shop(source))
+    assert staging_layer.define_staging_views(source, warehouse) == list(frames)
+
+    def compare(name: str) -> None:
+        view, frame = warehouse.database.read(name), frames[name]
+        in_order = type(view).collect if name.startswith("stg_q") else rows_of
+        assert view.dtypes == frame.dtypes and in_order(view) == in_order(frame) != [], name
+
+    in_parallel(spark, compare, frames)
+
+
 def test_staging_views_see_new_files_now_and_in_later_sessions(spark, one_sale, warehouse):
     staging_layer.build_staging_layer(one_sale, warehouse)
     add_rows(one_sale.path, raw_refunds=[("r1", "o1", None, "4", None)])
+    assert rows_of(spark.table("stg_q1_net_revenue_by_month")) == [("2026-01", 10, 4, 6)]
 
-    spark.catalog.refreshTable("stg_q1_net_revenue_by_month")
     later = spark.newSession()
     staging_layer.attach(Warehouse(later, warehouse.path))
-    for session in (spark, later):
-        assert rows_of(session.table("stg_q1_net_revenue_by_month")) == [("2026-01", 10, 4, 6)]
+    assert rows_of(later.table("stg_q1_net_revenue_by_month")) == [("2026-01", 10, 4, 6)]
+
+
+def test_staging_views_follow_what_another_session_writes(spark, one_sale, warehouse):
+    for spec in RAW_TABLES:
+        copy_raw_table(one_sale, warehouse, spec)
+    staging_layer.define_staging_views(warehouse)
+    views = ("stg_order_refunds", "stg_dim_products")
+    assert [spark.table(name).count() for name in views] == [0, 1]
 
+    elsewhere = Warehouse(spark.newSession(), warehouse.path)
+    refunds = [("r1", "o1", None, amount, None, f"2026-05-0{amount}") for amount in "34"]
+    add_rows(one_sale.path, incr_refunds=refunds)
+    upsert_raw_tables(ParquetFolder(elsewhere.spark, one_sale.path), elsewhere)
+    elsewhere.table(PRODUCTS.name).replace(elsewhere.read(PRODUCTS).limit(0))
+    assert [rows_of(spark.table(name)) for name in views] == [[("o1", 4)], []]
 
-def test_the_catalog_shows_each_registered_version_with_its_description(spark, warehouse):
+
+def test_the_catalog_shows_each_version_with_its_description(spark, warehouse):
+    table = warehouse.table("days")
     for days in (2, 0, 3):
         rows = spark.range(days).selectExpr("date_add('2026-01-01', int(id)) AS day", "id")
-        warehouse.table("days").replace(rows, "day", description="The shop's days.")
-        register_tables(warehouse, ["days"], "dashboards")
+        table.replace(rows, "day", description="The shop's days.")
+        if days == 2:
+            warehouse.share(["days"], "dashboards")
         assert rows_of(spark.table("dashboards.days")) == rows_of(rows)
+    table.replace_partitions(rows.limit(0), "day", [date(2026, 1, 2)])
+    assert rows_of(spark.table("dashboards.days")) == rows_of(rows.where("id != 1"))
     assert spark.catalog.getTable("dashboards.days").description == "The shop's days."
 
 
+def test_no_folder_that_the_catalog_uses_is_offered_for_expiry(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(1), description="Numbers.")
+    # This version is published as by a run that stops before it reaches the catalog.
+    Table(spark, table.folder.path).replace(spark.range(2), description="Numbers.")
+    assert len(table.unused_folders()) == 1
+    assert warehouse.database.read("numbers").count() == 2
+
+
 def test_staging_refuses_raw_tables_of_another_shape(spark, warehouse, tmp_path, one_sale):
     (only_file,) = (tmp_path / "shop" / "raw_refunds.parquet").iterdir()
     pq.write_table(pa.table({"refund_id": [1]}), only_file)

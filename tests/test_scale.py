@@ -1,18 +1,27 @@
 """Properties of the plans that decide whether a job holds up on a large, skewed shop."""
 
 import re
+from contextlib import contextmanager
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillbook.marts.definitions import FACTS, MARTS
+from tests.shops import add_rows, paid_orders, write_tables
+from tillbook.analytics.baskets import sale_baskets
+from tillbook.incremental.queries import current_daily_revenue
+from tillbook.marts.definitions import CUSTOMER_SUMMARY, FACTS, MARTS, MONTHLY
+from tillbook.marts.facts import product_mix_per_order
 from tillbook.operators.joins import lookup, salted_lookup
+from tillbook.quality import detectors
 from tillbook.rules import REPORTING_DATE
+from tillbook.sources.schemas import RAW_TABLES
 from tillbook.staging import queries as staging
 from tillbook.staging.shop import Shop
 from tillbook.staging.views import staging_views
+from tillbook.streaming.queries import canceled_with_capture_alerts, live_daily_revenue
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +47,26 @@ def plan(capsys):
     return explain
 
 
+@contextmanager
+def measured(spark):
+    """Collect, for each stage that runs, the rows that each task reads from files and shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().numTotalJobs(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
+        reads = [(task.inputMetrics(), task.shuffleReadMetrics()) for task in metrics]
+        stages.append([(files.recordsRead(), shuffle.recordsRead()) for files, shuffle in reads])
+
+
+def rows_scanned(stages: list) -> int:
+    return sum(scanned for tasks in stages for scanned, _ in tasks)
+
+
 def test_the_ledger_shuffles_each_table_once_and_only_after_reducing_it(large, sample_shop, plan):
     lines = plan(staging.order_ledger(large, sample_shop)).splitlines()
     shuffle_inputs = [lines[n + 1] for n, line in enumerate(lines) if "Exchange" in line]
@@ -96,3 +125,59 @@ def test_exact_copies_are_dealt_out_without_adaptive_execution(spark, how):
     assert rows_of(joined) == rows_of(rows.join(orders, "order_id", how))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 6
+
+
+@pytest.mark.parametrize("mart", [MONTHLY, CUSTOMER_SUMMARY], ids=lambda mart: mart.name)
+def test_a_mart_reads_each_raw_row_once(large, sample_shop, mart):
+    shop = Shop.in_folder(large, sample_shop)
+    with measured(large) as stages:
+        mart.build(shop, REPORTING_DATE).collect()
+    assert 0 < rows_scanned(stages) <= sum(shop.source.read(spec).count() for spec in RAW_TABLES)
+
+
+@pytest.mark.parametrize("detector", detectors.DETECTORS[3:], ids=lambda detector: detector.name)
+def test_a_filter_on_findings_reaches_the_scan(large, sample_shop, plan, detector):
+    large.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    findings = detector.findings(Shop.in_folder(large, sample_shop)).where("order_id = 'o1'")
+    scan = re.search("FileScan.*row_index.*", plan(findings))[0]
+    assert detector.inputs[0].name in scan and "EqualTo(order_id,o1)" in scan
+
+
+def test_one_huge_order_overloads_no_task(spark, tmp_path):
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", False)
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    static.conf.set("spark.sql.shuffle.partitions", 16)
+    tables = paid_orders(*((f"o{n}", "c", "2026-01-05", "1") for n in range(40_000)))
+    tables["raw_order_items"] = [
+        (n, f"o{n if n < 40_000 else 0}", f"p{n}", 1, "1") for n in range(60_000)
+    ]
+    tables["raw_payments"] += tables["raw_payments"][:1] * 20_000
+    shop = Shop.in_folder(static, write_tables(tmp_path, **tables))
+    with measured(static) as stages:
+        product_mix_per_order(shop.items, shop.products).collect()
+        assert sale_baskets(shop.items, shop.valid_orders).count == 40_000
+        canceled_with_capture_alerts(static, shop.source.path)
+    for tasks in filter(None, stages):
+        shuffled = [rows for _, rows in tasks]
+        assert max(shuffled) <= max(3 * median(shuffled), 1000)
+
+
+@pytest.mark.parametrize(
+    ("query", "prefix", "most_rows"),
+    [(current_daily_revenue, "incr", 3.2 * 30_000), (live_daily_revenue, "raw", 0.2 * 30_000)],
+)
+def test_one_new_order_reads_raw_tables_once_at_most_and_few_stored_rows(
+    spark, tmp_path, warehouse, query, prefix, most_rows
+):
+    orders = ((f"o{n}", f"c{n}", f"2026-01-{n % 28 + 1:02}", "1") for n in range(30_000))
+    shop = write_tables(tmp_path / "shop", **paid_orders(*orders))
+    query(spark, shop, warehouse.path)
+
+    load_date = ["2026-05-08"] * (prefix == "incr")
+    for name, (row,) in paid_orders(("o123x", "c1", "2026-01-09", "1")).items():
+        add_rows(shop, **{name.replace("raw", prefix): [(*row, *load_date)]})
+    with measured(spark) as stages:
+        days = query(spark, shop, warehouse.path)
+    assert sum(row.total_orders for row in days.collect()) == 30_001
+    assert 0 < rows_scanned(stages) <= most_rows
