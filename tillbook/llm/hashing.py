@@ -1,5 +1,6 @@
 """Vectorised hashes of byte windows, words and word shingles."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -7,6 +8,7 @@ from xxhash import xxh3_64_intdigest
 
 # Long texts are hashed this many bytes at a time, which bounds the working arrays.
 _BLOCK = 1 << 17
+_SPACE = re.compile(rb"\s")
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -87,18 +89,16 @@ def gear_minima(data: bytes, window: int, choices: int) -> tuple[np.ndarray, np.
 
 def word_blocks(data: bytes) -> Iterator[list[bytes]]:
     """The words between ASCII white space, a bounded number at a time."""
-    unfinished = b""
-    for first in range(0, len(data), _BLOCK):
-        block = unfinished + data[first : first + _BLOCK]
-        words = block.split()
-        goes_on = first + _BLOCK < len(data) and not block[-1:].isspace()
-        unfinished = words.pop() if goes_on else b""
-        yield words
+    start = 0
+    while space := _SPACE.search(data, start + _BLOCK):
+        yield data[start : space.start()].split()
+        start = space.end()
+    yield data[start:].split()
 
 
 def word_hashes(data: bytes) -> np.ndarray:
     """A digest of each word between ASCII white space."""
-    return np.concatenate([np.empty(0, np.uint64), *map(digests, word_blocks(data))])
+    return np.concatenate([digests(words) for words in word_blocks(data)])
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -105,9 +105,14 @@ class _Windows:
     def cut_suffixes(self, texts: Iterable[tuple]) -> Iterator[tuple]:
         """The suffixes that may match another, each with as much text as its windows cover.
 
-        A periodic stretch gives the same suffix many times in a row, and is sent only once.
+        A periodic stretch gives the same suffix many times in a row, and is sent only once. So is
+        a row that a task meets many times.
         """
+        met = set()
         for doc_id, text_hash, data, lone_leads in texts:
+            if (doc_id, text_hash) in met:
+                continue
+            met.add((doc_id, text_hash))
             *places, leads = self.anchors(data)
             is_shared = ~np.isin(leads, np.array(lone_leads or [], np.int64), kind="sort")
             shared = zip(*(memoryview(values[is_shared]) for values in places), strict=True)

@@ -44,6 +44,7 @@ class PreTokens(NamedTuple):
 
 def split_texts(texts: pa.BinaryArray, may_split: Callable[..., np.ndarray]) -> PreTokens:
     """Split texts before each byte for which ``may_split(second_last, last, byte)`` holds."""
+    texts = texts.cast(pa.binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
