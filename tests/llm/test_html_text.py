@@ -37,6 +37,8 @@ LAYOUTS = {
     "sections": "<div><h1>Title</h1>"
     + "".join(f"<section><p>{block}</section><div class=ad>{NOISE}</div>" for block in BLOCKS),
     "divisions": f"<ul>{LINKS}</ul><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div>",
+    "insert": f"<div><h1>Title</h1>{BODY.replace('<p>Y', f'<div class=x>{NOISE}</div><p>Y')}</div>",
+    "wrapped quote": f"<div><h1>Title</h1>{BODY.replace('<p>Yes.</p>', '<div><p>Yes.</div>')}",
     "page in a form": f"""<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div></form>
         <form><p>{NOISE}<button>Send</button></form>""",
 }
@@ -48,6 +50,11 @@ def test_the_article_is_found_with_its_short_paragraphs(layout):
     assert main_text(page).split("\n\n") == ["Title", *BLOCKS]
 
 
+def test_a_lead_between_title_and_body_belongs_to_the_article():
+    page = f"<div><h1>Title</h1><p>{NOISE}</p><div>{BODY}</div></div><div>{COMMENTS}</div>"
+    assert main_text(page).split("\n\n") == ["Title", NOISE, *BLOCKS]
+
+
 def test_markup_inside_the_article_is_resolved():
     page = """<article><h2> Fish &amp;\n chips&#33;</h2><p>un<b>break</b>able<br>line <a href=x>link
         </a> &lt;p&gt;<script>var a = "</p>";</script><!-- note --><span hidden>no</span>

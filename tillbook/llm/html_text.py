@@ -6,6 +6,7 @@ the region of the page that holds the article, so its headings and short paragra
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ _ARTICLE_TAGS = ("article", "main")
 _ARTICLE_BONUS = 8
 # A line outside a paragraph with this share of its text in links is a menu entry.
 _MENU_SHARE = 0.6
+# Text under this share of an article's is not its body: a lead of a few lines, or an insert.
+_MINOR_SHARE = 1 / 3
+_LEAD_LINES = 2
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -102,34 +106,63 @@ def _readable(lines: list[Line], elements: list[Element]) -> np.ndarray:
 def _article_region(
     lines: list[Line], elements: list[Element], dense_chars: np.ndarray, is_readable: np.ndarray
 ) -> np.ndarray:
-    """For each line, whether it is in the region with the most dense text, or is its title."""
+    """For each line, whether it is in the region with the most dense text, or introduces it."""
     regions = _regions(elements)
     homes = [regions[line.element] for line in lines]
     readable = np.flatnonzero(is_readable).tolist()
-    worth, titles = Counter(), {}
-    for number, following in zip(readable, readable[1:] + readable[-1:], strict=True):
+    worth = Counter()
+    for number in readable:
         # A marked article counts even if it is too short to be dense.
         is_marked = homes[number].tag in _ARTICLE_TAGS
         worth[homes[number]] += len(lines[number].text) if is_marked else dense_chars[number]
-        if lines[number].element.tag == "h1":
-            titles[homes[following]] = number
+    openings = _openings(lines, homes, readable, worth)
 
     def rank(region: Element) -> int:
-        signs = (region.tag == "article") + (region.tag in _ARTICLE_TAGS) + (region in titles)
+        signs = (region.tag == "article") + (region.tag in _ARTICLE_TAGS) + (region in openings)
         return worth[region] * _ARTICLE_BONUS**signs
 
     best = max(worth, key=rank)
     in_region = np.array([home is best for home in homes])
     if best.tag not in _ARTICLE_TAGS:
-        # Nothing fences the article off, so a bare division is in it only if its kind is dense.
-        kinds = [line.element.classes if line.element.tag == "div" else None for line in lines]
-        wanted = {None, *(kinds[number] for number in np.flatnonzero(dense_chars * in_region))}
-        in_region &= [kind in wanted for kind in kinds]
-    if best in titles:
-        in_region[titles[best]] = True
+        in_region = _unmarked_article(lines, best, in_region & is_readable, dense_chars)
+    in_region[openings.get(best, [])] = True
     return in_region
 
 
+def _openings(
+    lines: list[Line], homes: list[Element], readable: list[int], worth: Counter
+) -> dict[Element, list[int]]:
+    """For each region that follows a title, the lines of that title and of a short lead."""
+    openings = {}
+    for place, title in enumerate(readable):
+        if lines[title].element.tag != "h1":
+            continue
+        ahead, home = readable[place : place + _LEAD_LINES + 2], homes[title]
+        opening = list(takewhile(lambda number: homes[number] is home, ahead))
+        body = homes[ahead[len(opening)]] if len(opening) < len(ahead) else home
+        is_lead = body.end <= home.end and worth[home] < _MINOR_SHARE * worth[body]
+        if len(opening) == 1 or is_lead:
+            openings[body] = opening
+        else:
+            openings[home] = [title]
+    return openings
+
+
+def _unmarked_article(
+    lines: list[Line], region: Element, is_own: np.ndarray, dense_chars: np.ndarray
+) -> np.ndarray:
+    """A region's own lines and the dense ones between them, but for rare kinds of bare division."""
+    own = np.flatnonzero(is_own)
+    is_inside = is_own.copy()
+    is_inside[own[0] : own[-1]] |= dense_chars[own[0] : own[-1]] > 0
+    kinds = [e.classes if e.tag == "div" and e is not region else None for *_, e in lines]
+    chars = Counter()
+    for number in np.flatnonzero(is_inside):
+        chars[kinds[number]] += len(lines[number].text)
+    needed = _MINOR_SHARE * chars.total()
+    return is_inside & [kind is None or chars[kind] >= needed for kind in kinds]
+
+
 def _regions(elements: list[Element]) -> dict[Element, Element]:
     """The region of each element: its article, or else its container or the first just like it."""
     regions, first_of_kind = {}, {}
