@@ -8,6 +8,8 @@ Null and repeated ids are judged by their texts, repeated rows become one, and o
 carried along unchanged. No documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tillbook.llm.suffix_dedup import drop_repeated_strings
 from tillbook.llm.tokenizing import tokenizer_file
 from tillbook.llm.toxicity import drop_toxic
 from tillbook.scratch import scratch_tables
-from tillbook.session import materialize
+from tillbook.session import build_session, local_session, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +77,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Clean a corpus folder and write its packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to write the pieces to")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    spark = local_session(args.local) if args.local else build_session()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
