@@ -48,9 +48,9 @@ def test_an_upsert_based_on_an_outdated_version_is_refused(warehouse, frame, mon
     slow = warehouse.table("t")
     write = slow.draft
 
-    def write_after_a_rival(rows):
+    def write_after_a_rival(rows, **options):
         warehouse.table("t").upsert(frame(("fast", 1)), "id")
-        return write(rows)
+        return write(rows, **options)
 
     monkeypatch.setattr(slow, "draft", write_after_a_rival)
     with pytest.raises(FileExistsError):

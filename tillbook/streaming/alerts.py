@@ -94,10 +94,11 @@ def start_canceled_with_capture_alerts(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch.distinct())
-        old_captures = checkpoint(restrict_to(captures.read(), batch, "order_id").drop("batch_id"))
+        old_captures = captures.read().drop("batch_id")
         old_orders = restrict_to(cancellations.read(), batch, "order_id").drop("batch_id")
         arrived = batch.where("is_cancellation is null").select(captured.columns)
-        new_captures = checkpoint(arrived.subtract(old_captures))
+        repeats = restrict_to(old_captures, arrived, "payment_id")
+        new_captures = checkpoint(arrived.subtract(repeats))
         new_orders = checkpoint(
             batch.where("is_cancellation").select("order_id").subtract(old_orders)
         )
