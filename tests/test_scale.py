@@ -1,14 +1,13 @@
 """Properties of the plans that decide whether a job holds up on a large, skewed shop."""
 
 import re
-from contextlib import contextmanager
-from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.measure import assert_even, measured, rows_scanned
 from tests.shops import add_rows, paid_orders, write_tables
 from tillbook.analytics.baskets import sale_baskets
 from tillbook.incremental.queries import current_daily_revenue
@@ -47,26 +46,6 @@ def plan(capsys):
     return explain
 
 
-@contextmanager
-def measured(spark):
-    """Collect, for each stage that runs, the rows that each task reads from files and shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    first, stages = context.dagScheduler().numTotalJobs(), []
-    yield stages
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for stage in {stage for job in jobs if job for stage in job.stageIds}:
-        tasks = context.statusStore().taskList(stage, 0, 10_000)
-        metrics = [tasks.apply(n).taskMetrics().get() for n in range(tasks.size())]
-        reads = [(task.inputMetrics(), task.shuffleReadMetrics()) for task in metrics]
-        stages.append([(files.recordsRead(), shuffle.recordsRead()) for files, shuffle in reads])
-
-
-def rows_scanned(stages: list) -> int:
-    return sum(scanned for tasks in stages for scanned, _ in tasks)
-
-
 def test_the_ledger_shuffles_each_table_once_and_only_after_reducing_it(large, sample_shop, plan):
     lines = plan(staging.order_ledger(large, sample_shop)).splitlines()
     shuffle_inputs = [lines[n + 1] for n, line in enumerate(lines) if "Exchange" in line]
@@ -158,9 +137,7 @@ def test_one_huge_order_overloads_no_task(spark, tmp_path):
         product_mix_per_order(shop.items, shop.products).collect()
         assert sale_baskets(shop.items, shop.valid_orders).count == 40_000
         canceled_with_capture_alerts(static, shop.source.path)
-    for tasks in filter(None, stages):
-        shuffled = [rows for _, rows in tasks]
-        assert max(shuffled) <= max(3 * median(shuffled), 1000)
+    assert_even(stages)
 
 
 @pytest.mark.parametrize(
