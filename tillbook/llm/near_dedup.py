@@ -33,6 +33,8 @@ from tillbook.session import materialize, shuffle_partitions
 # A block, which is one side of a tile, holds about this many nodes and shingles at most.
 _BLOCK_NODES = 256
 _BLOCK_SHINGLES = 2_000_000
+# The text of a leader is sent once for this many nodes that are compared with it.
+_FOLLOWERS_PER_CASE = 32
 # From this size of a bucket on, counting shared shingles costs less than comparing pairs.
 _CROWDED = 16
 
@@ -252,7 +254,7 @@ def _leader_cases(followers: DataFrame, nodes: DataFrame, measure: _Measure) ->
     close = with_computed(
         pairs, measure.are_close, ["signature", "other"], "ok boolean", ["node", "leader", "size"]
     ).where("ok")
-    case = F.xxhash64("leader", _block(F.ceil(F.col("size") / _BLOCK_NODES)))
+    case = F.xxhash64("leader", _block(F.ceil(F.col("size") / _FOLLOWERS_PER_CASE)))
     roles = F.array(
         F.struct("node", F.lit(False).alias("is_partner"), F.array("leader").alias("partners")),
         F.struct(
