@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tillbook.llm.documents import decoded
 
 # Texts are split this many bytes at a time. The more, the fewer of their pre-tokens are distinct.
-SPLIT_BYTES = 8 << 20
+SPLIT_BYTES = 2 << 20
 
 _SCANNED_BYTES = 1 << 17
 _LONGEST_CACHED = 64
@@ -96,7 +96,7 @@ class WorkerCache:
 class ByteLevelEncoder:
     """Gives the ids of a byte-level BPE from the ``tokenizers`` library, through a cache."""
 
-    def __init__(self, definition: str, cache_entries: int = 800_000):
+    def __init__(self, definition: str, cache_entries: int = 340_000):
         parts = json.loads(definition)
         splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
