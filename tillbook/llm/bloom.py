@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.hashing import fixed_randoms
-from tillbook.llm.tasks import ship_package
+from tillbook.llm.tasks import prepare_session
 
 MAX_FILTER_BYTES = 32 << 20
 
@@ -45,7 +45,7 @@ def broadcast_bloom(
             places, patterns = _locate(batch.column(0).to_numpy(), size)
             yield pa.record_batch({"place": places, "bits": patterns.view(np.int64)})
 
-    ship_package(spark)
+    prepare_session(spark)
     located = hashes.toDF("hash").mapInArrow(locate, "place long, bits long")
     filled = located.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     blocks = np.zeros(size, np.uint64)

@@ -17,11 +17,24 @@ from tillbook.session import scratch_folder
 from tillbook.sources.files import Folder
 
 _ARCHIVE = "tillbook-tasks.zip"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 4096
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make the package available to executors, and keep Arrow batches small unless told else.
+
+    A task holds a batch several times over outside the heap, and long texts fill Spark's default
+    of 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package when it runs from a source folder that they lack."""
     package = Path(__file__).resolve().parents[1]
     context = spark.sparkContext
@@ -72,7 +85,7 @@ def with_computed_arrays(
     slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Like :func:`with_computed`, for a function of Arrow arrays of about ``slice_bytes``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     added = StructType.fromDDL(schema)
     arguments = [F.col(value) if isinstance(value, str) else value for value in inputs]
     source = rows.select(*keep, *(value.alias(spare_name()) for value in arguments))
@@ -93,7 +106,7 @@ def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``transform``, which yields any number of small rows."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     result = StructType.fromDDL(schema)
     types = to_arrow_schema(result).types
 
