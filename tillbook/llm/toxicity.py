@@ -28,6 +28,9 @@ _BLOCK_CHARS = 1 << 17
 # Puts a space for each ASCII character that is neither a letter nor a digit.
 _SIGNS_TO_SPACES = re.sub(rb"[^0-9A-Za-z\x80-\xff]", b" ", bytes(range(256)))
 
+# The hash bounds the number of n-grams, so a few tasks can rank them, and few lists are merged.
+_RANKING_TASKS = 16
+
 _GRADIENT_STEPS = 400
 _STEP_SIZE = 0.02
 _RIDGE = 5.0
@@ -78,14 +81,14 @@ def train_toxicity(
     """
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
     marks = marks.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
-    chosen = marks.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
-    labelled = keyed_texts(docs).join(broadcast_if_small(chosen.limit(max_examples)), "doc_id")
+    chosen = _sampled(marks.agg(F.max("toxic").alias("toxic")), "doc_id", max_examples)
+    labelled = keyed_texts(docs).join(chosen, "doc_id")
     by_text = labelled.groupBy("text_hash")
     with scratch_tables(docs.sparkSession) as store:
         examples = store(by_text.agg(F.max("toxic").alias("toxic"), F.first("data").alias("data")))
         # One id may stand for many texts, so the bound is applied to the texts as well.
-        within_bound = examples.select("text_hash").orderBy("text_hash").limit(max_examples)
-        examples = examples.join(broadcast_if_small(within_bound), "text_hash").drop("text_hash")
+        within_bound = _sampled(examples.select("text_hash"), "text_hash", max_examples)
+        examples = examples.join(within_bound, "text_hash").drop("text_hash")
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         telling = _telling_grams(examples, total, toxic).limit(max_grams).toArrow()
         grams, in_clean, in_toxic = (column.to_numpy() for column in telling.columns)
@@ -116,6 +119,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return _with_score(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
+def _sampled(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, by the hash of a unique key. Most go before any are ranked."""
+    one_in = max(1, rows.count() // (2 * size + 100))
+    thinned = rows.where(F.pmod(F.xxhash64(key), F.lit(one_in)) == 0)
+    return broadcast_if_small(thinned.orderBy(F.xxhash64(key)).limit(size))
+
+
 def _with_score(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, lambda data: (shared.value.score(data),), [utf8()], f"{name} double")
@@ -156,7 +166,7 @@ def _telling_grams(examples: DataFrame, total: int, toxic: int) -> DataFrame:
     counts = by_gram.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     having = F.col("clean") + F.col("toxic")
     evidence = F.pow(F.col("toxic") * total - having * toxic, 2) / (having * (total - having) + 1)
-    return counts.where(having > 1).orderBy(evidence.desc(), "gram")
+    return counts.where(having > 1).coalesce(_RANKING_TASKS).orderBy(evidence.desc(), "gram")
 
 
 def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, total: int) -> np.ndarray:
