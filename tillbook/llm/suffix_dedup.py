@@ -140,7 +140,7 @@ class _Windows:
             back_run = np.cumsum(shared_behind < back)
             present = np.flatnonzero((least <= back) & (back <= most))
             windows = run[present] * (len(rows) + 1) + back_run[back_rank[present]]
-            _, firsts, kinds, counts = np.unique(windows, True, True, True)
+            _, firsts, kinds, counts = np.unique_all(windows)
             repeated = present[counts[kinds] > 1]
             reach_back[repeated] = back
             reach_ahead[repeated] = np.maximum(reach_ahead[repeated], ahead)
@@ -170,35 +170,29 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 def _lone_leads(docs: DataFrame, windows: _Windows) -> DataFrame:
     """For each text, the leads that no other anchor has, apart from those in copies of the text.
 
-    Listing these rather than the shared leads needs no join, so a frequent lead is one row per
-    task. The column ``shared`` adds up to at least the number of suffixes left to sort.
+    Listing these rather than the shared leads needs no join, so a frequent one is a row per task.
     """
     schema = "lead array<long>, uses array<long>"
     listed = with_computed(keyed_texts(docs), windows.count_leads, ["data"], schema, ["text_hash"])
     uses = listed.select("text_hash", F.inline(F.arrays_zip("lead", "uses")))
     is_lone = (F.min("text_hash") == F.max("text_hash")) & (F.max("uses") == 1)
-    leads = uses.groupBy("lead").agg(
-        F.min("text_hash").alias("owner"), F.when(~is_lone, F.sum("uses")).alias("shared")
-    )
-    by_owner = leads.repartition("owner").groupBy(F.col("owner").alias("text_hash"))
-    return by_owner.agg(
-        F.collect_list(F.when(F.isnull("shared"), F.col("lead"))).alias("lone_leads"),
-        F.sum("shared").alias("shared"),
-    )
+    leads = uses.groupBy("lead").agg(F.when(is_lone, F.min("text_hash")).alias("text_hash"))
+    by_text = leads.dropna().repartition("text_hash").groupBy("text_hash")
+    return by_text.agg(F.collect_list("lead").alias("lone_leads"))
 
 
 def _matches(
     docs: DataFrame, texts: DataFrame, windows: _Windows, bucket_suffixes: int, store: Store
 ) -> DataFrame:
     leads = store(_lone_leads(docs, windows))
-    to_sort = leads.agg(F.sum("shared")).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), -(-to_sort // bucket_suffixes))
-
     plans = texts.join(leads, "text_hash", "left").select(*DOC_KEY, "lone_leads")
     chosen = attach(docs, plans, "inner").select(
         F.col("doc_id").cast("long"), F.xxhash64(utf8()), utf8(), "lone_leads"
     )
     suffixes = map_rows(chosen.toDF(*DOC_KEY, "data", "leads"), windows.cut_suffixes, _SUFFIXES)
+    # Stored, the suffixes can be counted and sampled without being cut from the texts again.
+    suffixes = store(suffixes)
+    buckets = max(shuffle_partitions(docs.sparkSession), -(-suffixes.count() // bucket_suffixes))
     ranges = suffixes.repartitionByRange(buckets, "suffix", "text_hash", "anchor")
     return map_rows(ranges, windows.compare_bucket, _MATCHES)
 
