@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook import rules
 from tillbook.functions.aggregates import counts, top_by
 from tillbook.functions.dates import days_until
-from tillbook.functions.money import or_zero, percentage, rounded_ratio, totals
+from tillbook.functions.money import or_zero, percentage, rounded_ratio, total
 from tillbook.staging.orders import REVENUE_COLUMNS, with_breakdown_rows
 
 _ORDER_COUNTS = ["total_valid_orders", "total_canceled_orders"]
@@ -29,7 +29,7 @@ def buyer_profiles(detailed_ledger: DataFrame) -> DataFrame:
     for breakdown in ("categories", "methods"):
         rows = rows.withColumn(breakdown, F.when(rules.is_valid(), F.col(breakdown)))
         rows = with_breakdown_rows(rows, breakdown, "customer_id")
-    sums = [*_combined(), *totals("revenue"), *counts("captures")]
+    sums = [*_combined(), total("revenue").alias("revenue"), *counts("captures")]
     category = top_by("category", "revenue", where=F.col("category").isNotNull())
     method = top_by("payment_method", "captures", where=F.col("captures") > 0)
     return (
@@ -60,7 +60,7 @@ def _combined() -> list[Column]:
         *counts(*_ORDER_COUNTS),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
-        *totals(*REVENUE_COLUMNS),
+        *(total(name).alias(name) for name in REVENUE_COLUMNS),
     ]
 
 

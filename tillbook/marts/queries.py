@@ -4,7 +4,6 @@ A mart query verifies and publishes its result in the warehouse at ``target``, l
 returns the stored table. :mod:`tillbook.plans.trusted_layer` builds all four at once.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,10 @@ from tillbook.staging.shop import Shop
 
 def _publish(mart: Mart, shop: Shop, target: str | None, as_of: date = REPORTING_DATE) -> DataFrame:
     warehouse = Warehouse(shop.spark, target)
-    # A scratch table is read once and whole, so a folder per day would only slow that down.
-    publish_marts(shop, warehouse, [mart if target else replace(mart, by_day=False)], as_of)
+    if not target:
+        # A scratch table replaces nothing and is read once, whole, so it needs no layout or gate.
+        return warehouse.publish(mart.name, mart.build(shop, as_of))
+    publish_marts(shop, warehouse, [mart], as_of)
     return warehouse.table(mart.name).read()
 
 

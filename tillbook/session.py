@@ -26,6 +26,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs that loop over loads or levels compile the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lists per order are short, so many fit a hash table before sorting becomes necessary.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

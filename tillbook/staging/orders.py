@@ -41,24 +41,25 @@ def items_per_order(items: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFra
     )
 
 
-def categories_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
-    """:func:`items_per_order` with ``categories``: the ``revenue`` of each known ``category``."""
+def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``quantity`` and ``revenue`` per order and ``category``, null for unknown products."""
     catalog = products.select("product_id", "category")
     sums = [F.sum("quantity").alias("quantity"), total("revenue").alias("revenue")]
     lines = items.withColumn("revenue", line_revenue())
     if not fits_broadcast(catalog):
         lines = lines.groupBy("order_id", "product_id").agg(*sums)
+    categorized = lookup(lines, catalog, "product_id", how="left")
+    return categorized.groupBy("order_id", "category").agg(*sums)
+
+
+def categories_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`items_per_order` with ``categories``: the ``revenue`` of each known ``category``."""
     known = F.when(F.col("category").isNotNull(), F.struct("category", "revenue"))
-    return (
-        lookup(lines, catalog, "product_id", how="left")
-        .groupBy("order_id", "category")
-        .agg(*sums)
-        .groupBy("order_id")
-        .agg(
-            F.sum("quantity").alias("total_items"),
-            total("revenue").alias("gross_revenue"),
-            F.collect_list(known).alias("categories"),
-        )
+    by_order = order_categories(items, products).groupBy("order_id")
+    return by_order.agg(
+        F.sum("quantity").alias("total_items"),
+        total("revenue").alias("gross_revenue"),
+        F.collect_list(known).alias("categories"),
     )
 
 

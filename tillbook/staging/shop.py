@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions.money import line_revenue
@@ -111,8 +110,9 @@ class Shop:
     @cached_property
     def sold_categories(self) -> DataFrame:
         """The ``revenue`` of each ``category`` of each valid order, with its customer and date."""
-        valid = self.categorized_ledger.where(rules.is_valid())
-        return valid.select("customer_id", "order_date", "order_month", F.inline("categories"))
+        valid = self.valid_orders.select("order_id", "customer_id", "order_date", "order_month")
+        known = orders.order_categories(self.items, self.products).where("category is not null")
+        return known.join(valid.hint("merge"), "order_id")
 
     def _ledger_with(self, captured: DataFrame) -> DataFrame:
         sold = orders.categories_per_order(self.items, self.products)
