@@ -13,7 +13,7 @@ from tillbook.llm.fingerprints import (
     merkle_tree,
 )
 
-TEXTS = st.text("ab \r\n", max_size=8).map(str.encode)
+TEXTS = st.text("ab .\r\n", max_size=8).map(str.encode)
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -39,8 +39,21 @@ def test_edits_in_a_long_text_are_located_through_few_sections():
     assert sum(section["digest"] not in known for section in after["sections"]) <= 4 < len(known)
 
 
+@pytest.mark.parametrize("mark", [". ", "? ", ", ", "。", "，"])
+def test_an_edited_paragraph_is_as_alike_as_its_unchanged_clauses(mark):
+    clauses = [f"clause number {n}{mark}" for n in range(5)]
+    original, edited = "".join(clauses[:4]).encode(), "".join(clauses[1:]).encode()
+
+    likeness, edits = compare_trees(merkle_tree(original), merkle_tree(edited))
+    assert likeness == 0.75 and edits == [(0, len(edited))]
+
+
+def test_a_repeated_clause_counts_only_as_often_as_both_texts_have_it():
+    assert compare_trees(merkle_tree(b"so. "), merkle_tree(b"so. so. so. "))[0] == 0.5
+
+
 def test_stored_trees_compare_like_the_texts(spark, tmp_path):
-    texts = [*ODD_TEXTS, "a\nb\n", "b\na\n", "a\nc\n"]
+    texts = [*ODD_TEXTS, "a\nb\n", "b\na\n", "a\nc\n", "a. b. ", "a. c. "]
     pairs = frame(spark, [(a, b) for a in texts for b in texts], "text string, new string")
     trees = fingerprint_documents(pairs).withColumnRenamed("tree", "old_tree")
     fingerprint_documents(trees, "new").write.parquet(str(tmp_path / "trees"))
@@ -51,3 +64,4 @@ def test_stored_trees_compare_like_the_texts(spark, tmp_path):
     likeness = {(row.text, row.new): row.likeness for row in found}
     assert likeness[None, ""] == likeness["a\nb\n", "b\na\n"] == 1
     assert likeness["a\nb\n", "a\nc\n"] == 0.5 and likeness["x", None] == 0
+    assert likeness["a. b. ", "a. c. "] == 0.5

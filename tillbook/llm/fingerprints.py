@@ -3,26 +3,33 @@
 A *paragraph* is a line with the line breaks after it. A *section* ends at an empty line, or at a
 paragraph whose digest says so, which keeps sections short and in place when text is inserted.
 Equal roots mean equal texts. Where roots differ, only the branches that differ are followed, and
-they end at the edited paragraphs. Comparing needs the trees alone, not the texts.
+they end at the edited paragraphs. A paragraph lists the digests of its *clauses*, which tell how
+much of it an edit has left. Comparing needs the trees alone, not the texts.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_digest
 
 from tillbook.llm.documents import utf8
 from tillbook.llm.spans import SPANS, merge_spans
 from tillbook.llm.tasks import with_computed
 
-_PARAGRAPHS = "array<struct<digest: binary, start: long, end: long>>"
+_CLAUSES = "struct<digests: array<binary>, sizes: array<int>>"
+_PARAGRAPHS = f"array<struct<digest: binary, start: long, end: long, clauses: {_CLAUSES}>>"
 TREE = f"struct<root: string, sections: array<struct<digest: binary, paragraphs: {_PARAGRAPHS}>>>"
 
 _PARAGRAPH = re.compile(rb"[^\r\n]+[\r\n]*|[\r\n]+")
 _PARAGRAPHS_PER_SECTION = 8
 
+# What ends a clause in Latin and in East Asian scripts.
+_CLAUSE_MARKS = [mark.encode() for mark in (". ", ", ", "; ", ": ", "! ", "? ", "。", "，", "、")]
+
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the ``tree`` of the column ``text``, and its root in hexadecimal as ``fingerprint``.
@@ -40,7 +47,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 def compare_fingerprints(pairs: DataFrame, tree: str, other_tree: str) -> DataFrame:
     """Add the ``likeness`` of two stored trees, and the ``edits`` that lead to the other.
 
-    Likeness is the share of both texts' bytes in paragraphs that they have in common, from 0 to 1.
+    Likeness is the share of both texts' bytes in clauses that they have in common, from 0 to 1.
     Edits are the byte ranges of the other text whose paragraphs the first lacks, so a paragraph
     that only moved is none. A null tree is that of the empty text, and two such are alike.
     """
@@ -72,9 +79,10 @@ def merkle_tree(data: bytes) -> dict:
     """The tree of one text, as a value of the type ``TREE``."""
     sections, paragraphs = [], []
     for found in _PARAGRAPH.finditer(data):
-        digest = _digest(b"paragraph", found[0])
-        paragraphs.append({"digest": digest, "start": found.start(), "end": found.end()})
-        is_last = found.end() == len(data) or found[0].count(b"\n") > 1
+        text, (start, end) = found[0], found.span()
+        digest = _digest(b"paragraph", text)
+        paragraphs.append({"digest": digest, "start": start, "end": end, "clauses": _clauses(text)})
+        is_last = end == len(data) or text.count(b"\n") > 1
         if is_last or digest[0] % _PARAGRAPHS_PER_SECTION == 0:
             sections.append({"digest": _parent(b"section", paragraphs), "paragraphs": paragraphs})
             paragraphs = []
@@ -86,10 +94,32 @@ def compare_trees(tree: dict, other: dict) -> tuple[float, list[tuple[int, int]]
     if tree["root"] == other["root"]:
         return 1.0, []
     old, new = _leaves_of_own_sections(tree, other), _leaves_of_own_sections(other, tree)
-    gone = [(leaf["start"], leaf["end"]) for leaf in _unmatched(old, new)]
-    added = [(leaf["start"], leaf["end"]) for leaf in _unmatched(new, old)]
-    differing = sum(end - start for start, end in gone + added)
-    return 1 - differing / (_size(tree) + _size(other)), merge_spans(added)
+    gone, added = list(_unmatched(old, new)), list(_unmatched(new, old))
+    edited = sum(leaf["end"] - leaf["start"] for leaf in gone + added)
+    differing = edited - 2 * _shared_clause_bytes(gone, added)
+    edits = merge_spans((leaf["start"], leaf["end"]) for leaf in added)
+    return 1 - differing / (_size(tree) + _size(other)), edits
+
+
+def _clauses(paragraph: bytes) -> dict:
+    """The digests and sizes of a paragraph's clauses. Its line breaks belong to none."""
+    line = paragraph.rstrip(b"\r\n")
+    for mark in _CLAUSE_MARKS:
+        line = line.replace(mark, mark + b"\n")
+    clauses = line.splitlines()
+    return {"digests": list(map(xxh3_64_digest, clauses)), "sizes": list(map(len, clauses))}
+
+
+def _shared_clause_bytes(leaves: list[dict], others: list[dict]) -> int:
+    """The bytes of the clauses that both lists of paragraphs have, as often as both have them."""
+
+    def listed(side: list[dict], field: str) -> list:
+        return list(chain.from_iterable(leaf["clauses"][field] for leaf in side))
+
+    digests = listed(leaves, "digests")
+    uses, other_uses = Counter(digests), Counter(listed(others, "digests"))
+    sizes = dict(zip(digests, listed(leaves, "sizes"), strict=True))
+    return sum(sizes[d] * min(uses[d], other_uses[d]) for d in uses.keys() & other_uses.keys())
 
 
 def _digest(level: bytes, content: bytes) -> bytes:
