@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.measure import measured, rows_scanned
 from tests.shops import paid_orders, write_tables
 from tillbook import session
@@ -45,3 +45,25 @@ def test_small_tasks_widen_with_the_input_and_restore_the_settings(spark, shop,
         assert int(own.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 100
         raise InterruptedError
     assert own.conf.getAll == before
+
+
+@pytest.fixture
+def largest_task(spark, shop, monkeypatch):
+    """Run a query as if the shop were large; give its rows and the most that one task is dealt."""
+    monkeypatch.setattr(session, "TASK_BYTES", 30_000, raising=False)
+    busy = spark.newSession()
+    busy.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    busy.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    busy.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+
+    def run(name: str) -> tuple[int, int]:
+        with measured(busy) as stages:
+            rows = rows_of(QUERIES[name](busy, shop))
+        return len(rows), max(shuffled for tasks in stages for _, shuffled in tasks)
+
+    return run
+
+
+def test_recommendations_are_worked_out_in_small_tasks(largest_task):
+    rows, dealt = largest_task("recommend_products")
+    assert rows == ORDERS // 4 * 10 and dealt < 0.75 * ORDERS

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.session import materialize
+from tillbook.session import materialize, materialize_in_small_tasks
 
 # The whole shop's taste weighs as much as this many of a customer's own products.
 PRIOR_PRODUCTS = 5
 # The shelf that holds every product. No category is called this, since blank ones get a label.
 _WHOLE_SHOP = ""
+# How many candidates one task may have to score and rank.
+CANDIDATES_PER_TASK = 2_000_000
 
 
 def recommend(purchases: DataFrame, slots: int = 10) -> DataFrame:
@@ -21,13 +23,14 @@ def recommend(purchases: DataFrame, slots: int = 10) -> DataFrame:
     unowned products of each of the customer's shelves can win, so the result is exact without
     pairing customers with the catalog.
     """
-    owned = materialize(purchases.select("customer_id", "product_id", "category").distinct())
+    bought = purchases.select("customer_id", "product_id", "category")
+    owned = materialize_in_small_tasks(bought.distinct())
     shelves = materialize(_shelves(owned))
 
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") * F.col("shelf_share"))
     weight = own_taste.otherwise(0) + PRIOR_PRODUCTS * F.col("shop_share")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
+    return materialize_in_small_tasks(
         lookup(_first_free_places(owned, shelves, slots), shelves, "shelf", "place")
         .groupBy("customer_id", "product_id")
         .agg(F.max(weight / (F.col("all_owned") + PRIOR_PRODUCTS)).alias("score"))
@@ -57,13 +60,18 @@ def _first_free_places(owned: DataFrame, shelves: DataFrame, slots: int) -> Data
     """For each shelf a customer has bought from, the best places whose product they do not own.
 
     ``taken`` holds at most one integer per product in the catalog, however much was bought.
+    The places multiply after the last shuffle, where adaptive execution cannot see them, so the
+    customers are dealt out by the most there can be: ``slots`` on both shelves of each product.
     """
+    needed = 2 * slots * owned.count() // CANDIDATES_PER_TASK + 1
+    tasks = max(needed, owned.sparkSession.sparkContext.defaultParallelism)
     leading = F.sequence(F.lit(1), F.col("owned") + slots)
     places = F.slice(F.array_except(leading, "taken"), 1, slots)
     return (
         lookup(owned, shelves, "product_id")
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("place").alias("taken"))
+        .repartition(tasks, "customer_id")
         .withColumn("owned", F.size("taken"))
         .withColumn("all_owned", F.max("owned").over(Window.partitionBy("customer_id")))
         .select("customer_id", "shelf", "owned", "all_owned", F.explode(places).alias("place"))
