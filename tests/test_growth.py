@@ -67,3 +67,8 @@ def largest_task(spark, shop, monkeypatch):
 def test_recommendations_are_worked_out_in_small_tasks(largest_task):
     rows, dealt = largest_task("recommend_products")
     assert rows == ORDERS // 4 * 10 and dealt < 0.75 * ORDERS
+
+
+def test_values_are_profiled_in_small_tasks(largest_task):
+    rows, dealt = largest_task("profile_raw_tables")
+    assert rows == 29 and dealt < 0.75 * ORDERS

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.operators.frames import constant_rows, union_all
+from tillbook.session import materialize_in_small_tasks
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import DATE, INTEGER, RAW_TABLES, TEXT, TableSpec
 
@@ -17,11 +18,12 @@ _SLOTS = {"text": TEXT, "day": DATE, "integer": INTEGER, "money": MONEY}
 def profile_columns(source: TableSource) -> DataFrame:
     """Per column: its non-null and distinct values, their range, and the most frequent one.
 
-    Each table is read once, and the values of all columns are counted in one shuffle.
+    Each table is read once, and the values of all columns are counted in one shuffle. Most ids
+    are distinct and each takes an entry, so the counting is done in small tasks.
     """
     cells = union_all(_cells(source.read(spec), spec) for spec in RAW_TABLES)
     value = F.struct(*_SLOTS)
-    profiles = (
+    profiles = materialize_in_small_tasks(
         cells.groupBy("column_no", *_SLOTS)
         .count()
         .groupBy("column_no")
