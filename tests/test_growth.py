@@ -72,3 +72,8 @@ def test_recommendations_are_worked_out_in_small_tasks(largest_task):
 def test_values_are_profiled_in_small_tasks(largest_task):
     rows, dealt = largest_task("profile_raw_tables")
     assert rows == 29 and dealt < 0.75 * ORDERS
+
+
+def test_product_mixes_are_summed_in_small_tasks(largest_task):
+    rows, dealt = largest_task("product_mix_per_order")
+    assert rows == ORDERS and dealt < 0.75 * ORDERS

@@ -12,6 +12,7 @@ from tillbook.marts import customers, facts, revenue
 from tillbook.marts.definitions import CUSTOMER_SUMMARY, DAILY, FACTS, MONTHLY, Mart
 from tillbook.plans.trusted_layer import publish_marts
 from tillbook.rules import REPORTING_DATE
+from tillbook.session import materialize_in_small_tasks, small_tasks
 from tillbook.sources.warehouse import Warehouse
 from tillbook.staging.shop import Shop
 
@@ -20,7 +21,9 @@ def _publish(mart: Mart, shop: Shop, target: str | None, as_of: date = REPORTING
     warehouse = Warehouse(shop.spark, target)
     if not target:
         # A scratch table replaces nothing and is read once, whole, so it needs no layout or gate.
-        return warehouse.publish(mart.name, mart.build(shop, as_of))
+        rows = mart.build(shop, as_of)
+        with small_tasks(rows):
+            return warehouse.publish(mart.name, rows)
     publish_marts(shop, warehouse, [mart], as_of)
     return warehouse.table(mart.name).read()
 
@@ -68,7 +71,7 @@ def favorite_payment_per_customer(spark: SparkSession, data_dir: str) -> DataFra
 def product_mix_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products and primary category of each order with items, valid or not."""
     shop = Shop.in_folder(spark, data_dir)
-    return facts.product_mix_per_order(shop.items, shop.products)
+    return materialize_in_small_tasks(facts.product_mix_per_order(shop.items, shop.products))
 
 
 def payment_methods_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
