@@ -77,3 +77,8 @@ def test_values_are_profiled_in_small_tasks(largest_task):
 def test_product_mixes_are_summed_in_small_tasks(largest_task):
     rows, dealt = largest_task("product_mix_per_order")
     assert rows == ORDERS and dealt < 0.75 * ORDERS
+
+
+def test_churn_histories_are_built_in_small_tasks(largest_task):
+    rows, dealt = largest_task("churn_scores")
+    assert rows == ORDERS // 4 and dealt < 0.75 * ORDERS

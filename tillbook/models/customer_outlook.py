@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_until
-from tillbook.functions.money import fraction, or_zero
+from tillbook.functions.money import fraction, or_zero, total
 from tillbook.operators.ranks import with_running_totals
-from tillbook.session import checkpoint, materialize
+from tillbook.session import checkpoint, materialize_in_small_tasks
 
 HORIZON_DAYS = 90
 
@@ -35,22 +35,29 @@ def customer_histories(sales: DataFrame, cutoff: date, horizon: int = HORIZON_DA
 
     The cutoffs go back to each buyer's first sale, with a ``weight`` that falls with their age.
     ``pace`` is orders per horizon, with each order's weight halving every horizon.
+
+    Sales are summed per buyer and day, so the calendar bounds a buyer's rows. They are repeated for
+    each cutoff only once they are together, and a task holds the histories of its own buyers alone.
     """
-    age, gross = F.col("age"), F.col("gross_revenue")
+    days = sales.groupBy("customer_id", "order_date").agg(
+        F.count("*").alias("placed"), total("gross_revenue").alias("gross_revenue")
+    )
+    age, gross, placed = F.col("age"), F.col("gross_revenue"), F.col("placed")
     past_age = F.when(age >= 0, age)
-    weighted_orders = F.sum(F.pow(0.5, past_age / horizon))
+    weighted_orders = F.sum(placed * F.pow(0.5, past_age / horizon))
     weighted_time = (1 - F.pow(0.5, F.max(past_age) / horizon + _PRIOR_TENURE)) / F.ln(F.lit(2))
     own_period = F.greatest(F.floor(days_until(cutoff, "order_date") / horizon) + 1, F.lit(0))
-    return materialize(
-        sales.withColumn("periods_back", F.explode(F.sequence(F.lit(0), own_period.cast("int"))))
+    return materialize_in_small_tasks(
+        days.repartition("customer_id")
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), own_period.cast("int"))))
         .withColumn("age", days_until(cutoff, "order_date") - F.col("periods_back") * horizon)
         .where(age >= -horizon)
         .groupBy("customer_id", "periods_back")
         .agg(
             F.min(past_age).alias("recency_days"),
             F.max(past_age).alias("tenure_days"),
-            F.count(past_age).alias("orders"),
-            F.count_if(past_age < horizon).alias("recent_orders"),
+            F.sum(F.when(age >= 0, placed).otherwise(0)).alias("orders"),
+            F.sum(F.when(past_age < horizon, placed).otherwise(0)).alias("recent_orders"),
             (weighted_orders / weighted_time).alias("pace"),
             F.sum(F.when(age >= 0, gross)).cast("double").alias("past_gross"),
             or_zero(F.sum(F.when(past_age < horizon, gross))).alias("previous_gross"),
