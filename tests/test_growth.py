@@ -82,3 +82,8 @@ def test_product_mixes_are_summed_in_small_tasks(largest_task):
 def test_churn_histories_are_built_in_small_tasks(largest_task):
     rows, dealt = largest_task("churn_scores")
     assert rows == ORDERS // 4 and dealt < 0.75 * ORDERS
+
+
+def test_customer_values_are_forecast_in_small_tasks(largest_task):
+    rows, dealt = largest_task("customer_value_forecast")
+    assert rows == ORDERS // 4 and dealt < 0.75 * ORDERS
