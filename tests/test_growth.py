@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.measure import measured, rows_scanned
-from tests.shops import paid_orders, write_tables
+from tests.shops import add_rows, paid_orders, write_tables
 from tillbook import session
 from tillbook.registry import all_queries, plain_sql
 
@@ -87,3 +87,25 @@ def test_churn_histories_are_built_in_small_tasks(largest_task):
 def test_customer_values_are_forecast_in_small_tasks(largest_task):
     rows, dealt = largest_task("customer_value_forecast")
     assert rows == ORDERS // 4 and dealt < 0.75 * ORDERS
+
+
+def test_loads_examine_only_the_records_they_can_affect(spark, shop):
+    first, second, third = "2026-05-08", "2026-05-15", "2026-05-22"
+    add_rows(
+        shop,
+        # An item whose id is also that of an order, and a refund id that stands on two orders.
+        raw_order_items=[("o1", "o9", "p1", 1, "2")],
+        raw_refunds=[("r1", order, None, "1", None) for order in ("o3", "gone")],
+        raw_orders=[("gone", "c1", "2025-01-05", "canceled", None)],
+        raw_payments=[("twin", "o1", None, "card", "captured", "1")],
+        incr_payments=[
+            ("twin", order, None, "card", "captured", "1", load)
+            for order, load in [("o2", first), ("o1", third)]
+        ],
+        incr_orders=[
+            ("o3", "c0", "2025-01-05", status, None, load)
+            for status, load in [("canceled", first), ("delivered", second)]
+        ],
+        incr_order_items=[("i-o5", "o5", "p5", 1, "3", second)],
+    )
+    assert passes(spark, shop, "finding_episodes") < 10

@@ -90,7 +90,19 @@ def rows_after(source: TableSource, spec: TableSpec, load: date | None) -> DataF
     if load is None or spec not in LOADS:
         return source.read(spec)
     dated = _with_replacement_date(_rows_ever_sent(source, spec), source, spec)
-    return dated.where(_holds_after(F.lit(load))).select(*spec.columns)
+    return held_after(dated, spec, load)
+
+
+def versions_of(source: TableSource, spec: TableSpec, changes: DataFrame, key: str) -> DataFrame:
+    """The rows ever sent whose ``key`` is null or occurs in ``changes``, and when they held."""
+    rows = _rows_ever_sent(source, spec)
+    named = union_all([restrict_to(rows, changes, key), rows.where(F.isnull(key))])
+    return _with_replacement_date(named, source, spec)
+
+
+def held_after(versions: DataFrame, spec: TableSpec, load: date) -> DataFrame:
+    """The rows among :func:`versions_of` that stand after a load."""
+    return versions.where(_holds_after(F.lit(load))).select(*spec.columns)
 
 
 def _holds_after(load: Column) -> Column:
