@@ -109,3 +109,8 @@ def test_loads_examine_only_the_records_they_can_affect(spark, shop):
         incr_order_items=[("i-o5", "o5", "p5", 1, "3", second)],
     )
     assert passes(spark, shop, "finding_episodes") < 10
+
+
+def test_references_are_checked_in_small_tasks(largest_task):
+    rows, dealt = largest_task("check_relationships")
+    assert rows == ORDERS // 4 and dealt < 0.75 * ORDERS
