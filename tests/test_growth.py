@@ -114,3 +114,10 @@ def test_loads_examine_only_the_records_they_can_affect(spark, shop):
 def test_references_are_checked_in_small_tasks(largest_task):
     rows, dealt = largest_task("check_relationships")
     assert rows == ORDERS // 4 and dealt < 0.75 * ORDERS
+
+
+def test_the_trusted_layer_reads_items_and_payments_once(spark, tmp_path):
+    tables = paid_orders(("o1", "c1", "2026-01-05", "1"))
+    tables["raw_order_items"] *= ORDERS
+    tables["raw_payments"] *= ORDERS
+    assert passes(spark, write_tables(tmp_path, **tables), "build_trusted_layer") < 2.1

@@ -1,6 +1,6 @@
 """The order fact mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
@@ -8,14 +8,18 @@ from tillbook.functions.aggregates import counts, distinct_list, top_by
 from tillbook.functions.dates import week_label, weekday_name
 from tillbook.functions.money import line_revenue, total, totals
 from tillbook.operators.joins import lookup
+from tillbook.sources.schemas import ORDERS
+from tillbook.staging import orders
 from tillbook.staging.orders import REVENUE_COLUMNS, first_purchases
+from tillbook.staging.shop import Shop
 
 
-def product_mix_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
+def product_mix_per_order(items: DataFrame, products: DataFrame, *more: Column) -> DataFrame:
     """Each order's units, distinct products, gross, and category with the most revenue.
 
     Unknown products count, but have no category to compete with. Each step combines rows before
-    its shuffle, so an order with any number of products is no burden on one task.
+    its shuffle, so an order with any number of products is no burden on one task. ``more`` are
+    further aggregates over the order's categories.
     """
     per_product = items.groupBy("order_id", "product_id").agg(
         F.sum("quantity").alias("total_items"), total(line_revenue()).alias("gross_revenue")
@@ -28,7 +32,7 @@ def product_mix_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("order_id", "category")
         .agg(*sums)
         .groupBy("order_id")
-        .agg(*sums, leader.alias("primary_category"))
+        .agg(*sums, leader.alias("primary_category"), *more)
     )
 
 
@@ -36,6 +40,8 @@ def sales_with_product_mix(
     valid_orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each sale with its product mix. Item totals come from the mix, so items are read once."""
+    if "primary_category" in valid_orders.columns:
+        return valid_orders.where("has_items").drop("has_items")
     return (
         valid_orders.drop("has_items", "total_items", "gross_revenue")
         .join(product_mix_per_order(items, products).hint("merge"), "order_id")
@@ -52,6 +58,21 @@ def payment_methods_per_order(payments: DataFrame) -> DataFrame:
     )
 
 
+def ledger_with_dimensions(shop: Shop) -> DataFrame:
+    """The detailed ledger with each order's product mix and ``payment_methods``.
+
+    Once stored, it serves all marts, and none has to sum the items or payments again.
+    """
+    categories = orders.category_breakdown("gross_revenue")
+    sold = product_mix_per_order(shop.items, shop.products, categories)
+    used = F.sort_array(F.array_compact("methods.payment_method"))
+    captured = orders.methods_per_order(shop.payments).withColumn(
+        "payment_methods", F.when(F.size(used) > 0, F.array_join(used, ","))
+    )
+    refunded = orders.refunded_per_order(shop.refunds)
+    return orders.ledger_of_totals(shop.source.read(ORDERS), sold, captured, refunded)
+
+
 def fact_orders(
     valid_orders: DataFrame,
     customers: DataFrame,
@@ -59,13 +80,15 @@ def fact_orders(
     products: DataFrame,
     payments: DataFrame,
 ) -> DataFrame:
-    """One row per sale with all its dimensions. Sales of unregistered customers are kept."""
+    """One row per sale with all its dimensions. Sales of unregistered customers are kept.
+
+    Orders from :func:`ledger_with_dimensions` bring their product mix and methods along.
+    """
     buyers = first_purchases(valid_orders).join(customers, "customer_id", "left")
-    sales = (
-        sales_with_product_mix(valid_orders, items, products)
-        .drop("total_captured")
-        .join(payment_methods_per_order(payments).hint("merge"), "order_id", "left")
-    )
+    sales = sales_with_product_mix(valid_orders, items, products)
+    if "payment_methods" not in sales.columns:
+        methods = payment_methods_per_order(payments)
+        sales = sales.drop("total_captured").join(methods.hint("merge"), "order_id", "left")
     return lookup(sales, buyers, "customer_id", how="left").select(
         "order_id",
         "customer_id",

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import totals
 from tillbook.marts.definitions import CUSTOMER_SUMMARY, MARTS, Mart
+from tillbook.marts.facts import ledger_with_dimensions
 from tillbook.operators.frames import union_all
 from tillbook.quality.checks import enforce
-from tillbook.session import in_parallel, shuffle_partitions
+from tillbook.session import in_parallel, shuffle_partitions, small_tasks
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.tables import Draft
 from tillbook.sources.warehouse import Warehouse
@@ -47,15 +48,16 @@ def publish_marts(
     If a mart breaks its grain, or its net revenue misses ``expected_net``, ``CheckFailed`` is
     raised and readers keep the earlier version of all.
     """
-    if len(marts) > 1 or any(mart.by_day and mart.grain != DAY for mart in marts):
-        shop = shop.with_stored_ledger()
 
     def write(mart: Mart) -> Draft:
         rows = _laid_out(mart, mart.build(shop, as_of), shop)
         return warehouse.table(mart.name).draft(rows, partition_by=DAY if mart.by_day else None)
 
-    drafts = dict(zip(marts, in_parallel(shop.spark, write, marts), strict=True))
-    report = verify_marts({mart: draft.rows for mart, draft in drafts.items()}, expected_net)
+    with small_tasks(shop.ledger):
+        if len(marts) > 1 or any(mart.by_day and mart.grain != DAY for mart in marts):
+            shop = shop.with_stored_ledger(ledger_with_dimensions(shop))
+        drafts = dict(zip(marts, in_parallel(shop.spark, write, marts), strict=True))
+        report = verify_marts({mart: draft.rows for mart, draft in drafts.items()}, expected_net)
     for mart, draft in drafts.items():
         draft.publish(description=mart.description, as_of=as_of, **notes)
         warehouse.show_in_session(mart.name)
@@ -74,11 +76,13 @@ def verify_marts(marts: Mapping[Mart, DataFrame], expected_net: Decimal | None)
 
 
 def _control_totals(mart: Mart, written: DataFrame) -> DataFrame:
-    return written.agg(
+    # Counted beside the sums, each key would carry them through the shuffle.
+    distinct_keys = written.agg(F.count_distinct(mart.grain)).scalar()
+    return written.agg(F.count("*").alias("row_count"), *totals(*REVENUE_COLUMNS)).select(
         F.lit(mart.name).alias("mart_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(mart.grain).alias("distinct_keys"),
-        *totals(*REVENUE_COLUMNS),
+        "row_count",
+        distinct_keys.alias("distinct_keys"),
+        *REVENUE_COLUMNS,
     )
 
 

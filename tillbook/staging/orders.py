@@ -10,7 +10,7 @@ the rules in :mod:`tillbook.rules` lets Spark make the joins inner and drop the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
@@ -54,15 +54,20 @@ def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def categories_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
     """:func:`items_per_order` with ``categories``: the ``revenue`` of each known ``category``."""
-    known = F.when(F.col("category").isNotNull(), F.struct("category", "revenue"))
     by_order = order_categories(items, products).groupBy("order_id")
     return by_order.agg(
         F.sum("quantity").alias("total_items"),
         total("revenue").alias("gross_revenue"),
-        F.collect_list(known).alias("categories"),
+        category_breakdown("revenue"),
     )
 
 
+def category_breakdown(revenue: str) -> Column:
+    """Aggregate an order's rows, one per category, to its ``categories``."""
+    entry = F.struct("category", F.col(revenue).alias("revenue"))
+    return F.collect_list(F.when(F.col("category").isNotNull(), entry)).alias("categories")
+
+
 def methods_per_order(payments: DataFrame) -> DataFrame:
     """:func:`captured_per_order` with ``methods``: the ``captures`` of each ``payment_method``."""
     return (

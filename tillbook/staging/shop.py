@@ -32,10 +32,13 @@ class Shop:
         """The shop whose raw tables lie in a warehouse or in a folder of Parquet tables."""
         return cls(open_tables(spark, data_dir))
 
-    def with_stored_ledger(self) -> "Shop":
-        """The same shop with its ledger computed once, for a job that has several outputs."""
+    def with_stored_ledger(self, ledger: DataFrame | None = None) -> "Shop":
+        """The same shop with its ledger computed once, for a job that has several outputs.
+
+        A given ``ledger`` takes the place of the detailed one, and may have further columns.
+        """
         shop = Shop(self.source)
-        shop.detailed_ledger = materialize(self.detailed_ledger)
+        shop.detailed_ledger = materialize(self.detailed_ledger if ledger is None else ledger)
         shop.categorized_ledger = shop.detailed_ledger.drop("methods")
         shop.ledger = shop.categorized_ledger.drop("categories")
         return shop
