@@ -132,3 +132,14 @@ def dirty_tables(seed: int) -> dict[str, list[tuple]]:
         later = [make() for _ in range(count // 5)] + rng.sample(rows, 5)
         tables[f"incr_{entity}"] = [(*row, pick(loads)) for row in later + rng.sample(later, 5)]
     return tables
+
+
+def with_gaps(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The tables with some values blanked, required ones too, except order and load dates."""
+    rng, kept = random.Random(0), ("order_date", "load_date")
+
+    def blanked(name: str, row: tuple) -> tuple:
+        values = zip(SPECS[name].columns, row, strict=True)
+        return tuple(v if column in kept or rng.random() > 0.07 else None for column, v in values)
+
+    return {name: [blanked(name, row) for row in rows] for name, rows in tables.items()}

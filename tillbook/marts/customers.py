@@ -72,14 +72,24 @@ def _registered(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
     )
 
 
-def customer_summary(customers: DataFrame, detailed_ledger: DataFrame, as_of: date) -> DataFrame:
+def customer_summary(
+    customers: DataFrame, detailed_ledger: DataFrame, as_of: date, is_stored: bool = False
+) -> DataFrame:
     """One row per registered customer, buyer or not, with day counts running until ``as_of``.
 
     The cancel rate sets canceled orders against sales; unpaid orders are on neither side.
+    A ledger that ``is_stored`` is cheap to read again, so its totals are summed apart from the
+    favorites and do not widen the shuffled row of every category and payment method.
     """
+    profiles = buyer_profiles(detailed_ledger)
+    if is_stored:
+        favorites = profiles.select("customer_id", "favorite_category", "favorite_payment_method")
+        rows = customer_totals(customers, detailed_ledger).join(favorites, "customer_id", "left")
+    else:
+        rows = _registered(customers, profiles)
     sales, canceled = F.col("total_valid_orders"), F.col("total_canceled_orders")
     recency = days_until(as_of, "last_order_date")
-    return _registered(customers, buyer_profiles(detailed_ledger)).select(
+    return rows.select(
         "customer_id",
         "customer_name",
         "country",

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillbook.marts.customers import customer_summary
-from tillbook.marts.facts import fact_orders
+from tillbook.marts.facts import fact_orders, with_derived_columns
 from tillbook.marts.revenue import daily_revenue, monthly_revenue
 from tillbook.staging.shop import Shop
 
@@ -17,6 +17,7 @@ class Mart:
     """A mart has one row per value of ``grain``. ``build`` takes the shop and the as-of date.
 
     One that is stored ``by_day`` has a partition per order date, sorted by ``cluster_by``.
+    ``derive`` sets the columns that follow from its others, and so need not be shuffled there.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Mart:
     build: Callable[[Shop, date], DataFrame]
     by_day: bool = False
     cluster_by: tuple[str, ...] = ()
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 DAILY = Mart(
@@ -44,7 +46,9 @@ CUSTOMER_SUMMARY = Mart(
     "trusted_customer_orders_summary",
     "One row per registered customer.",
     "customer_id",
-    lambda shop, as_of: customer_summary(shop.customers, shop.detailed_ledger, as_of),
+    lambda shop, as_of: customer_summary(
+        shop.customers, shop.detailed_ledger, as_of, is_stored=shop.has_stored_ledger
+    ),
 )
 FACTS = Mart(
     "trusted_fact_orders",
@@ -55,6 +59,7 @@ FACTS = Mart(
     ),
     by_day=True,
     cluster_by=("order_month", "country"),
+    derive=with_derived_columns,
 )
 
 MARTS = (DAILY, MONTHLY, CUSTOMER_SUMMARY, FACTS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions.aggregates import counts, distinct_list, top_by
-from tillbook.functions.dates import week_label, weekday_name
+from tillbook.functions.dates import month_label, week_label, weekday_name
 from tillbook.functions.money import line_revenue, total, totals
 from tillbook.operators.joins import lookup
 from tillbook.sources.schemas import ORDERS
@@ -17,23 +17,23 @@ from tillbook.staging.shop import Shop
 def product_mix_per_order(items: DataFrame, products: DataFrame, *more: Column) -> DataFrame:
     """Each order's units, distinct products, gross, and category with the most revenue.
 
-    Unknown products count, but have no category to compete with. Each step combines rows before
-    its shuffle, so an order with any number of products is no burden on one task. ``more`` are
-    further aggregates over the order's categories.
+    Unknown products count, but have no category to compete with. An order's rows meet only once
+    they are one per category, so an order with any number of products is no burden on one task.
+    ``more`` are further aggregates over the order's categories.
     """
     per_product = items.groupBy("order_id", "product_id").agg(
         F.sum("quantity").alias("total_items"), total(line_revenue()).alias("gross_revenue")
     )
     sums = [*counts("total_items", "distinct_products"), *totals("gross_revenue")]
     leader = top_by("category", "gross_revenue", where=F.col("category").isNotNull())
-    return (
+    per_category = (
         lookup(per_product, products.select("product_id", "category"), "product_id", how="left")
         .withColumn("distinct_products", F.lit(1))
         .groupBy("order_id", "category")
         .agg(*sums)
-        .groupBy("order_id")
-        .agg(*sums, leader.alias("primary_category"), *more)
     )
+    by_order = orders.by_order(per_category, gather=True)
+    return by_order.agg(*sums, leader.alias("primary_category"), *more)
 
 
 def sales_with_product_mix(
@@ -66,13 +66,30 @@ def ledger_with_dimensions(shop: Shop) -> DataFrame:
     categories = orders.category_breakdown("gross_revenue")
     sold = product_mix_per_order(shop.items, shop.products, categories)
     used = F.sort_array(F.array_compact("methods.payment_method"))
-    captured = orders.methods_per_order(shop.payments).withColumn(
+    captured = orders.methods_per_order(shop.payments, gather=True).withColumn(
         "payment_methods", F.when(F.size(used) > 0, F.array_join(used, ","))
     )
     refunded = orders.refunded_per_order(shop.refunds)
     return orders.ledger_of_totals(shop.source.read(ORDERS), sold, captured, refunded)
 
 
+def with_derived_columns(sales: DataFrame) -> DataFrame:
+    """Set the fact columns that follow from a sale's date, gross and refunds.
+
+    Setting them again after a shuffle lets Spark leave them out of it.
+    """
+    return sales.withColumns(
+        {
+            "order_month": month_label("order_date"),
+            "order_year": F.year("order_date"),
+            "order_week": week_label("order_date"),
+            "day_of_week": weekday_name("order_date"),
+            "has_refund": F.col("total_refunds") > 0,
+            "net_revenue": F.col("gross_revenue") - F.col("total_refunds"),
+        }
+    )
+
+
 def fact_orders(
     valid_orders: DataFrame,
     customers: DataFrame,
@@ -89,14 +106,14 @@ def fact_orders(
     if "payment_methods" not in sales.columns:
         methods = payment_methods_per_order(payments)
         sales = sales.drop("total_captured").join(methods.hint("merge"), "order_id", "left")
-    return lookup(sales, buyers, "customer_id", how="left").select(
+    return with_derived_columns(lookup(sales, buyers, "customer_id", how="left")).select(
         "order_id",
         "customer_id",
         "order_date",
         "order_month",
-        F.year("order_date").alias("order_year"),
-        week_label("order_date").alias("order_week"),
-        weekday_name("order_date").alias("day_of_week"),
+        "order_year",
+        "order_week",
+        "day_of_week",
         "customer_name",
         "country",
         "signup_date",
@@ -106,7 +123,7 @@ def fact_orders(
         "distinct_products",
         "primary_category",
         "payment_methods",
-        (F.col("total_refunds") > 0).alias("has_refund"),
+        "has_refund",
         *REVENUE_COLUMNS,
         "total_captured",
     )

@@ -98,6 +98,7 @@ def _laid_out(mart: Mart, rows: DataFrame, shop: Shop) -> DataFrame:
     return (
         rows.join(F.broadcast(files_per_day), DAY, "left")
         .repartition(tasks, DAY, F.pmod(F.xxhash64(mart.grain), "files"))
+        .transform(mart.derive)
         .sortWithinPartitions(DAY, *mart.cluster_by)
         .select(rows.columns)
     )

@@ -96,6 +96,23 @@ def small_tasks(*frames: DataFrame) -> Iterator[None]:
                 spark.conf.set(name, before[name])
 
 
+@contextmanager
+def sorted_aggregation(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs in this block collect their lists per id from rows sorted by that id.
+
+    By default both halves of such an aggregation start with a hash table, overflow it and sort,
+    and a merge join then sorts the result again. Here one sort serves all three. The session gets
+    its own setting back afterwards.
+    """
+    name = "spark.sql.execution.useObjectHashAggregateExec"
+    before = spark.conf.get(name)
+    spark.conf.set(name, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _file_bytes(frames: Iterable[DataFrame]) -> int:
     """About the size of the tables that the frames read. One that is read again counts once."""
     sizes = set()

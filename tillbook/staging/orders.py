@@ -10,7 +10,7 @@ the rules in :mod:`tillbook.rules` lets Spark make the joins inner and drop the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook import rules
@@ -41,6 +41,16 @@ def items_per_order(items: DataFrame, key: Sequence[str] = ORDER_KEY) -> DataFra
     )
 
 
+def by_order(subtotals: DataFrame, gather: bool) -> GroupedData:
+    """Group rows that are already summed to one per order and category, or payment method.
+
+    So few rows of an order leave little to combine before the shuffle. To ``gather`` them as they
+    are takes far less room than to pack them into lists of one entry each. Lists then cost a
+    further sort, unless the job runs under :func:`~tillbook.session.sorted_aggregation`.
+    """
+    return (subtotals.repartition("order_id") if gather else subtotals).groupBy("order_id")
+
+
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     """The ``quantity`` and ``revenue`` per order and ``category``, null for unknown products."""
     catalog = products.select("product_id", "category")
@@ -68,17 +78,16 @@ def category_breakdown(revenue: str) -> Column:
     return F.collect_list(F.when(F.col("category").isNotNull(), entry)).alias("categories")
 
 
-def methods_per_order(payments: DataFrame) -> DataFrame:
+def methods_per_order(payments: DataFrame, gather: bool = False) -> DataFrame:
     """:func:`captured_per_order` with ``methods``: the ``captures`` of each ``payment_method``."""
-    return (
+    per_method = (
         payments.where(rules.is_capture())
         .groupBy("order_id", "payment_method")
         .agg(F.count("*").alias("captures"), total("amount").alias("amount"))
-        .groupBy("order_id")
-        .agg(
-            total("amount").alias("total_captured"),
-            F.collect_list(F.struct("payment_method", "captures")).alias("methods"),
-        )
+    )
+    return by_order(per_method, gather).agg(
+        total("amount").alias("total_captured"),
+        F.collect_list(F.struct("payment_method", "captures")).alias("methods"),
     )
 
 

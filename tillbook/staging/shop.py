@@ -8,7 +8,7 @@ from tillbook import rules
 from tillbook.functions.money import line_revenue
 from tillbook.operators.dedup import smallest_per_key
 from tillbook.operators.joins import lookup, salted_lookup
-from tillbook.session import materialize
+from tillbook.session import materialize, sorted_aggregation
 from tillbook.sources.inputs import TableSource
 from tillbook.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REFUNDS
 from tillbook.sources.warehouse import open_tables
@@ -26,6 +26,7 @@ class Shop:
     def __init__(self, source: TableSource):
         self.source = source
         self.spark = source.spark
+        self.has_stored_ledger = False
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "Shop":
@@ -38,7 +39,9 @@ class Shop:
         A given ``ledger`` takes the place of the detailed one, and may have further columns.
         """
         shop = Shop(self.source)
-        shop.detailed_ledger = materialize(self.detailed_ledger if ledger is None else ledger)
+        shop.has_stored_ledger = True
+        with sorted_aggregation(self.spark):
+            shop.detailed_ledger = materialize(self.detailed_ledger if ledger is None else ledger)
         shop.categorized_ledger = shop.detailed_ledger.drop("methods")
         shop.ledger = shop.categorized_ledger.drop("categories")
         return shop
