@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 
 from tests.compare import rows_of
 from tests.shops import dirty_tables, with_gaps, write_tables
-from tillbook.marts.definitions import CUSTOMER_SUMMARY, FACTS
+from tillbook.marts.definitions import CUSTOMER_SUMMARY, FACTS, MARTS
 from tillbook.marts.facts import ledger_with_dimensions
+from tillbook.plans.queries import validate_layers
 from tillbook.plans.trusted_layer import _laid_out
+from tillbook.plans.validation import reconcile
 from tillbook.rules import REPORTING_DATE
 from tillbook.session import sorted_aggregation
 from tillbook.staging.shop import Shop
@@ -77,3 +79,16 @@ def test_a_stored_ledger_gives_the_same_marts_despite_nulls_and_repeats(shop, st
     alone = mart.build(shop, REPORTING_DATE)
     assert shared.dtypes == alone.dtypes
     assert rows_of(shared) == rows_of(alone) != []
+
+
+def test_validation_sums_items_and_payments_only_for_its_ledger(shop):
+    report = validate_layers(shop.spark, shop.source.path)
+    assert not any("order_id" in columns for columns in shuffled_columns(report))
+    from_raw_tables = reconcile(shop, {mart: mart.build(shop, REPORTING_DATE) for mart in MARTS})
+    assert rows_of(report) == rows_of(from_raw_tables)
+
+
+def test_facts_are_whole_over_a_stored_ledger_without_the_product_mix(shop):
+    shared = FACTS.build(shop.with_stored_ledger(), REPORTING_DATE)
+    alone = FACTS.build(shop, REPORTING_DATE)
+    assert shared.dtypes == alone.dtypes and rows_of(shared) == rows_of(alone)

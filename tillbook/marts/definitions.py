validate_layers: take item totals from the stored ledger

Symptom: Reconciling the layers shuffled fifteen times the size of the raw tables.
Evidence: The items were scanned, summed and joined by order three times: for the stored ledger, again for the fact mart, and again for revenue by category.
Fix: The fact mart and the category view read the totals that the stored ledger already has, and that ledger shuffles plain subtotals instead of lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2031 -> 1254 s, shuffle 6.91 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.51 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 906 -> 440 MB; at 6 GB of input CPU 9826 -> 5426 s, shuffle 43.32 -> 20.26 GB, spill 3.87 -> 0.00 GB, read 11.96 -> 9.44 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1866 -> 1245 s, shuffle 6.16 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.47 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 738 -> 407 MB.

@@ -55,7 +55,12 @@ FACTS = Mart(
     "One row per sale, with all its dimensions.",
     "order_id",
     lambda shop, _: fact_orders(
-        shop.valid_orders, shop.customers, shop.items, shop.products, shop.payments
+        shop.valid_orders,
+        shop.customers,
+        shop.items,
+        shop.products,
+        shop.payments,
+        is_stored=shop.has_stored_ledger,
     ),
     by_day=True,
     cluster_by=("order_month", "country"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook import rules
 from tillbook.functions.aggregates import counts, distinct_list, top_by
 from tillbook.functions.dates import month_label, week_label, weekday_name
-from tillbook.functions.money import line_revenue, total, totals
+from tillbook.functions.money import line_revenue, or_zero, total, totals
 from tillbook.operators.joins import lookup
 from tillbook.sources.schemas import ORDERS
 from tillbook.staging import orders
@@ -37,16 +37,24 @@ def product_mix_per_order(items: DataFrame, products: DataFrame, *more: Column)
 
 
 def sales_with_product_mix(
-    valid_orders: DataFrame, items: DataFrame, products: DataFrame
+    valid_orders: DataFrame, items: DataFrame, products: DataFrame, is_stored: bool = False
 ) -> DataFrame:
-    """Each sale with its product mix. Item totals come from the mix, so items are read once."""
-    if "primary_category" in valid_orders.columns:
-        return valid_orders.where("has_items").drop("has_items")
-    return (
-        valid_orders.drop("has_items", "total_items", "gross_revenue")
-        .join(product_mix_per_order(items, products).hint("merge"), "order_id")
-        .withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
-    )
+    """Each sale with its product mix. Item totals come from the mix, so items are read once.
+
+    A ledger that ``is_stored`` has the totals already, so reading only those skips the items.
+    """
+    sales = valid_orders.where("has_items").drop("has_items")
+    if "primary_category" in sales.columns:
+        return sales
+    mix = product_mix_per_order(items, products).hint("merge")
+    item_totals = ["total_items", "gross_revenue"]
+    if is_stored:
+        # As in the mix, items without a quantity or price add up to 0.
+        sales = sales.fillna(0, "total_items").withColumn("gross_revenue", or_zero("gross_revenue"))
+        sales = sales.join(mix.drop(*item_totals), "order_id", "left")
+    else:
+        sales = valid_orders.drop("has_items", *item_totals).join(mix, "order_id")
+    return sales.withColumn("net_revenue", F.col("gross_revenue") - F.col("total_refunds"))
 
 
 def payment_methods_per_order(payments: DataFrame) -> DataFrame:
@@ -96,13 +104,14 @@ def fact_orders(
     items: DataFrame,
     products: DataFrame,
     payments: DataFrame,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One row per sale with all its dimensions. Sales of unregistered customers are kept.
 
     Orders from :func:`ledger_with_dimensions` bring their product mix and methods along.
     """
     buyers = first_purchases(valid_orders).join(customers, "customer_id", "left")
-    sales = sales_with_product_mix(valid_orders, items, products)
+    sales = sales_with_product_mix(valid_orders, items, products, is_stored)
     if "payment_methods" not in sales.columns:
         methods = payment_methods_per_order(payments)
         sales = sales.drop("total_captured").join(methods.hint("merge"), "order_id", "left")

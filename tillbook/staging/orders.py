@@ -62,10 +62,9 @@ def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     return categorized.groupBy("order_id", "category").agg(*sums)
 
 
-def categories_per_order(items: DataFrame, products: DataFrame) -> DataFrame:
+def categories_per_order(items: DataFrame, products: DataFrame, gather: bool = False) -> DataFrame:
     """:func:`items_per_order` with ``categories``: the ``revenue`` of each known ``category``."""
-    by_order = order_categories(items, products).groupBy("order_id")
-    return by_order.agg(
+    return by_order(order_categories(items, products), gather).agg(
         F.sum("quantity").alias("total_items"),
         total("revenue").alias("gross_revenue"),
         category_breakdown("revenue"),

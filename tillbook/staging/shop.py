@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions.money import line_revenue
@@ -38,12 +39,18 @@ class Shop:
 
         A given ``ledger`` takes the place of the detailed one, and may have further columns.
         """
+        if ledger is None:
+            captured = orders.methods_per_order(self.payments, gather=True)
+            ledger = self._ledger_with(captured, gather=True)
         shop = Shop(self.source)
         shop.has_stored_ledger = True
         with sorted_aggregation(self.spark):
-            shop.detailed_ledger = materialize(self.detailed_ledger if ledger is None else ledger)
+            shop.detailed_ledger = materialize(ledger)
         shop.categorized_ledger = shop.detailed_ledger.drop("methods")
         shop.ledger = shop.categorized_ledger.drop("categories")
+        shop.sold_categories = shop.categorized_ledger.where(rules.is_valid()).select(
+            "order_id", "customer_id", "order_date", "order_month", F.inline("categories")
+        )
         return shop
 
     @cached_property
@@ -120,7 +127,7 @@ class Shop:
         known = orders.order_categories(self.items, self.products).where("category is not null")
         return known.join(valid.hint("merge"), "order_id")
 
-    def _ledger_with(self, captured: DataFrame) -> DataFrame:
-        sold = orders.categories_per_order(self.items, self.products)
+    def _ledger_with(self, captured: DataFrame, gather: bool = False) -> DataFrame:
+        sold = orders.categories_per_order(self.items, self.products, gather)
         refunded = orders.refunded_per_order(self.refunds)
         return orders.ledger_of_totals(self.source.read(ORDERS), sold, captured, refunded)
