@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
+from tests.measure import measured, rows_scanned
 from tests.shops import add_rows, dirty_tables, paid_orders, write_export, write_tables
 from tests.worked_example import FILES
 from tillbook.incremental import queries
@@ -14,6 +15,7 @@ from tillbook.plans.raw_load import load_export
 from tillbook.quality.checks import CheckFailed
 from tillbook.registry import plain_sql
 from tillbook.sources.exports import Export
+from tillbook.sources.tables import Version
 from tillbook.staging.shop import Shop
 
 
@@ -93,6 +95,43 @@ def test_a_load_rewrites_only_the_months_and_customers_it_affects(spark, tmp_pat
     assert rows_of(spark.read.parquet(*map(unquote, upserted)).select("customer_id")) == [("ann",)]
 
 
+def test_first_purchases_follow_each_load_without_a_scan_for_each(spark, tmp_path, warehouse):
+    bulk = 20_000
+    tables = paid_orders(
+        ("jan", "ann", "2026-01-05", "10"),
+        ("feb", "ann", "2026-02-05", "20"),
+        ("twin", "ann", "2026-02-05", "20"),
+        ("mar", "ann", "2026-03-05", "30"),
+        ("stray", None, "2026-03-06", "40"),
+        *((f"o{n}", "guest", "2025-01-05", "1") for n in range(bulk)),
+    )
+    loads = ["2026-05-08", "2026-05-09", "2026-05-22"]
+    tables["incr_orders"] = 2 * [
+        ("jan", "ann", "2026-01-05", None, None, loads[0]),
+        ("mar", "ann", "2026-01-20", "delivered", None, loads[1]),
+        ("stray", None, "2026-03-01", "delivered", None, loads[1]),
+        ("jan", "ann", "2026-01-05", "delivered", None, loads[2]),
+    ]
+    for load in loads:
+        sales = paid_orders(*((f"{load}-{n}", "guest", load, "1") for n in range(100)))
+        for name, rows in sales.items():
+            tables.setdefault(name.replace("raw", "incr"), []).extend((*row, load) for row in rows)
+    shop = write_tables(tmp_path / "shop", **tables)
+    with measured(spark) as stages:
+        queries.current_fact_orders(spark, shop, warehouse.path)
+
+    table = warehouse.table("current_fact_orders")
+    firsts = []
+    for name in sorted(table.folder.names("versions")):
+        facts = table.scan(Version(**table.folder.read_json(f"versions/{name}")))
+        flagged = facts.where("is_new_customer and order_month > '2025-01'").collect()
+        firsts.append(sorted(row.order_id for row in flagged))
+    assert firsts == [["jan"], ["feb", "twin"], ["mar"], ["jan"]]
+    assert table.read().count() == bulk + 305
+    # Orders once, items and payments three times, and the ledger five times, however many loads.
+    assert rows_scanned(stages) < 13 * bulk
+
+
 def test_a_load_that_lands_in_parts_is_restated_or_refused(spark, tmp_path, warehouse):
     def load(*order: str) -> dict:
         rows = paid_orders(order).items()

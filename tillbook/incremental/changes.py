@@ -19,7 +19,8 @@ from tillbook.staging.shop import Shop
 
 BEFORE, AFTER = -1, 1
 
-_LEDGER_INPUTS = (ORDERS, ORDER_ITEMS, PAYMENTS, REFUNDS)
+_SUMMED_INPUTS = (ORDER_ITEMS, PAYMENTS, REFUNDS)
+_LEDGER_INPUTS = (ORDERS, *_SUMMED_INPUTS)
 
 
 def ledger_changes(source: TableSource, ledger: DataFrame, loads: Sequence[date]) -> DataFrame:
@@ -31,15 +32,18 @@ def ledger_changes(source: TableSource, ledger: DataFrame, loads: Sequence[date]
     left out.
     """
     rows, touched = _touched_orders(source, loads)
+    before = materialize(restrict_to(ledger, touched, "order_id"))
+    # The ledger has the one row of each order that counts, so the export need not be read again.
+    headers = before.select(*(name for name in ORDERS.columns if name in before.columns))
+    rows[ORDERS] = union_all([headers, _rows_of_loads(source, ORDERS)])
     load = F.col("load_date")
     states = [
         _with_replacement_date(lookup(rows[spec], touched, "order_id"), source, spec)
         .withColumn("load_date", F.explode("load_dates"))
-        .where(_holds_after(load))
+        .where(holds_after(load))
         .select(*spec.columns, "load_date")
         for spec in _LEDGER_INPUTS
     ]
-    before = restrict_to(ledger, touched, "order_id")
     after = order_ledger(*states, key=("order_id", "load_date"))
     versions = union_all([before, after]).join(touched, "order_id")
 
@@ -51,10 +55,27 @@ def ledger_changes(source: TableSource, ledger: DataFrame, loads: Sequence[date]
     return netted.agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
+def order_versions(changes: DataFrame) -> DataFrame:
+    """Each ledger row among :func:`ledger_changes` once, with ``loaded_on`` and ``replaced_on``.
+
+    These are null for a row that stood before the first of the loads, or stands after the last.
+    """
+    load, is_put_in = F.col("load_date"), F.col("sign") == AFTER
+    history = Window.partitionBy("order_id").orderBy(load, "sign")
+    dated = changes.withColumns(
+        {
+            "loaded_on": F.when(is_put_in, load),
+            "replaced_on": F.when(is_put_in, F.lead(load).over(history)).otherwise(load),
+            "is_first_mention": is_put_in | F.lag(load).over(history).isNull(),
+        }
+    )
+    return dated.where("is_first_mention").drop("is_first_mention", "load_date", "sign")
+
+
 def _touched_orders(
     source: TableSource, loads: Sequence[date]
 ) -> tuple[dict[TableSpec, DataFrame], DataFrame]:
-    """Rows of each table that include all of the touched orders, and these orders' ``load_dates``.
+    """Items, payments and refunds that cover the touched orders, and these orders' ``load_dates``.
 
     For a small load one filtered scan of each table finds both, unless a row has changed its order.
     """
@@ -68,20 +89,21 @@ def _touched_orders(
             return rows
         return materialize(rows.where(is_named | is_sent_again))
 
-    found = dict(zip(LOADS, in_parallel(source.spark, nearby, LOADS), strict=True))
+    scanned = in_parallel(source.spark, nearby, _SUMMED_INPUTS)
+    found = dict(zip(_SUMMED_INPUTS, scanned, strict=True))
     touches = union_all(
         _with_replacement_date(rows, source, spec, how="inner").select(
             "order_id", F.explode(F.array("loaded_on", "replaced_on")).alias("load_date")
         )
         for spec, rows in found.items()
-    )
+    ).unionByName(new[ORDERS].select("order_id", "load_date"))
     touched = materialize(
         touches.where(F.col("load_date").isin(list(loads)))
         .groupBy("order_id")
         .agg(F.collect_set("load_date").alias("load_dates"))
     )
     if is_named is not None and not touched.where(~is_named).isEmpty():
-        found = {spec: _rows_ever_sent(source, spec) for spec in LOADS}
+        found = {spec: _rows_ever_sent(source, spec) for spec in _SUMMED_INPUTS}
     return found, touched
 
 
@@ -102,18 +124,22 @@ def versions_of(source: TableSource, spec: TableSpec, changes: DataFrame, key: s
 
 def held_after(versions: DataFrame, spec: TableSpec, load: date) -> DataFrame:
     """The rows among :func:`versions_of` that stand after a load."""
-    return versions.where(_holds_after(F.lit(load))).select(*spec.columns)
+    return versions.where(holds_after(F.lit(load))).select(*spec.columns)
 
 
-def _holds_after(load: Column) -> Column:
+def holds_after(load: Column) -> Column:
+    """Whether a row stands after a load, going by its ``loaded_on`` and ``replaced_on``."""
     has_arrived = F.col("loaded_on").isNull() | (F.col("loaded_on") <= load)
     return has_arrived & (F.col("replaced_on").isNull() | (F.col("replaced_on") > load))
 
 
 def _rows_ever_sent(source: TableSource, spec: TableSpec) -> DataFrame:
     """A table's rows from all loads; ``loaded_on`` is null for those of the full export."""
-    later = source.read(LOADS[spec]).withColumnRenamed("load_date", "loaded_on")
-    return union_all([source.read(spec), later])
+    return union_all([source.read(spec), _rows_of_loads(source, spec)])
+
+
+def _rows_of_loads(source: TableSource, spec: TableSpec) -> DataFrame:
+    return source.read(LOADS[spec]).withColumnRenamed("load_date", "loaded_on")
 
 
 def _with_replacement_date(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook import rules
 from tillbook.functions.dates import on_any_of
 from tillbook.functions.money import totals
-from tillbook.incremental.changes import AFTER, ledger_changes
+from tillbook.incremental.changes import AFTER, holds_after, ledger_changes, order_versions
 from tillbook.incremental.loads import (
     Receipts,
     can_go_on,
@@ -44,15 +44,22 @@ CHANGES_TABLE = "order_ledger_changes"
 
 
 class MaintainedMart(Protocol):
-    """A stored mart. Both methods publish once, noting ``loads`` as what the table then holds."""
+    """A stored mart. To build or restate it publishes once, noting ``loads`` as what it holds."""
 
     name: str
 
     def build(self, table: Table, ledger: DataFrame, loads: Receipts) -> None:
         """Write the mart from the whole ledger."""
 
+    def own_changes(self, ledger: DataFrame, changes: DataFrame) -> DataFrame:
+        """What to restate for each ``load_date``, given the ledger's changes that the mart lacks.
+
+        The ledger may already hold some of them. Work that all loads share belongs here.
+        """
+        return changes
+
     def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
-        """Bring the mart in line with a ledger that already holds ``changes``."""
+        """Apply the mart's own ``changes`` of one load, which the ledger already holds."""
 
 
 def maintain(source: TableSource, warehouse: Warehouse, marts: Sequence[MaintainedMart]) -> None:
@@ -72,24 +79,31 @@ def maintain(source: TableSource, warehouse: Warehouse, marts: Sequence[Maintain
 
     if new := [date.fromisoformat(load) for load in present if load not in held_receipts(ledger)]:
         journal.replace_partitions(ledger_changes(source, ledger.read(), new), "load_date", new)
+    pending = {}
+    for mart, table in tables.items():
+        if lacking := [load for load in present if load not in held_receipts(table)]:
+            changes = journal.read().where(on_any_of("load_date", map(date.fromisoformat, lacking)))
+            pending[mart] = mart.own_changes(ledger.read(), changes)
     for load in present:
-        if all(load in held_receipts(table) for table in (ledger, *tables.values())):
-            continue
-        changes = journal.read().where(F.col("load_date") == load).drop("load_date")
         if load not in held_receipts(ledger):
-            new_rows = changes.where(F.col("sign") == AFTER).drop("sign")
+            new_rows = _of_load(journal.read(), load).where(F.col("sign") == AFTER).drop("sign")
             ledger.upsert(new_rows, "order_id", receipts=up_to(present, load))
         for mart, table in tables.items():
             if load not in held_receipts(table):
+                changes = _of_load(pending[mart], load)
                 mart.restate(table, ledger.read(), changes, up_to(present, load))
 
 
+def _of_load(changes: DataFrame, load: str) -> DataFrame:
+    return changes.where(F.col("load_date") == load).drop("load_date")
+
+
 def _of_owners(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of the customers who own a changed order, or did before the change."""
     return restrict_to(rows, changes, "customer_id")
 
 
-class DailyRevenue:
+class DailyRevenue(MaintainedMart):
     """One row per day with a sale."""
 
     name = "current_daily_revenue"
@@ -119,7 +133,7 @@ class DailyRevenue:
         )
 
 
-class CustomerSummary:
+class CustomerSummary(MaintainedMart):
     """One row per customer in the register of ``source``."""
 
     name = "current_customer_summary"
@@ -156,43 +170,66 @@ class CustomerSummary:
         return customer_totals(register.distinct(), ledger).drop("gross_revenue", "total_refunds")
 
 
-class OrderFacts:
+class OrderFacts(MaintainedMart):
     """One row per sale, partitioned by month."""
 
     name = "current_fact_orders"
 
     def build(self, table: Table, ledger: DataFrame, loads: Receipts) -> None:
         """Write all months."""
-        facts = self._facts(ledger, first_purchases(ledger.where(rules.is_valid())))
+        firsts = first_purchases(ledger.where(rules.is_valid()))
+        facts = self._facts(lookup(ledger, firsts, "customer_id", how="left"))
         table.replace(facts.hint("rebalance", "order_month"), "order_month", receipts=loads)
 
-    def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
-        """Rewrite the months of the changed sales, and those where a first purchase moved."""
-        their_orders = _of_owners(ledger, changes.where(rules.is_valid()))
-        firsts = materialize(first_purchases(their_orders.where(rules.is_valid())))
-
-        stored, changed_ids = table.read(), changes.select("order_id")
-        reflagged = materialize(
-            lookup(_of_owners(stored, firsts), firsts, "customer_id")
-            .where("is_new_customer != (order_date = first_order_date)")
-            .withColumn("is_new_customer", ~F.col("is_new_customer"))
-            .select(stored.columns)
+    def own_changes(self, ledger: DataFrame, changes: DataFrame) -> DataFrame:
+        """The facts that each load withdraws and puts in, worked out for all loads together.
+
+        Where a load moves a first purchase, the customer's sales of both days are put in anew.
+        """
+        valid, load = rules.is_valid(), F.col("load_date")
+        held, holds = holds_after(F.date_sub(load, 1)), holds_after(load)
+        versions = materialize(order_versions(changes).where(valid))
+
+        def valid_orders_of(owners: DataFrame) -> DataFrame:
+            theirs = _of_owners(ledger.where(valid), owners)
+            unchanged = theirs.join(versions.select("order_id"), "order_id", "left_anti")
+            return union_all([unchanged, versions])
+
+        touches = changes.where(valid).select("customer_id", load)
+        # Reduced first, a very active account is only a few rows to pair with each of its loads.
+        spans = valid_orders_of(touches).groupBy("customer_id", "loaded_on", "replaced_on")
+        firsts = materialize(
+            lookup(spans.agg(F.min("order_date").alias("day")), touches.distinct(), "customer_id")
+            .groupBy("customer_id", load)
+            .agg(
+                F.min(F.when(held, F.col("day"))).alias("former_first_date"),
+                F.min(F.when(holds, F.col("day"))).alias("first_order_date"),
+            )
         )
-        fresh = materialize(
-            self._facts(changes.where(F.col("sign") == AFTER), firsts)
-            .unionByName(reflagged.join(changed_ids, "order_id", "left_anti"))
-            .hint("rebalance", "order_month")
+        moved = firsts.where("former_first_date != first_order_date")
+        reflagged = (
+            lookup(valid_orders_of(moved), moved, "customer_id")
+            .where(held & holds)
+            .where("order_date in (former_first_date, first_order_date)")
+            .withColumn("sign", F.lit(AFTER))
         )
+        orders = changes.unionByName(reflagged.select(changes.columns))
+        dated = lookup(orders, firsts, "customer_id", "load_date", how="left")
+        facts = self._facts(dated, "load_date", "sign").hint("rebalance", load, "order_month")
+        return materialize(facts.sortWithinPartitions(load))
 
-        months = distinct_periods([changes.where(rules.is_sale()), fresh], "order_month")
-        outdated_ids = changed_ids.union(fresh.select("order_id"))
-        affected = stored.where(F.col("order_month").isin(months))
-        rows = affected.join(outdated_ids, "order_id", "left_anti").unionByName(fresh)
+    def restate(self, table: Table, ledger: DataFrame, changes: DataFrame, loads: Receipts) -> None:
+        """Rewrite the months of the changed sales, and those where a first purchase moved."""
+        months = distinct_periods([changes], "order_month")
+        affected = table.read().where(F.col("order_month").isin(months))
+        fresh = changes.where(F.col("sign") == AFTER).drop("sign")
+        rows = affected.join(changes.select("order_id"), "order_id", "left_anti").unionByName(fresh)
         table.replace_partitions(rows, "order_month", months, receipts=loads)
 
     @staticmethod
-    def _facts(ledger: DataFrame, firsts: DataFrame) -> DataFrame:
-        return lookup(ledger.where(rules.is_sale()), firsts, "customer_id", how="left").select(
+    def _facts(orders: DataFrame, *more: str) -> DataFrame:
+        """The sales among ledger rows that have their customer's ``first_order_date``."""
+        return orders.where(rules.is_sale()).select(
             "order_id",
             "customer_id",
             "order_date",
@@ -201,4 +238,5 @@ class OrderFacts:
             F.col("order_date").eqNullSafe(F.col("first_order_date")).alias("is_new_customer"),
             *REVENUE_COLUMNS,
             "total_captured",
+            *more,
         )
